@@ -201,6 +201,6 @@ def fold_orders(orders: DataFrame, products: DataFrame, lots: DataFrame,
                 literal: bool = False) -> DataFrame:
     """Each order, in ``(ordered_at, order_id)`` order per product, decided against
     a running balance. Adds ``stock_id``, ``balance_after``, ``outcome`` and
-    ``second_deduction`` (the sales trigger's extra deduction in literal mode)."""
+    ``second_deduction`` (literal mode: deducted again when its sale is recorded)."""
     heads = _catalog_heads(products, lots, literal)
     return _run(orders, heads, "order_id", ["ordered_at"], ORDER_LITERAL if literal else ORDER)

@@ -79,8 +79,8 @@ def product_status(products: DataFrame, lots: DataFrame, changed: DataFrame,
     their lots' active total.
 
     Default: inactive when the total is zero or less, or there is no active lot.
-    ``literal``: a product with no active lot becomes active, as the trigger that
-    compares a NULL total is written.
+    ``literal``: a product with no active lot becomes active, because a missing
+    total does not compare as zero or less.
     """
     keys = changed.select("product_id").distinct().join(
         products.select("product_id"), "product_id", "left_semi")

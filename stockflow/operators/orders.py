@@ -34,9 +34,10 @@ def decide_orders(orders: DataFrame, products: DataFrame, lots: DataFrame,
 
     Default: ``product_not_found``; ``insufficient_stock`` without an active lot
     or when the balance is short; else ``accepted`` and the balance falls.
-    ``literal``: as the order procedure and the sales trigger behave together:
+    ``literal``: the stock lookup reads the product's only lot of any status:
     several lots give ``ambiguous_stock``, no lot is accepted, and an accepted
-    order on an active lot is deducted a second time when enough remains.
+    order on an active lot is deducted a second time, when its sale is recorded,
+    if enough remains.
     """
     decided = fold_orders(orders.select(*ORDER_COLUMNS), products, lots, literal)
     prices = products.select("product_id", F.col("price").alias("unit_price"))
@@ -66,8 +67,8 @@ def order_deductions(decided: DataFrame) -> DataFrame:
 
 def order_movements(decided: DataFrame, literal: bool = False) -> DataFrame:
     """Movements of accepted orders. Default: one ``(-q, sale)`` each. Literal:
-    the sales trigger's own movement, ``(-q, sale)`` when it deducted again or
-    ``(0, adjustment)`` when not, then the procedure's ``(-q, sale)``."""
+    the movement of recording the sale, ``(-q, sale)`` when it deducted again or
+    ``(0, adjustment)`` when not, then the posting's own ``(-q, sale)``."""
     acc = accepted(decided)
     proc = acc.select("order_id", "product_id", (-F.col("quantity")).cast("int").alias("quantity_change"),
                       F.lit("sale").alias("movement_type"), F.col("ordered_at").alias("moved_at"),

@@ -124,7 +124,7 @@ def _alert_rows(alerts: DataFrame, key: list[str], start_after: int) -> DataFram
 def record_sales(sale_events: DataFrame, lots: DataFrame, products: DataFrame, movements: DataFrame,
                  out_dir: str, threshold: int = LOW_STOCK_THRESHOLD, template: str = LOW_STOCK_TEMPLATE,
                  literal_status: bool = False) -> JobResult:
-    """Apply a batch of sales as the sales trigger does: the fold runs once and is
+    """Apply a batch of sales to stock: the fold runs once and is
     written; the lot snapshot, movements, alerts, statuses and the sales rows are
     all derived from that file."""
     applied = _write(out_dir, "_applied", sale_ops.fold_sales(sale_events, lots, products))
@@ -149,7 +149,7 @@ def process_orders(orders: DataFrame, products: DataFrame, lots: DataFrame, move
                    out_dir: str, literal: bool = False, threshold: int = LOW_STOCK_THRESHOLD,
                    template: str = LOW_STOCK_TEMPLATE) -> JobResult:
     """Decide orders in order and post the accepted ones: lots deducted (once, or
-    as written twice in literal mode), one sale each priced at the current
+    twice in literal mode), one sale each priced at the current
     price, their movements, change alerts for deductions below ``threshold`` and
     the status of products whose lots were deducted."""
     decided = _write(out_dir, "_decided", order_ops.decide_orders(orders, products, lots, literal))

@@ -221,8 +221,9 @@ def process_orders(spark, d):
 
 
 def post_orders_literal(spark, d):
-    """Posting as written: every deduction of an accepted order (the procedure's,
-    then the sales trigger's second one when the lot still covers it)."""
+    """Posting with double deduction: every deduction of an accepted order, the
+    posting's own and the second one made when its sale is recorded and the lot
+    still covers it."""
     orders, products, lots, moves, sales = _t(spark, d, "order_requests", "products", "stock_lots",
                                               "stock_movements", "sale_events")
     res = jobs.process_orders(orders, products, lots, moves, sales, new_run_dir(spark, "post_orders_literal"),

@@ -1,4 +1,4 @@
--- Order outcomes as the order procedure and the sales trigger behave together.
+-- Literal order outcomes: the only lot of any status, deducted again when the sale is recorded.
 WITH RECURSIVE o AS (SELECT DISTINCT order_id, product_id, quantity, ordered_at FROM order_requests),
 info AS (SELECT product_id, COUNT(*) AS lots, max(quantity) AS q1,
                 bool_or(lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) = 'active') AS act FROM stock_lots GROUP BY product_id),
