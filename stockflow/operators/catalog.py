@@ -118,13 +118,15 @@ def similar_product_names(products: DataFrame, threshold: float = 0.8) -> DataFr
     """Pairs of products whose normal names have a 3-gram Jaccard index of at
     least ``threshold``, with the exact index.
 
-    An exact set-similarity join by prefix filtering: each distinct normal form's
-    grams are ordered rarest first, and two forms can reach the threshold only if
-    they share a gram among their first ``|A| - ceil(t|A|) + 1``. Candidates come
-    from an equi-join on those prefix grams, so each gram bucket holds only forms
-    for which that gram is among their rarest; a length filter and the exact
-    index then verify each candidate. Products with the same normal form pair up
-    at similarity 1.
+    An exact set-similarity join by prefix and positional filtering: each
+    distinct normal form's grams are ordered rarest first. Two forms can reach
+    the threshold only if they share a gram among their first ``|A| - ceil(t|A|)
+    + 1``, and only if, from the positions ``i`` and ``j`` of their first shared
+    gram, ``min(|A| - i, |B| - j)`` grams remain to reach the overlap
+    ``t / (1 + t) * (|A| + |B|)`` that the threshold needs. Candidates come from an
+    equi-join on prefix grams with both bounds and a length bound in the join
+    condition; the exact index then verifies each candidate. Products with the
+    same normal form pair up at similarity 1.
     """
     named = products.filter(F.col("name").isNotNull()).select("product_id", normal_name("name").alias("form"))
     forms = named.select("form").distinct().filter(F.char_length("form") >= 3) \
@@ -134,15 +136,20 @@ def similar_product_names(products: DataFrame, threshold: float = 0.8) -> DataFr
     ordered = (exploded.join(freq, "gram")
                .groupBy("form").agg(F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("_ord")))
     t = float(threshold)
+    tp = t - 1e-9
     size = F.size("_ord")
-    prefix_len = size - F.ceil(size * F.lit(t)) + 1
+    prefix_len = size - F.ceil(size * F.lit(tp)) + 1
     prefixes = ordered.select("form", size.alias("n"),
-                              F.explode(F.slice("_ord", 1, prefix_len.cast("int"))).alias("_p")) \
-        .select("form", "n", F.col("_p.gram").alias("gram"))
+                              F.posexplode(F.slice("_ord", 1, prefix_len.cast("int"))).alias("pos", "_p")) \
+        .select("form", "n", "pos", F.col("_p.gram").alias("gram"))
     a, b = prefixes.alias("a"), prefixes.alias("b")
+    need = F.ceil((F.col("a.n") + F.col("b.n")) * F.lit(tp / (1 + tp)))
+    room = F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
+    n_parts = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cands = (a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.form") < F.col("b.form"))
-                    & (F.col("b.n") >= F.col("a.n") * t) & (F.col("a.n") >= F.col("b.n") * t))
-             .select(F.col("a.form").alias("form_a"), F.col("b.form").alias("form_b")).distinct())
+                    & (F.col("b.n") >= F.col("a.n") * tp) & (F.col("a.n") >= F.col("b.n") * tp) & (room >= need))
+             .select(F.col("a.form").alias("form_a"), F.col("b.form").alias("form_b")).distinct()
+             .repartition(n_parts, "form_a", "form_b"))
     g = forms.select("form", "grams")
     scored = (cands.join(g.withColumnRenamed("form", "form_a").withColumnRenamed("grams", "ga"), "form_a")
               .join(g.withColumnRenamed("form", "form_b").withColumnRenamed("grams", "gb"), "form_b")

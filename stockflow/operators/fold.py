@@ -6,17 +6,31 @@ still fit. That is a fold over each product's events in order, not a running sum
 
 Plan: the per-product header rows (catalog membership and lot facts, catalog-sized)
 are unioned with the event rows, the union is hash-partitioned once on
-``product_id`` and sorted within partitions by ``(product_id, header first, order
-columns)``. A ``mapInArrow`` pass then walks each partition's Arrow batches,
-carrying one product's balance across batch boundaries, so memory stays bounded
-by the batch size even for a hot product. Copies of an event are identical and
-sort next to each other, so they are dropped here without another shuffle.
-Pass-through columns are copied with ``take`` on the Arrow batch; the Python loop
-touches only keys, quantities and the state.
+``(product_id, chunk)`` and sorted within partitions by ``(product_id, chunk,
+header first, order columns)``. A ``mapInArrow`` pass then walks each partition's
+Arrow batches, carrying one group's balance across batch boundaries, so memory
+stays bounded by the batch size. Copies of an event are identical and sort next
+to each other, so they are dropped here without another shuffle. Pass-through
+columns are copied with ``take`` on the Arrow batch; the Python loop touches only
+keys, quantities and the state.
+
+Hot products. A product with more than ``chunk_rows`` events is split into time
+chunks of about that many events, so no task folds a whole hot product. Each
+step is a function of the balance alone, and the balance of a product with an
+opening ``b0`` stays within ``[min(b0, 0), max(b0, 0) + N]``, ``N`` being the sum
+of its negative quantities (twice that for the literal double deduction). One
+parallel pass tabulates every later chunk's effect on each balance in that
+range; composing the tables chunk after chunk, a few lookups per chunk, gives
+each chunk's exact opening balance; the final pass folds every chunk in parallel
+from its opening. A product whose range exceeds ``MAX_TABLE`` values keeps one
+chunk. Products with few events take the single-chunk path unchanged.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +38,6 @@ from pyspark.sql import types as T
 
 from stockflow.functions.columns import is_active
 from stockflow.operators.lots import latest_active_lot
-
 SALE, ORDER, ORDER_LITERAL = "sale", "order", "order_literal"
 
 ACCEPTED = "accepted"
@@ -38,13 +51,46 @@ _HEAD_FIELDS = [
 ]
 
 
-def _step_batches(batches, mode: str, require_found: bool, out_fields: list[str],
-                  out_schema: pa.Schema):
+CHUNK_ROWS_CONF = "stockflow.fold.chunkRows"
+DEFAULT_CHUNK_ROWS = 2_000_000
+MAX_TABLE = 4096
+MAX_HOT_PRODUCTS = 100_000
+
+
+def _stateful(mode: str, info) -> bool:
+    found, _sid, b0, nlots, _active = info
+    if mode == SALE:
+        return b0 is not None
+    if mode == ORDER:
+        return found and b0 is not None
+    return found and nlots == 1
+
+
+def _advance(mode: str, b: int, q: int, lot_active: bool) -> int:
+    if b < q:
+        return b
+    b -= q
+    if mode == ORDER_LITERAL and lot_active and b >= q:
+        b -= q
+    return b
+
+
+def _step_batches(batches, mode: str, require_found: bool, out_fields: list[str], out_schema: pa.Schema,
+                  hot: dict | None = None, openings: dict | None = None):
+    """Fold sorted rows, one ``(product_id, chunk)`` group after another.
+
+    A group of chunk 0 opens from its header row. A later chunk of a hot product
+    opens from ``openings`` when its balance carries over, else from the
+    product's facts in ``hot``.
+    """
+    hot, openings = hot or {}, openings or {}
     cur = object()
     found, sid, b, nlots, lot_active, prev = False, None, None, 0, False, None
     for batch in batches:
         n = batch.num_rows
         pids = batch.column("product_id").to_pylist()
+        names = batch.schema.names
+        chunks = batch.column("_chunk").to_pylist() if "_chunk" in names else [0] * n
         kinds = batch.column("_kind").to_pylist()
         keys = batch.column("_key").to_pylist()
         qs = batch.column("quantity").to_pylist()
@@ -55,10 +101,17 @@ def _step_batches(batches, mode: str, require_found: bool, out_fields: list[str]
         h_act = batch.column("_lot_active").to_pylist()
         idx, o_sid, o_bal, o_res, o_second = [], [], [], [], []
         for i in range(n):
-            pid = pids[i]
-            if pid != cur:
-                cur = pid
-                found, sid, b, nlots, lot_active, prev = False, None, None, 0, False, None
+            group = (pids[i], chunks[i])
+            if group != cur:
+                cur = group
+                prev = None
+                if group[1] == 0:
+                    found, sid, b, nlots, lot_active = False, None, None, 0, False
+                else:
+                    info = hot[group[0]]
+                    found, sid, b, nlots, lot_active = info
+                    if _stateful(mode, info):
+                        b = openings[group]
             if kinds[i] == 0:
                 found = bool(h_found[i])
                 sid, b = h_sid[i], h_open[i]
@@ -124,25 +177,145 @@ def _step_batches(batches, mode: str, require_found: bool, out_fields: list[str]
         yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
 
+_SUMMARY = pa.schema([("product_id", pa.int64()), ("chunk", pa.int64()), ("exit", pa.int64()),
+                      ("table", pa.list_(pa.int64()))])
+_SUMMARY_SPARK = "product_id long, chunk long, exit long, table array<long>"
+
+
+def _tabulate_batches(batches, mode: str, hot: dict, bounds: dict):
+    """Per chunk of a hot product: the balance after chunk 0, and for later
+    chunks the balance after the chunk for every opening in the product's range."""
+    cur, prev, b, bs = None, None, None, None
+
+    def close(group):
+        if group is None:
+            return None
+        if group[1] == 0:
+            return group[0], 0, b, None
+        return group[0], group[1], None, bs.tolist()
+
+    out = []
+    for batch in batches:
+        pids = batch.column("product_id").to_pylist()
+        chunks = batch.column("_chunk").to_pylist()
+        kinds = batch.column("_kind").to_pylist()
+        keys = batch.column("_key").to_pylist()
+        qs = batch.column("quantity").to_pylist()
+        for pid, chunk, kind, key, q in zip(pids, chunks, kinds, keys, qs):
+            group = (pid, chunk)
+            if group != cur:
+                done = close(cur)
+                if done:
+                    out.append(done)
+                cur, prev = group, None
+                lo, hi = bounds[pid]
+                if chunk == 0:
+                    b = hot[pid][2]
+                else:
+                    bs = np.arange(lo, hi + 1, dtype=np.int64)
+            if kind == 0 or key == prev:
+                continue
+            prev = key
+            active = bool(hot[pid][4])
+            if chunk == 0:
+                b = _advance(mode, b, q, active)
+            else:
+                fits = bs >= q
+                np.subtract(bs, q, out=bs, where=fits)
+                if mode == ORDER_LITERAL and active:
+                    np.subtract(bs, q, out=bs, where=fits & (bs >= q))
+        if len(out) >= 256:
+            yield pa.RecordBatch.from_pylist([dict(zip(_SUMMARY.names, r)) for r in out], schema=_SUMMARY)
+            out = []
+    done = close(cur)
+    if done:
+        out.append(done)
+    if out:
+        yield pa.RecordBatch.from_pylist([dict(zip(_SUMMARY.names, r)) for r in out], schema=_SUMMARY)
+
+
+def _epoch_seconds(c: str):
+    return (F.datediff(F.to_date(F.col(c)), F.lit("1970-01-01").cast("date")).cast("long") * 86400
+            + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c))
+
+
+def _hot_products(ev: DataFrame, heads: DataFrame, order_col: str, mode: str, chunk_rows: int):
+    """Facts, balance ranges and chunk widths of the products with more than
+    ``chunk_rows`` events. The result has at most events / ``chunk_rows`` rows."""
+    stats = (ev.groupBy("product_id")
+             .agg(F.count(F.lit(1)).alias("n"), F.min(_epoch_seconds(order_col)).alias("t0"),
+                  F.max(_epoch_seconds(order_col)).alias("t1"),
+                  F.sum(F.when(F.col("quantity") < 0, -F.col("quantity").cast("long")).otherwise(0)).alias("neg"))
+             .filter(F.col("n") > chunk_rows).collect())
+    if not stats:
+        return {}, {}, []
+    if len(stats) > MAX_HOT_PRODUCTS:
+        raise ValueError(f"{len(stats)} products exceed {chunk_rows} events; raise {CHUNK_ROWS_CONF}")
+    spark = ev.sparkSession
+    keys = spark.createDataFrame([(r["product_id"],) for r in stats], "product_id long")
+    facts = {r["product_id"]: (bool(r["_found"]), r["_stock"], r["_open"], r["_lots"] or 0, bool(r["_lot_active"]))
+             for r in heads.join(F.broadcast(keys), "product_id", "left_semi").collect()}
+    hot, bounds, params = {}, {}, []
+    for r in stats:
+        pid = r["product_id"]
+        info = facts.get(pid, (False, None, None, 0, False))
+        if _stateful(mode, info):
+            b0 = info[2]
+            lo, hi = min(b0, 0), max(b0, 0) + r["neg"] * (2 if mode == ORDER_LITERAL else 1)
+            if hi - lo + 1 > MAX_TABLE:
+                continue
+            bounds[pid] = (lo, hi)
+        hot[pid] = info
+        width = max(1, math.ceil((r["t1"] - r["t0"] + 1) * chunk_rows / r["n"]))
+        params.append((pid, int(r["t0"]), int(width)))
+    return hot, bounds, params
+
+
 def _run(events: DataFrame, heads: DataFrame, key: str, order_cols: list[str], mode: str,
-         require_found: bool = False) -> DataFrame:
+         require_found: bool = False, chunk_rows: int | None = None) -> DataFrame:
     spark = events.sparkSession
+    chunk_rows = chunk_rows or int(spark.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
     pass_fields = [f for f in events.schema.fields]
     pass_names = [f.name for f in pass_fields]
-    ev = events.filter(F.col("product_id").isNotNull()).select(
-        *pass_names, F.lit(1).alias("_kind"), F.col(key).alias("_key"),
-        *[F.lit(None).cast(t).alias(n) for n, t in _HEAD_FIELDS])
+    ev = events.filter(F.col("product_id").isNotNull())
+    hot, bounds, params = _hot_products(ev, heads, order_cols[0], mode, chunk_rows)
+    ev = ev.select(*pass_names, F.lit(1).alias("_kind"), F.col(key).alias("_key"),
+                   *[F.lit(None).cast(t).alias(n) for n, t in _HEAD_FIELDS])
+    if params:
+        chunking = F.broadcast(spark.createDataFrame(params, "product_id long, _t0 long, _width long"))
+        ev = ev.join(chunking, "product_id", "left").withColumn(
+            "_chunk", F.coalesce(F.floor((_epoch_seconds(order_cols[0]) - F.col("_t0")) / F.col("_width")),
+                                 F.lit(0)).cast("long")).drop("_t0", "_width")
+    else:
+        ev = ev.withColumn("_chunk", F.lit(0).cast("long"))
     hd = heads.select(
         *[(F.col("product_id") if f.name == "product_id" else F.lit(None).cast(f.dataType)).alias(f.name)
           for f in pass_fields],
         F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_key"),
-        *[F.col(n).cast(t).alias(n) for n, t in _HEAD_FIELDS])
+        *[F.col(n).cast(t).alias(n) for n, t in _HEAD_FIELDS], F.lit(0).cast("long").alias("_chunk"))
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = (
-        ev.unionByName(hd)
-        .repartition(n_parts, "product_id")
-        .sortWithinPartitions("product_id", "_kind", *order_cols, "_key")
-    )
+
+    def arrange(df: DataFrame) -> DataFrame:
+        return (df.repartition(n_parts, "product_id", "_chunk")
+                .sortWithinPartitions("product_id", "_chunk", "_kind", *order_cols, "_key"))
+
+    openings = {}
+    if bounds:
+        stateful_keys = F.col("product_id").isin(list(bounds))
+        summaries = arrange(ev.filter(stateful_keys)).mapInArrow(
+            lambda it: _tabulate_batches(it, mode, hot, bounds), _SUMMARY_SPARK).collect()
+        by_product: dict[int, list] = {}
+        for r in summaries:
+            by_product.setdefault(r["product_id"], []).append(r)
+        for pid, rows in by_product.items():
+            lo, _hi = bounds[pid]
+            rows.sort(key=lambda r: r["chunk"])
+            bal = rows[0]["exit"] if rows[0]["chunk"] == 0 else hot[pid][2]
+            for r in rows:
+                if r["chunk"] == 0:
+                    continue
+                openings[(pid, r["chunk"])] = bal
+                bal = r["table"][bal - lo]
     out_fields = pass_fields + [T.StructField("stock_id", T.LongType()),
                                 T.StructField("balance_after", T.IntegerType())]
     if mode == SALE:
@@ -154,12 +327,11 @@ def _run(events: DataFrame, heads: DataFrame, key: str, order_cols: list[str], m
     spark_schema = T.StructType(out_fields)
     from pyspark.sql.pandas.types import to_arrow_schema
     arrow_schema = to_arrow_schema(spark_schema)
-    names = pass_names
 
     def kernel(batches):
-        return _step_batches(batches, mode, require_found, names, arrow_schema)
+        return _step_batches(batches, mode, require_found, pass_names, arrow_schema, hot, openings)
 
-    return rows.mapInArrow(kernel, spark_schema)
+    return arrange(ev.unionByName(hd)).mapInArrow(kernel, spark_schema)
 
 
 def _lot_heads(lots: DataFrame) -> DataFrame:

@@ -97,3 +97,30 @@ def weekly_demand_forecast(sale_events: DataFrame, products: DataFrame, as_of, a
                     (F.col("_smooth") + F.lit(tail) * F.col("_total") / history_weeks).alias("forecast_units"),
                     (F.col("_recent") / 4.0).alias("mean_last_4_weeks"),
                     F.col("weeks_with_sales").cast("long")))
+
+
+def stockout_days(applied: DataFrame) -> DataFrame:
+    """Per product with a refused sale: the first refused sale's time, the number
+    of calendar days with a refused sale, and the units refused. ``applied`` is
+    the fold's per-sale output with ``sold_at`` kept."""
+    refused = applied.filter(~F.col("fulfilled") & F.col("sold_at").isNotNull())
+    return refused.groupBy("product_id").agg(
+        F.min("sold_at").alias("first_refused_at"),
+        F.count_distinct(F.to_date("sold_at")).alias("refused_days"),
+        F.sum("quantity").cast("long").alias("refused_units"))
+
+
+def demand_trend(sale_events: DataFrame, as_of, days: int = 28) -> DataFrame:
+    """Units sold per product in the last ``days`` before ``as_of`` against the
+    ``days`` before those; ``trend`` is their ratio, NULL without prior sales."""
+    end = as_date(as_of)
+    mid = end - dt.timedelta(days=days)
+    start = mid - dt.timedelta(days=days)
+    window = sale_events.filter((F.col("sold_at") >= ts_lit(start)) & (F.col("sold_at") < ts_lit(end))
+                                & F.col("product_id").isNotNull())
+    recent = F.col("sold_at") >= ts_lit(mid)
+    out = dedupe_sales(window).groupBy("product_id").agg(
+        F.sum(F.when(recent, F.col("quantity")).otherwise(0)).cast("long").alias("recent_units"),
+        F.sum(F.when(~recent, F.col("quantity")).otherwise(0)).cast("long").alias("prior_units"))
+    return out.withColumn("trend", F.when(F.col("prior_units") > 0,
+                                          F.col("recent_units").cast("double") / F.col("prior_units")))

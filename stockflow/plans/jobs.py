@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import (
-    LOW_STOCK_TEMPLATE, LOW_STOCK_THRESHOLD, canon, fits_money, in_domain, reasons, ts_lit,
+    LOW_STOCK_TEMPLATE, LOW_STOCK_THRESHOLD, canon, fits_money, in_domain, low_stock_message, reasons, ts_lit,
 )
 from stockflow.operators import catalog, lots as lot_ops, orders as order_ops, reports, retention, sales as sale_ops
 from stockflow.operators.ids import assign_ids, max_key
 from stockflow.operators.integrity import duplicated_keys
-from stockflow.schemas import MAX_TEXT, MOVEMENT_TYPES, STATUSES
+from stockflow.schemas import MAX_TEXT, MOVEMENT_TYPES, SALES, STATUSES, WEEKLY_SALES
 from stockflow.sources.tables import append_rows, read_or_empty, write_snapshot
 
 
@@ -106,12 +106,10 @@ def ingest_sale_events(sale_events: DataFrame, products: DataFrame, sales_table:
     spark = sale_events.sparkSession
     checked = _write(out_dir, "_checked", sale_ops.sale_rejections(sale_ops.dedupe_sales(sale_events), products))
     accepted = sale_ops.accepted_sales(checked)
-    from stockflow.schemas import SALES
     existing = read_or_empty(spark, sales_table, SALES).select("sale_id")
-    new = _write(out_dir, "appended", accepted.join(existing, "sale_id", "left_anti"))
-    append_rows(new, sales_table)
+    append_rows(accepted.join(existing, "sale_id", "left_anti"), sales_table)
     rejected = _write(out_dir, "quarantine", checked.filter(F.size("reasons") > 0))
-    return JobResult(accepted, {"appended": new, "quarantine": rejected})
+    return JobResult(accepted, {"sales": spark.read.schema(SALES).parquet(sales_table), "quarantine": rejected})
 
 
 # Stock and sales ---------------------------------------------------------------------------
@@ -169,7 +167,6 @@ def process_orders(orders: DataFrame, products: DataFrame, lots: DataFrame, move
     new_sales = _write(out_dir, "sales", new_sales)
     low = steps.filter(F.col("balance_after") < threshold).join(products.select("product_id", "name"),
                                                                 "product_id", "left")
-    from stockflow.functions.columns import low_stock_message
     alerts = low.select("order_id", "step", "product_id", "stock_id",
                         low_stock_message("name", "balance_after", template).alias("message"),
                         F.col("ordered_at").alias("alerted_at"))
@@ -247,7 +244,6 @@ def weekly_sales_job(sale_events: DataFrame, as_of, report_table: str, out_dir:
                      literal: bool = False) -> JobResult:
     """Append the week's totals to the weekly report table with the next id."""
     spark = sale_events.sparkSession
-    from stockflow.schemas import WEEKLY_SALES
     week = reports.weekly_sales_report(sale_events, as_of, literal)
     week = _write(out_dir, "week", week)
     existing = read_or_empty(spark, report_table, WEEKLY_SALES)

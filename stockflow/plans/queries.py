@@ -334,6 +334,16 @@ def reorder_candidates(spark, d, as_of=REPORT_DATE):
     return planning.reorder_candidates(products, lots, sales, as_of)
 
 
+def stockout_days(spark, d):
+    sales, lots = _t(spark, d, "sale_events", "stock_lots")
+    applied = sale_ops.fold_sales(sales.select("sale_id", "product_id", "quantity", "sold_at", "received_at"), lots)
+    return planning.stockout_days(applied)
+
+
+def demand_trend(spark, d, as_of=REPORT_DATE):
+    return planning.demand_trend(_t(spark, d, "sale_events"), as_of)
+
+
 def weekly_demand_forecast(spark, d, as_of=REPORT_DATE):
     sales, products = _t(spark, d, "sale_events", "products")
     return planning.weekly_demand_forecast(sales, products, as_of)

@@ -14,6 +14,7 @@ from stockflow.streaming import jobs
 from stockflow.streaming.replay import replay_as_files, split_at_midpoint
 
 FILES_PER_INSTALLMENT = 4
+FILES_PER_BATCH = 2
 
 
 def _replay_and_run(df: DataFrame, order_by: list[str], split_col: str, run: str, start) -> None:
@@ -34,7 +35,7 @@ def stream_ingest_sale_events(spark: SparkSession, d: str) -> DataFrame:
     products = read_table(spark, d, "products")
     feed = _in_file_order(read_table(spark, d, "sale_events"))
     _replay_and_run(feed, ["_pos"], "_pos", run, lambda src: jobs.ingest_sales_stream(
-        spark, src, products, f"{run}/sales", f"{run}/quarantine", f"{run}/checkpoint"))
+        spark, src, products, f"{run}/sales", f"{run}/quarantine", f"{run}/checkpoint", max_files=FILES_PER_BATCH))
     return spark.read.parquet(f"{run}/sales").drop("batch_id")
 
 
@@ -43,7 +44,7 @@ def stream_record_sales(spark: SparkSession, d: str) -> DataFrame:
     products, lots = read_table(spark, d, "products"), read_table(spark, d, "stock_lots")
     feed = read_table(spark, d, "sale_events")
     _replay_and_run(feed, ["received_at", "sale_id"], "received_at", run, lambda src: jobs.record_sales_stream(
-        spark, src, products, lots, f"{run}/sink", f"{run}/checkpoint"))
+        spark, src, products, lots, f"{run}/sink", f"{run}/checkpoint", max_files=FILES_PER_BATCH))
     return spark.read.parquet(f"{run}/sink/applied").select(
         "sale_id", "product_id", "stock_id", "quantity", "fulfilled", "balance_after")
 
@@ -53,7 +54,7 @@ def stream_decide_orders(spark: SparkSession, d: str) -> DataFrame:
     products, lots = read_table(spark, d, "products"), read_table(spark, d, "stock_lots")
     feed = read_table(spark, d, "order_requests")
     _replay_and_run(feed, ["ordered_at", "order_id"], "ordered_at", run, lambda src: jobs.decide_orders_stream(
-        spark, src, products, lots, f"{run}/sink", f"{run}/checkpoint"))
+        spark, src, products, lots, f"{run}/sink", f"{run}/checkpoint", max_files=FILES_PER_BATCH))
     return spark.read.parquet(f"{run}/sink/decided").select("order_id", "product_id", "quantity", "outcome")
 
 
@@ -62,7 +63,7 @@ def stream_low_stock_alerts(spark: SparkSession, d: str) -> DataFrame:
     lots, products = read_table(spark, d, "stock_lots"), read_table(spark, d, "products")
     feed = _in_file_order(read_table(spark, d, "stock_updates"))
     _replay_and_run(feed, ["_pos"], "_pos", run, lambda src: jobs.low_stock_alerts_stream(
-        spark, src, lots, products, f"{run}/alerts", f"{run}/checkpoint"))
+        spark, src, lots, products, f"{run}/alerts", f"{run}/checkpoint", max_files=FILES_PER_BATCH))
     return jobs.read_sink(spark, f"{run}/alerts", jobs.T.StructType()).select(
         "update_id", "stock_id", "product_id", "quantity", "message")
 
@@ -72,7 +73,7 @@ def stream_product_status(spark: SparkSession, d: str) -> DataFrame:
     lots, products = read_table(spark, d, "stock_lots"), read_table(spark, d, "products")
     feed = read_table(spark, d, "stock_updates")
     _replay_and_run(feed, ["changed_at", "update_id"], "changed_at", run, lambda src: jobs.product_status_stream(
-        spark, src, lots, f"{run}/status", f"{run}/checkpoint"))
+        spark, src, lots, f"{run}/status", f"{run}/checkpoint", max_files=FILES_PER_BATCH))
     status = jobs.latest_per_key(spark.read.parquet(f"{run}/status"), ["product_id"])
     new_status = status.select("product_id", F.col("status").alias("_new"))
     write_snapshot(products.join(new_status, "product_id", "left").withColumn(
@@ -84,7 +85,7 @@ def stream_weekly_sales(spark: SparkSession, d: str) -> DataFrame:
     run = new_run_dir(spark, "stream_weekly_sales")
     feed = read_table(spark, d, "sale_events")
     _replay_and_run(feed, ["received_at", "sale_id"], "received_at", run, lambda src: jobs.weekly_sales_stream(
-        spark, src, f"{run}/weekly", f"{run}/checkpoint"))
+        spark, src, f"{run}/weekly", f"{run}/checkpoint", max_files=FILES_PER_BATCH))
     weekly = jobs.latest_per_key(spark.read.parquet(f"{run}/weekly"), ["week_start"])
     return weekly.select("week_start", F.date_add("week_start", 6).alias("week_end"), "revenue", "units_sold",
                          "sale_count")
@@ -94,7 +95,7 @@ def stream_daily_revenue_by_method(spark: SparkSession, d: str) -> DataFrame:
     run = new_run_dir(spark, "stream_daily_revenue_by_method")
     feed = read_table(spark, d, "sale_events")
     _replay_and_run(feed, ["received_at", "sale_id"], "received_at", run,
-                    lambda src: jobs.daily_revenue_by_method_stream(spark, src, f"{run}/daily", f"{run}/checkpoint"))
+                    lambda src: jobs.daily_revenue_by_method_stream(spark, src, f"{run}/daily", f"{run}/checkpoint", max_files=FILES_PER_BATCH))
     return jobs.latest_per_key(spark.read.parquet(f"{run}/daily"), ["day", "payment_method"]).select(
         "day", "payment_method", "revenue", "sale_count")
 
@@ -103,6 +104,6 @@ def stream_hot_products(spark: SparkSession, d: str) -> DataFrame:
     run = new_run_dir(spark, "stream_hot_products")
     feed = read_table(spark, d, "sale_events")
     _replay_and_run(feed, ["received_at", "sale_id"], "received_at", run,
-                    lambda src: jobs.daily_product_units_stream(spark, src, f"{run}/daily", f"{run}/checkpoint"))
+                    lambda src: jobs.daily_product_units_stream(spark, src, f"{run}/daily", f"{run}/checkpoint", max_files=FILES_PER_BATCH))
     daily = jobs.latest_per_key(spark.read.parquet(f"{run}/daily"), ["day", "product_id"])
     return jobs.hot_products(daily)

@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from frames import lots, orders, products, sales
-from stockflow.operators.fold import fold_orders, fold_sales
+from stockflow.operators.fold import CHUNK_ROWS_CONF, fold_orders, fold_sales
 from stockflow.operators.sales import apply_sales
 
 
@@ -103,12 +103,13 @@ case = st.tuples(
 )
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(cases=st.lists(case, min_size=1, max_size=4), partitions=st.sampled_from(["1", "3", "8"]),
-       batch=st.sampled_from(["2", "10000"]))
-def test_fold_matches_a_sequential_loop(spark, cases, partitions, batch):
+       batch=st.sampled_from(["2", "10000"]), chunk_rows=st.sampled_from(["2", "5", "2000000"]))
+def test_fold_matches_a_sequential_loop(spark, cases, partitions, batch, chunk_rows):
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    spark.conf.set(CHUNK_ROWS_CONF, chunk_rows)
     try:
         sale_rows, lot_rows, want, sid = [], [], {}, 0
         for p, (opening, qs) in enumerate(cases, start=1):
@@ -118,7 +119,7 @@ def test_fold_matches_a_sequential_loop(spark, cases, partitions, batch):
             for m, q in enumerate(qs):
                 sid += 1
                 ids.append(sid)
-                sale_rows.append((sid, p, q, q, m))
+                sale_rows.append((sid, p, q, q, m * 7))
             for i, res in zip(ids, _reference_fold(opening, qs)):
                 want[i] = res
         lot_df = lots(spark, lot_rows or [(999, 999, 0, "active")])
@@ -128,9 +129,38 @@ def test_fold_matches_a_sequential_loop(spark, cases, partitions, batch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        spark.conf.unset(CHUNK_ROWS_CONF)
 
 
 def test_balance_never_goes_negative_from_non_negative(spark):
     rows = [(i, 1, (i * 7) % 11, 1, i) for i in range(1, 200)]
     out = apply_sales(sales(spark, rows), lots(spark, [(1, 1, 300, "active")])).collect()
     assert min(r["balance_after"] for r in out) >= 0
+
+
+def _orders_literal_loop(opening, active, quantities):
+    b, out = opening, []
+    for q in quantities:
+        if b < q:
+            out.append(("insufficient_stock", b))
+            continue
+        b -= q
+        if active and b >= q:
+            b -= q
+        out.append(("accepted", b))
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(opening=st.integers(-3, 40), active=st.booleans(), qs=st.lists(st.integers(-3, 9), min_size=1, max_size=30),
+       chunk_rows=st.sampled_from(["3", "2000000"]))
+def test_split_literal_orders_match_a_loop(spark, opening, active, qs, chunk_rows):
+    spark.conf.set(CHUNK_ROWS_CONF, chunk_rows)
+    try:
+        order_rows = [(i + 1, 1, q, i * 11) for i, q in enumerate(qs)]
+        status = "active" if active else "inactive"
+        got = _decide(spark, order_rows, [(1, 1, opening, status)], True)
+        want = _orders_literal_loop(opening, active, qs)
+        assert [(got[i + 1]["outcome"], got[i + 1]["balance_after"]) for i in range(len(qs))] == want
+    finally:
+        spark.conf.unset(CHUNK_ROWS_CONF)

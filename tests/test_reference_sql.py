@@ -38,3 +38,17 @@ def test_batch_odd_rows(spark, odd_dir, name):
 @pytest.mark.parametrize("name", STREAM)
 def test_stream_small(spark, sf001, name):
     _check(spark, sf001, stream_queries, name)
+
+
+FOLDED = ["apply_sales", "sale_movements", "unfulfilled_demand", "record_sales", "decide_orders",
+          "decide_orders_literal", "process_orders"]
+
+
+@pytest.mark.parametrize("name", FOLDED)
+def test_folds_split_into_small_chunks(spark, odd_dir, name):
+    from stockflow.operators.fold import CHUNK_ROWS_CONF
+    spark.conf.set(CHUNK_ROWS_CONF, "150")
+    try:
+        _check(spark, odd_dir, batch_queries, name)
+    finally:
+        spark.conf.unset(CHUNK_ROWS_CONF)
