@@ -3,12 +3,13 @@ history, and duplicate or near-duplicate names."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import canon, in_domain, reasons
 from stockflow.functions.text import normal_name
 from stockflow.operators.ids import assign_ids
+from stockflow.operators.sequence import in_key_order
 from stockflow.schemas import MAX_TEXT, STATUSES
 
 
@@ -90,15 +91,15 @@ def product_versions(products: DataFrame, edits: DataFrame) -> DataFrame:
     """Version 0 is the catalog row; each valid edit of a known product is the
     next version from its ``edited_at``. ``valid_to`` is the next version's start."""
     checked = edit_reasons(edits, products).filter(F.size("reasons") == 0)
-    by_time = Window.partitionBy("product_id").orderBy("edited_at", "edit_id")
-    edited = checked.select(
-        "product_id", F.row_number().over(by_time).alias("version"), "name", "description", "price", "status",
-        F.col("edited_at").alias("valid_from"))
-    base = products.select("product_id", F.lit(0).alias("version"), "name", "description", "price", "status",
-                           F.col("registered_at").alias("valid_from"))
-    by_version = Window.partitionBy("product_id").orderBy("version")
-    return base.unionByName(edited).withColumn("valid_to", F.lead("valid_from").over(by_version)) \
-        .withColumn("version", F.col("version").cast("int"))
+    ordered = in_key_order(checked, "product_id", ["edited_at", "edit_id"], "edited_at", position="version",
+                           following={"valid_to": "edited_at"})
+    edited = ordered.select("product_id", F.col("version").cast("int"), "name", "description", "price", "status",
+                            F.col("edited_at").alias("valid_from"), "valid_to")
+    first_edit = checked.groupBy("product_id").agg(F.min("edited_at").alias("valid_to"))
+    base = products.join(first_edit, "product_id", "left").select(
+        "product_id", F.lit(0).alias("version"), "name", "description", "price", "status",
+        F.col("registered_at").alias("valid_from"), "valid_to")
+    return base.unionByName(edited)
 
 
 def duplicate_product_names(products: DataFrame) -> DataFrame:

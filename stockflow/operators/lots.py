@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.operators.sequence import in_key_order
 from stockflow.functions.columns import (
     LOW_STOCK_TEMPLATE, LOW_STOCK_THRESHOLD, is_active, is_inactive, low_stock_message,
 )
@@ -127,10 +128,10 @@ def low_stock_crossings(updates: DataFrame, lots: DataFrame,
     """Changes that take a lot from ``threshold`` or more to below it."""
     changes = set_stock(updates, lots).join(
         lots.select("stock_id", F.col("quantity").alias("_stored")), "stock_id")
-    w = Window.partitionBy("stock_id").orderBy("changed_at", "update_id")
+    ordered = in_key_order(changes, "stock_id", ["changed_at", "update_id"], "changed_at",
+                           previous={"_prev": "quantity"})
     return (
-        changes.withColumn("previous_quantity",
-                           F.coalesce(F.lag("quantity").over(w), F.col("_stored")))
+        ordered.withColumn("previous_quantity", F.coalesce(F.col("_prev"), F.col("_stored")))
         .filter((F.col("previous_quantity") >= threshold) & (F.col("quantity") < threshold))
         .select("update_id", "stock_id", "product_id", "previous_quantity", "quantity")
     )

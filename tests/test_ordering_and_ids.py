@@ -46,3 +46,18 @@ def test_movement_history_is_newest_first(spark):
 
 def test_products_helper_builds_rows(spark):
     assert products(spark, [(1, "x", 1, "active")]).count() == 1
+
+
+def test_sequence_split_into_chunks_matches_one_window(spark):
+    from pyspark.sql import Window
+    from stockflow.operators.sequence import in_key_order
+    rows = [(k, i, (i * 37) % 101) for k in (1, 2) for i in range(1, (400 if k == 1 else 30))]
+    df = spark.createDataFrame(rows, "k long, i long, v long").withColumn(
+        "ts", (F.lit(1_700_000_000) + F.col("i") * 60).cast("timestamp").cast("timestamp_ntz"))
+    got = in_key_order(df, "k", ["ts", "i"], "ts", position="pos", previous={"pv": "v"}, following={"nx": "v"},
+                       chunk_rows=7)
+    w = Window.partitionBy("k").orderBy("ts", "i")
+    want = df.select("k", "i", F.row_number().over(w).alias("pos"), F.lag("v").over(w).alias("pv"),
+                     F.lead("v").over(w).alias("nx"))
+    cols = ["k", "i", "pos", "pv", "nx"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.collect())

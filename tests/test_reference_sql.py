@@ -52,3 +52,13 @@ def test_folds_split_into_small_chunks(spark, odd_dir, name):
         _check(spark, odd_dir, batch_queries, name)
     finally:
         spark.conf.unset(CHUNK_ROWS_CONF)
+
+
+@pytest.mark.parametrize("name", ["low_stock_crossings", "product_versions"])
+def test_sequences_split_into_small_chunks(spark, odd_dir, name):
+    from stockflow.operators.sequence import CHUNK_ROWS_CONF
+    spark.conf.set(CHUNK_ROWS_CONF, "3")
+    try:
+        _check(spark, odd_dir, batch_queries, name)
+    finally:
+        spark.conf.unset(CHUNK_ROWS_CONF)
