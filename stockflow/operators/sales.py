@@ -13,6 +13,7 @@ from stockflow.functions.columns import (
 from stockflow.operators.fold import fold_sales
 from stockflow.operators.lots import product_status
 from stockflow.schemas import PAYMENT_METHODS, SALES
+from stockflow.sources.tables import conform_table
 
 SALE_COLUMNS = [f.name for f in SALES.fields]
 
@@ -26,10 +27,8 @@ def dedupe_sales(sale_events: DataFrame) -> DataFrame:
 def conform_sales(sale_events: DataFrame) -> DataFrame:
     """Cast the feed to the sales table's columns, every row kept: the payment
     method gets its canonical spelling when it has one, else it stays as stored."""
-    return sale_events.select(
-        "sale_id", "product_id", "quantity", "total", "sold_at",
-        canonical_or_kept("payment_method", PAYMENT_METHODS).alias("payment_method"),
-    )
+    spelled = sale_events.withColumn("payment_method", canonical_or_kept("payment_method", PAYMENT_METHODS))
+    return conform_table(spelled, "sales")
 
 
 def sale_rejections(sales: DataFrame, products: DataFrame) -> DataFrame:

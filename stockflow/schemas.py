@@ -79,6 +79,17 @@ WEEKLY_SALES = _schema(
     ("units_sold", LONG), ("sale_count", LONG),
 )
 
+# Clean tables by name, and the defaults that fill a column a writer omits.
+TABLES = {
+    "products": PRODUCTS, "stock_lots": LOTS, "sales": SALES, "stock_movements": MOVEMENTS,
+    "change_alerts": CHANGE_ALERTS, "scan_alerts": SCAN_ALERTS, "weekly_sales": WEEKLY_SALES,
+}
+STATUS_DEFAULT = "active"
+TIMESTAMP_DEFAULTS = {
+    "products": ("registered_at",), "stock_lots": ("updated_at",), "sales": ("sold_at",),
+    "stock_movements": ("moved_at",), "change_alerts": ("alerted_at",), "scan_alerts": ("alerted_at",),
+}
+
 # Enum domains of the clean tables.
 STATUSES = ("active", "inactive")
 PAYMENT_METHODS = ("cash", "card", "transfer")

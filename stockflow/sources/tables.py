@@ -9,8 +9,9 @@ lost executor recomputes from the written files, not from the whole plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockflow.schemas import RAW
+from stockflow.schemas import RAW, STATUS_DEFAULT, TABLES, TIMESTAMP_DEFAULTS
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -50,3 +51,30 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if fs.exists(jvm_path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def conform_table(df: DataFrame, table: str, as_of=None) -> DataFrame:
+    """Cast ``df`` to the columns of a clean table, in the table's order.
+
+    A column that ``df`` lacks is filled with the table's default: ``active`` for
+    a status, ``as_of`` (else the current time) for the table's own timestamp,
+    NULL otherwise. A NULL that ``df`` carries stays NULL; defaults apply only to
+    omitted columns. Columns the table does not have are dropped.
+    """
+    schema = TABLES[table]
+    present = set(df.columns)
+    if as_of is None:
+        stamp = F.current_timestamp().cast("timestamp_ntz")
+    else:
+        stamp = F.lit(str(as_of)).cast("timestamp_ntz")
+    cols = []
+    for f in schema.fields:
+        if f.name in present:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        elif f.name == "status":
+            cols.append(F.lit(STATUS_DEFAULT).alias(f.name))
+        elif f.name in TIMESTAMP_DEFAULTS.get(table, ()):
+            cols.append(stamp.alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)

@@ -33,6 +33,7 @@ from stockflow.operators.lots import set_stock
 from stockflow.operators.reports import payment_group
 from stockflow.operators.sales import accepted_sales, sale_rejections
 from stockflow.schemas import RAW
+from stockflow.sources.warehouse import ensure_checkpoint_dir
 
 LATENESS_DAYS = 45
 
@@ -53,6 +54,13 @@ def _sink(path: str):
     return write
 
 
+def _static(df: DataFrame) -> DataFrame:
+    """Materialize the static side of a stream-static join once, in the
+    checkpoint folder, so micro-batches read it instead of recomputing it."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All micro-batch outputs of a sink; empty with ``schema`` before the first."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -150,7 +158,7 @@ def record_sales_stream(spark: SparkSession, source_dir: str, products: DataFram
     """Apply streamed sales to stock as they arrive, one running balance per
     product, with the batch fold's rules; per-sale results, movements and change
     alerts go to ``sink``."""
-    heads = fold_ops._catalog_heads(products, lots, False)
+    heads = _static(fold_ops._catalog_heads(products, lots, False))
     stream = file_stream(spark, source_dir, "sale_events", max_files).filter(F.col("product_id").isNotNull())
     pass_fields = list(RAW["sale_events"].fields)
     out_schema = T.StructType(pass_fields + [T.StructField("stock_id", T.LongType()),
@@ -183,7 +191,7 @@ def decide_orders_stream(spark: SparkSession, source_dir: str, products: DataFra
                          sink: str, checkpoint: str, max_files: int = 1):
     """Decide streamed orders against running balances; every decision goes to
     ``sink/decided`` and accepted orders to ``sink/sales``."""
-    heads = fold_ops._catalog_heads(products, lots, False)
+    heads = _static(fold_ops._catalog_heads(products, lots, False))
     stream = file_stream(spark, source_dir, "order_requests", max_files).filter(F.col("product_id").isNotNull())
     pass_fields = list(RAW["order_requests"].fields)
     out_schema = T.StructType(pass_fields + [T.StructField("stock_id", T.LongType()),
@@ -224,9 +232,9 @@ def product_status_stream(spark: SparkSession, source_dir: str, lots: DataFrame,
                           max_files: int = 1):
     """Keep each changed product's status in step with its active stock; the
     state is the quantity of each of the product's lots."""
-    lot_list = lots.groupBy("product_id").agg(F.to_json(F.collect_list(F.struct(
+    lot_list = _static(lots.groupBy("product_id").agg(F.to_json(F.collect_list(F.struct(
         F.col("stock_id").cast("string").alias("s"), F.col("quantity").alias("q"),
-        is_active("status").alias("a")))).alias("_lots"))
+        is_active("status").alias("a")))).alias("_lots")))
     changes = set_stock(file_stream(spark, source_dir, "stock_updates", max_files), lots) \
         .join(lot_list, "product_id", "inner")
 

@@ -164,3 +164,13 @@ def test_edit_writes_a_null_description(spark):
     edits = frame(spark, "product_edits", [(1, 1, "P", None, money(2), "INACTIVE", at(1))])
     row = catalog.apply_product_edits(products, edits)[0].first()
     assert row["description"] is None and row["status"] == "inactive" and row["price"] == money(2)
+
+
+def test_conform_table_fills_only_omitted_columns(spark):
+    from stockflow.sources.tables import conform_table
+    rows = spark.createDataFrame([(1, "P", None, "2.5")], "product_id long, name string, status string, price string")
+    out = conform_table(rows, "products", "2024-12-01 00:00:00").first()
+    assert out["status"] is None and out["price"] == money(2.5) and out["description"] is None
+    assert out["registered_at"] == dt.datetime(2024, 12, 1)
+    no_status = conform_table(rows.drop("status"), "products", "2024-12-01 00:00:00").first()
+    assert no_status["status"] == "active"
