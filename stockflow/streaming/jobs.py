@@ -1,9 +1,10 @@
 """Structured Streaming jobs over the sales, order and stock-setting feeds.
 
 Every job reads a file stream, keeps its progress in a checkpoint folder and
-writes through ``foreachBatch`` into ``<sink>/batch_id=<n>`` with overwrite, so a
-micro-batch that is re-run after a failure replaces its own output instead of
-adding to it. Final results are read back from the sink.
+writes through ``foreachBatch`` into ``<sink>/batch_id=<n>``. A micro-batch that
+is re-run after a failure finds its committed output (the writer's success
+marker) and writes nothing again, so each batch lands once and nothing is ever
+overwritten. Final results are read back from the sink.
 
 * Ordered stock state (sales, orders, lot settings) is ``applyInPandasWithState``
   keyed by ``product_id``; it reuses the batch fold's kernel, keeps one balance
@@ -48,9 +49,19 @@ def _run(stream_writer, checkpoint: str):
     return query
 
 
+def write_batch(df: DataFrame, path: str) -> None:
+    """Write one micro-batch's rows to ``path`` unless an earlier attempt of the
+    same batch already committed there."""
+    spark = df.sparkSession
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
+        return
+    df.write.mode("append").parquet(path)
+
+
 def _sink(path: str):
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        write_batch(df, f"{path}/batch_id={batch_id}")
     return write
 
 
@@ -89,8 +100,8 @@ def ingest_sales_stream(spark: SparkSession, source_dir: str, products: DataFram
 
     def each(batch: DataFrame, batch_id: int) -> None:
         checked = sale_rejections(batch, products).persist()
-        accepted_sales(checked).write.mode("overwrite").parquet(f"{sales_table}/batch_id={batch_id}")
-        checked.filter(F.size("reasons") > 0).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        write_batch(accepted_sales(checked), f"{sales_table}/batch_id={batch_id}")
+        write_batch(checked.filter(F.size("reasons") > 0), f"{quarantine}/batch_id={batch_id}")
         checked.unpersist()
 
     return _run(stream.writeStream.foreachBatch(each), checkpoint)
@@ -171,17 +182,17 @@ def record_sales_stream(spark: SparkSession, source_dir: str, products: DataFram
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{sink}/applied/batch_id={batch_id}")
-        batch.select("sale_id", "product_id",
+        write_batch(batch, f"{sink}/applied/batch_id={batch_id}")
+        write_batch(batch.select("sale_id", "product_id",
                      F.when(F.col("fulfilled"), -F.col("quantity")).otherwise(0).cast("int").alias("quantity_change"),
                      F.when(F.col("fulfilled"), "sale").otherwise("adjustment").alias("movement_type"),
-                     F.coalesce("sold_at", "received_at").alias("moved_at")) \
-            .write.mode("overwrite").parquet(f"{sink}/movements/batch_id={batch_id}")
-        batch.filter(F.col("fulfilled") & F.col("stock_id").isNotNull() & (F.col("balance_after") < 10)) \
+                     F.coalesce("sold_at", "received_at").alias("moved_at")),
+                    f"{sink}/movements/batch_id={batch_id}")
+        write_batch(batch.filter(F.col("fulfilled") & F.col("stock_id").isNotNull() & (F.col("balance_after") < 10)) \
             .join(names, "product_id", "left") \
             .select("sale_id", "product_id", "stock_id", low_stock_message("name", "balance_after").alias("message"),
-                    F.coalesce("sold_at", "received_at").alias("alerted_at")) \
-            .write.mode("overwrite").parquet(f"{sink}/change_alerts/batch_id={batch_id}")
+                    F.coalesce("sold_at", "received_at").alias("alerted_at")),
+                    f"{sink}/change_alerts/batch_id={batch_id}")
         batch.unpersist()
 
     return _run(applied.writeStream.foreachBatch(each), checkpoint)
@@ -205,12 +216,12 @@ def decide_orders_stream(spark: SparkSession, source_dir: str, products: DataFra
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{sink}/decided/batch_id={batch_id}")
-        batch.filter(F.col("outcome") == fold_ops.ACCEPTED).join(prices, "product_id", "left").select(
+        write_batch(batch, f"{sink}/decided/batch_id={batch_id}")
+        write_batch(batch.filter(F.col("outcome") == fold_ops.ACCEPTED).join(prices, "product_id", "left").select(
             F.col("order_id").alias("sale_id"), "product_id", "quantity",
             (F.col("unit_price") * F.col("quantity")).try_cast("decimal(10,2)").alias("total"),
             F.col("ordered_at").alias("sold_at"), canon("payment_method").alias("payment_method"),
-        ).write.mode("overwrite").parquet(f"{sink}/sales/batch_id={batch_id}")
+        ), f"{sink}/sales/batch_id={batch_id}")
         batch.unpersist()
 
     return _run(decided.writeStream.foreachBatch(each), checkpoint)
