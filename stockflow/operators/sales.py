@@ -56,11 +56,11 @@ def apply_sales(sale_events: DataFrame, lots: DataFrame) -> DataFrame:
         .select("sale_id", "product_id", "stock_id", "quantity", "fulfilled", "balance_after")
 
 
-def movements_of(applied: DataFrame) -> DataFrame:
+def movements_of(applied: DataFrame, *keep: str) -> DataFrame:
     """The movement each sale writes: ``(-q, sale)`` when it fitted, else
-    ``(0, adjustment)``."""
+    ``(0, adjustment)``; ``keep`` names further columns to carry."""
     return applied.select(
-        "sale_id", "product_id",
+        "sale_id", "product_id", *keep,
         F.when(F.col("fulfilled"), -F.col("quantity")).otherwise(F.lit(0)).cast("int")
         .alias("quantity_change"),
         F.when(F.col("fulfilled"), F.lit("sale")).otherwise(F.lit("adjustment")).alias("movement_type"),
@@ -117,7 +117,7 @@ def sale_change_alerts(applied: DataFrame, products: DataFrame,
         .join(products.select("product_id", "name"), "product_id", "left")
         .select("sale_id", "product_id", "stock_id",
                 low_stock_message("name", "balance_after", template).alias("message"),
-                F.coalesce("sold_at", "received_at").alias("alerted_at"))
+                F.coalesce("sold_at", "received_at").alias("alerted_at"), "received_at")
     )
 
 

@@ -128,13 +128,12 @@ def record_sales(sale_events: DataFrame, lots: DataFrame, products: DataFrame, m
     applied = _write(out_dir, "_applied", sale_ops.fold_sales(sale_events, lots, products))
     closing = sale_ops.closing_balances(applied)
     lots_after = _write(out_dir, "stock_lots", sale_ops.lots_after_sales(lots, closing))
-    moves = sale_ops.movements_of(applied).join(applied.select("sale_id", "received_at", "sold_at"), "sale_id")
+    moves = sale_ops.movements_of(applied, "received_at", "sold_at")
     moves = assign_ids(moves, "movement_id", ["received_at", "sale_id"], max_key(movements, "movement_id")).select(
         "movement_id", "product_id", "quantity_change", "movement_type",
         F.coalesce("sold_at", "received_at").alias("moved_at"))
     moves = _write(out_dir, "movements", moves)
-    alerts = sale_ops.sale_change_alerts(applied, products, threshold, template).join(
-        applied.select("sale_id", "received_at"), "sale_id")
+    alerts = sale_ops.sale_change_alerts(applied, products, threshold, template)
     alerts = _write(out_dir, "change_alerts", _alert_rows(alerts, ["received_at", "sale_id"], 0))
     status = _write(out_dir, "status", sale_ops.status_after_sales(products, lots_after, literal_status))
     sales_rows = _write(out_dir, "sales", applied.select(*sale_ops.SALE_COLUMNS))
