@@ -32,6 +32,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,105 +76,165 @@ def _advance(mode: str, b: int, q: int, lot_active: bool) -> int:
     return b
 
 
+_CODES = np.array([ACCEPTED, INSUFFICIENT, NOT_FOUND, AMBIGUOUS], dtype=object)
+_ACC, _INS, _NF, _AMB = 0, 1, 2, 3
+
+
+def _fold_run(mode: str, b: int, qs: list, lot_active: bool):
+    """Fold one group's quantities from balance ``b``: per row whether it fitted
+    (or was accepted), whether a literal order was deducted twice, and the
+    balance after; plus the closing balance."""
+    ok, second, bal = [], [], []
+    if mode == ORDER_LITERAL:
+        for q in qs:
+            if b < q:
+                ok.append(False)
+                second.append(False)
+            else:
+                b -= q
+                twice = lot_active and b >= q
+                if twice:
+                    b -= q
+                ok.append(True)
+                second.append(twice)
+            bal.append(b)
+        return b, ok, second, bal
+    for q in qs:
+        if b >= q:
+            b -= q
+            ok.append(True)
+        else:
+            ok.append(False)
+        bal.append(b)
+    return b, ok, None, bal
+
+
+def _segment(mode: str, require_found: bool, q: np.ndarray, state: list):
+    """Results for one group's event rows given ``state`` = [found, sid, b, nlots,
+    lot_active]; returns (keep mask or None, code or fulfilled array, second,
+    balance array, balance valid mask) and updates ``state[2]``."""
+    found, _sid, b, nlots, lot_active = state
+    n = len(q)
+    none = np.zeros(n, dtype=bool)
+    if mode == SALE:
+        if require_found and not found:
+            return np.zeros(n, dtype=bool), None, None, None, None
+        if b is None:
+            ok = q <= 0
+            return None, ok, none, np.where(ok, -q, 0).astype(np.int64), np.ones(n, dtype=bool)
+        b, ok, _, bal = _fold_run(mode, b, q.tolist(), lot_active)
+        state[2] = b
+        return None, np.array(ok, dtype=bool), none, np.array(bal, dtype=np.int64), np.ones(n, dtype=bool)
+    if not found:
+        return None, np.full(n, _NF), none, np.zeros(n, dtype=np.int64), none
+    if mode == ORDER:
+        if b is None:
+            return None, np.full(n, _INS), none, np.zeros(n, dtype=np.int64), none
+        b, ok, _, bal = _fold_run(mode, b, q.tolist(), lot_active)
+        state[2] = b
+        return None, np.where(np.array(ok, dtype=bool), _ACC, _INS), none, np.array(bal, dtype=np.int64), \
+            np.ones(n, dtype=bool)
+    if nlots >= 2:
+        return None, np.full(n, _AMB), none, np.zeros(n, dtype=np.int64), none
+    if nlots == 0:
+        return None, np.full(n, _ACC), none, np.zeros(n, dtype=np.int64), none
+    b, ok, second, bal = _fold_run(mode, b, q.tolist(), lot_active)
+    state[2] = b
+    return None, np.where(np.array(ok, dtype=bool), _ACC, _INS), np.array(second, dtype=bool), \
+        np.array(bal, dtype=np.int64), np.ones(n, dtype=bool)
+
+
 def _step_batches(batches, mode: str, require_found: bool, out_fields: list[str], out_schema: pa.Schema,
                   hot: dict | None = None, openings: dict | None = None):
     """Fold sorted rows, one ``(product_id, chunk)`` group after another.
 
     A group of chunk 0 opens from its header row. A later chunk of a hot product
     opens from ``openings`` when its balance carries over, else from the
-    product's facts in ``hot``.
+    product's facts in ``hot``. Group boundaries, copy removal and groups that
+    carry no balance are handled with array operations; only a group with a
+    balance is walked row by row.
     """
     hot, openings = hot or {}, openings or {}
-    cur = object()
-    found, sid, b, nlots, lot_active, prev = False, None, None, 0, False, None
+    cur_pid, cur_chunk, prev_key = None, None, None
+    state = [False, None, None, 0, False]
     for batch in batches:
         n = batch.num_rows
-        pids = batch.column("product_id").to_pylist()
+        if n == 0:
+            continue
         names = batch.schema.names
-        chunks = batch.column("_chunk").to_pylist() if "_chunk" in names else [0] * n
-        kinds = batch.column("_kind").to_pylist()
-        keys = batch.column("_key").to_pylist()
-        qs = batch.column("quantity").to_pylist()
-        h_found = batch.column("_found").to_pylist()
-        h_sid = batch.column("_stock").to_pylist()
-        h_open = batch.column("_open").to_pylist()
-        h_lots = batch.column("_lots").to_pylist()
-        h_act = batch.column("_lot_active").to_pylist()
-        idx, o_sid, o_bal, o_res, o_second = [], [], [], [], []
-        for i in range(n):
-            group = (pids[i], chunks[i])
-            if group != cur:
-                cur = group
-                prev = None
-                if group[1] == 0:
-                    found, sid, b, nlots, lot_active = False, None, None, 0, False
+        pid = batch.column("product_id").to_numpy(zero_copy_only=False)
+        chunk = (batch.column("_chunk").to_numpy(zero_copy_only=False) if "_chunk" in names
+                 else np.zeros(n, dtype=np.int64))
+        kind = batch.column("_kind").to_numpy(zero_copy_only=False)
+        key = pc.fill_null(batch.column("_key"), -1).to_numpy(zero_copy_only=False)
+        q = pc.fill_null(batch.column("quantity"), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        change = np.empty(n, dtype=bool)
+        change[1:] = (pid[1:] != pid[:-1]) | (chunk[1:] != chunk[:-1])
+        change[0] = cur_pid is None or pid[0] != cur_pid or chunk[0] != cur_chunk
+        starts = np.flatnonzero(change | (kind == 0))
+        bounds = np.append(starts, n)
+        if len(starts) == 0 or starts[0] != 0:
+            bounds = np.insert(bounds, 0, 0)
+        heads = np.flatnonzero(kind == 0)
+        head_vals = {}
+        if len(heads):
+            take = pa.array(heads, pa.int64())
+            cols = [batch.column(c).take(take).to_pylist() for c in ("_found", "_stock", "_open", "_lots", "_lot_active")]
+            head_vals = {int(i): v for i, v in zip(heads, zip(*cols))}
+        keep_idx, res_parts, sec_parts, bal_parts, valid_parts, sid_parts = [], [], [], [], [], []
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            if lo == hi:
+                continue
+            if change[lo]:
+                cur_pid, cur_chunk, prev_key = pid[lo], chunk[lo], None
+                if cur_chunk == 0:
+                    state = [False, None, None, 0, False]
                 else:
-                    info = hot[group[0]]
-                    found, sid, b, nlots, lot_active = info
+                    info = hot[int(cur_pid)]
+                    state = list(info)
                     if _stateful(mode, info):
-                        b = openings[group]
-            if kinds[i] == 0:
-                found = bool(h_found[i])
-                sid, b = h_sid[i], h_open[i]
-                nlots, lot_active = h_lots[i] or 0, bool(h_act[i])
+                        state[2] = openings[(int(cur_pid), int(cur_chunk))]
+            if kind[lo] == 0:
+                f, sid, op, nl, act = head_vals[int(lo)]
+                state = [bool(f), sid, op, nl or 0, bool(act)]
+                lo += 1
+                if lo == hi:
+                    continue
+            seg_keys = key[lo:hi]
+            fresh = np.empty(hi - lo, dtype=bool)
+            fresh[1:] = seg_keys[1:] != seg_keys[:-1]
+            fresh[0] = prev_key is None or seg_keys[0] != prev_key
+            prev_key = seg_keys[-1]
+            idx = np.flatnonzero(fresh) + lo
+            if len(idx) == 0:
                 continue
-            key = keys[i]
-            if key == prev:
+            keep, res, second, bal, valid = _segment(mode, require_found, q[idx], state)
+            if keep is not None:
                 continue
-            prev = key
-            q = qs[i]
-            if mode == SALE:
-                if require_found and not found:
-                    continue
-                if b is None:
-                    ok = 0 >= q
-                    bal = -q if ok else 0
-                else:
-                    ok = b >= q
-                    if ok:
-                        b -= q
-                    bal = b
-                res, second = ok, False
-            elif mode == ORDER:
-                second = False
-                if not found:
-                    res, bal = NOT_FOUND, None
-                elif b is None:
-                    res, bal = INSUFFICIENT, None
-                elif b >= q:
-                    b -= q
-                    res, bal = ACCEPTED, b
-                else:
-                    res, bal = INSUFFICIENT, b
-            else:
-                second = False
-                if not found:
-                    res, bal = NOT_FOUND, None
-                elif nlots >= 2:
-                    res, bal = AMBIGUOUS, None
-                elif nlots == 0:
-                    res, bal = ACCEPTED, None
-                elif b < q:
-                    res, bal = INSUFFICIENT, b
-                else:
-                    b -= q
-                    if lot_active and b >= q:
-                        b -= q
-                        second = True
-                    res, bal = ACCEPTED, b
-            idx.append(i)
-            o_sid.append(sid)
-            o_bal.append(bal)
-            o_res.append(res)
-            o_second.append(second)
+            keep_idx.append(idx)
+            res_parts.append(res)
+            sec_parts.append(second)
+            bal_parts.append(bal)
+            valid_parts.append(valid)
+            sid_parts.append((len(idx), state[1]))
+        if not keep_idx:
+            yield pa.RecordBatch.from_arrays([pa.array([], t.type) for t in out_schema], schema=out_schema)
+            continue
+        idx = np.concatenate(keep_idx)
         taken = batch.take(pa.array(idx, type=pa.int64()))
         arrays = [taken.column(f) for f in out_fields]
-        arrays += [pa.array(o_sid, pa.int64()), pa.array(o_bal, pa.int32())]
+        sids = np.concatenate([np.full(k, -1 if s is None else s, dtype=np.int64) for k, s in sid_parts])
+        sid_null = np.concatenate([np.full(k, s is None) for k, s in sid_parts])
+        arrays.append(pa.array(sids, pa.int64(), mask=sid_null))
+        bal = np.concatenate(bal_parts)
+        valid = np.concatenate(valid_parts)
+        arrays.append(pa.array(bal.astype(np.int32), pa.int32(), mask=~valid))
+        res = np.concatenate(res_parts)
         if mode == SALE:
-            arrays.append(pa.array(o_res, pa.bool_()))
+            arrays.append(pa.array(res.astype(bool), pa.bool_()))
         else:
-            arrays.append(pa.array(o_res, pa.string()))
-            arrays.append(pa.array(o_second, pa.bool_()))
+            arrays.append(pa.array(_CODES[res.astype(np.int64)], pa.string()))
+            arrays.append(pa.array(np.concatenate(sec_parts), pa.bool_()))
         yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
 
