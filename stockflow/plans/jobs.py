@@ -257,9 +257,11 @@ def monthly_obsolete_purge(products: DataFrame, lots: DataFrame, sale_events: Da
                            literal: bool = False) -> JobResult:
     """Delete unreferenced obsolete products with their lots, then every lot of a
     product that is not active; write both snapshots and the blocked candidates."""
-    kept_products, kept_lots, outcome = retention.purge_obsolete_products(
+    _, _, outcome = retention.purge_obsolete_products(
         products, lots, sale_events, movements, scan_alerts, as_of, months, literal)
     outcome = _write(out_dir, "candidates", outcome)
+    deleted = outcome.filter(F.col("outcome") == "deleted").select("product_id")
+    kept_products, kept_lots, _ = retention.cascade_delete(products, lots, deleted)
     kept_products = _write(out_dir, "products", kept_products)
     remaining, _removed = retention.purge_inactive_stock(kept_lots, kept_products)
     remaining = _write(out_dir, "stock_lots", remaining)
@@ -270,9 +272,11 @@ def monthly_obsolete_purge(products: DataFrame, lots: DataFrame, sale_events: Da
 
 def purge_obsolete_products(products: DataFrame, lots: DataFrame, sale_events: DataFrame, movements: DataFrame,
                             scan_alerts: DataFrame, as_of, out_dir: str, months: int = 6) -> JobResult:
-    kept_products, kept_lots, outcome = retention.purge_obsolete_products(
+    _, _, outcome = retention.purge_obsolete_products(
         products, lots, sale_events, movements, scan_alerts, as_of, months)
     outcome = _write(out_dir, "candidates", outcome)
+    deleted = outcome.filter(F.col("outcome") == "deleted").select("product_id")
+    kept_products, kept_lots, _ = retention.cascade_delete(products, lots, deleted)
     kp = _write(out_dir, "products", kept_products)
     kl = _write(out_dir, "stock_lots", kept_lots)
     return JobResult(outcome.select("product_id", "outcome", "lots_deleted"), {"products": kp, "stock_lots": kl})
