@@ -22,8 +22,10 @@ of its negative quantities (twice that for the literal double deduction). One
 parallel pass tabulates every later chunk's effect on each balance in that
 range; composing the tables chunk after chunk, a few lookups per chunk, gives
 each chunk's exact opening balance; the final pass folds every chunk in parallel
-from its opening. A product whose range exceeds ``MAX_TABLE`` values keeps one
-chunk. Products with few events take the single-chunk path unchanged.
+from its opening. The tables reach the driver for composing, so chunks are
+widened until all tables together hold at most ``TABLE_BUDGET`` balances. A
+product whose range exceeds ``MAX_TABLE`` values keeps one chunk. Products with
+few events take the single-chunk path unchanged.
 """
 
 from __future__ import annotations
@@ -56,6 +58,8 @@ CHUNK_ROWS_CONF = "stockflow.fold.chunkRows"
 DEFAULT_CHUNK_ROWS = 2_000_000
 MAX_TABLE = 4096
 MAX_HOT_PRODUCTS = 100_000
+# Most tabulated balances collected for composing chunks; chunks are widened to stay within it.
+TABLE_BUDGET = 4_000_000
 
 
 def _stateful(mode: str, info) -> bool:
@@ -316,7 +320,7 @@ def _hot_products(ev: DataFrame, heads: DataFrame, order_col: str, mode: str, ch
     keys = spark.createDataFrame([(r["product_id"],) for r in stats], "product_id long")
     facts = {r["product_id"]: (bool(r["_found"]), r["_stock"], r["_open"], r["_lots"] or 0, bool(r["_lot_active"]))
              for r in heads.join(F.broadcast(keys), "product_id", "left_semi").collect()}
-    hot, bounds, params = {}, {}, []
+    hot, bounds = {}, {}
     for r in stats:
         pid = r["product_id"]
         info = facts.get(pid, (False, None, None, 0, False))
@@ -327,8 +331,15 @@ def _hot_products(ev: DataFrame, heads: DataFrame, order_col: str, mode: str, ch
                 continue
             bounds[pid] = (lo, hi)
         hot[pid] = info
-        width = max(1, math.ceil((r["t1"] - r["t0"] + 1) * chunk_rows / r["n"]))
-        params.append((pid, int(r["t0"]), int(width)))
+    entries = sum((r["n"] / chunk_rows + 1) * (bounds[r["product_id"]][1] - bounds[r["product_id"]][0] + 1)
+                  for r in stats if r["product_id"] in bounds)
+    widen = max(1.0, entries / TABLE_BUDGET)
+    params = []
+    for r in stats:
+        if r["product_id"] in hot:
+            rows = chunk_rows * (widen if r["product_id"] in bounds else 1.0)
+            width = max(1, math.ceil((r["t1"] - r["t0"] + 1) * rows / r["n"]))
+            params.append((r["product_id"], int(r["t0"]), int(width)))
     return hot, bounds, params
 
 

@@ -164,3 +164,17 @@ def test_split_literal_orders_match_a_loop(spark, opening, active, qs, chunk_row
         assert [(got[i + 1]["outcome"], got[i + 1]["balance_after"]) for i in range(len(qs))] == want
     finally:
         spark.conf.unset(CHUNK_ROWS_CONF)
+
+
+def test_chunks_widen_to_keep_tables_within_budget(spark, monkeypatch):
+    from stockflow.operators import fold
+    monkeypatch.setattr(fold, "TABLE_BUDGET", 40)
+    spark.conf.set(CHUNK_ROWS_CONF, "4")
+    try:
+        qs = [((i * 5) % 9) - 1 for i in range(120)]
+        rows = [(i + 1, 1, q, q, i * 3) for i, q in enumerate(qs)]
+        got = _by_id(fold_sales(sales(spark, rows), lots(spark, [(1, 1, 25, "active")])))
+        want = _reference_fold(25, qs)
+        assert [(got[i + 1]["fulfilled"], got[i + 1]["balance_after"]) for i in range(len(qs))] == want
+    finally:
+        spark.conf.unset(CHUNK_ROWS_CONF)
