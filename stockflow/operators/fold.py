@@ -261,11 +261,11 @@ def _tabulate_batches(batches, mode: str, hot: dict, bounds: dict):
 
     out = []
     for batch in batches:
-        pids = batch.column("product_id").to_pylist()
-        chunks = batch.column("_chunk").to_pylist()
-        kinds = batch.column("_kind").to_pylist()
-        keys = batch.column("_key").to_pylist()
-        qs = batch.column("quantity").to_pylist()
+        pids = batch.column("product_id").to_numpy(zero_copy_only=False).tolist()
+        chunks = batch.column("_chunk").to_numpy(zero_copy_only=False).tolist()
+        kinds = batch.column("_kind").to_numpy(zero_copy_only=False).tolist()
+        keys = pc.fill_null(batch.column("_key"), -1).to_numpy(zero_copy_only=False).tolist()
+        qs = pc.fill_null(batch.column("quantity"), 0).to_numpy(zero_copy_only=False).tolist()
         for pid, chunk, kind, key, q in zip(pids, chunks, kinds, keys, qs):
             group = (pid, chunk)
             if group != cur:
