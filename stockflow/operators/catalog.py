@@ -192,3 +192,16 @@ def similar_product_names(products: DataFrame, threshold: float = 0.8) -> DataFr
                  .select(F.col("pa.product_id").alias("product_id_a"), F.col("pb.product_id").alias("product_id_b"),
                          F.lit(1.0).alias("similarity")))
     return cross_form.unionByName(same_form)
+
+
+def price_changes(versions: DataFrame) -> DataFrame:
+    """Every version whose price differs from the previous version's, with both
+    prices and the relative change; ``versions`` is ``product_versions`` output.
+    A change from or to a NULL price counts as a change."""
+    ordered = in_key_order(versions, "product_id", ["version"], "version", previous={"old_price": "price"})
+    changed = ordered.filter((F.col("version") > 0) & ~F.col("price").eqNullSafe(F.col("old_price")))
+    return changed.select(
+        "product_id", "version", F.col("valid_from").alias("changed_at"), "old_price",
+        F.col("price").alias("new_price"),
+        F.when(F.col("old_price") != 0, ((F.col("price") - F.col("old_price")) / F.col("old_price")).cast("double"))
+        .alias("relative_change"))

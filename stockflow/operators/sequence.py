@@ -28,13 +28,21 @@ def epoch_seconds(c: str) -> F.Column:
             + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c))
 
 
+def _ordinal(df: DataFrame, c: str) -> F.Column:
+    """The column as a whole number that grows with it: seconds for a
+    timestamp, the value itself for a number."""
+    if df.schema[c].dataType.typeName().startswith("timestamp"):
+        return epoch_seconds(c)
+    return F.col(c).cast("long")
+
+
 def time_chunks(df: DataFrame, key: str, ts_col: str, chunk_rows: int) -> tuple[DataFrame, list]:
-    """``df`` with ``_chunk``: 0 for ordinary keys, the time chunk for keys with
-    more than ``chunk_rows`` rows. Also returns the hot keys, at most
-    rows / ``chunk_rows`` of them."""
+    """``df`` with ``_chunk``: 0 for ordinary keys, the chunk of ``ts_col`` (a
+    timestamp or a number) for keys with more than ``chunk_rows`` rows. Also
+    returns the hot keys, at most rows / ``chunk_rows`` of them."""
+    pos = _ordinal(df, ts_col)
     stats = (df.filter(F.col(ts_col).isNotNull()).groupBy(key)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(epoch_seconds(ts_col)).alias("_t0"),
-                  F.max(epoch_seconds(ts_col)).alias("_t1"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(pos).alias("_t0"), F.max(pos).alias("_t1"))
              .filter(F.col("_n") > chunk_rows).collect())
     if not stats:
         return df.withColumn("_chunk", F.lit(0).cast("long")), []
@@ -46,7 +54,7 @@ def time_chunks(df: DataFrame, key: str, ts_col: str, chunk_rows: int) -> tuple[
     key_type = df.schema[key].dataType.simpleString()
     chunking = F.broadcast(spark.createDataFrame(params, f"{key} {key_type}, _t0 long, _width long"))
     out = df.join(chunking, key, "left").withColumn(
-        "_chunk", F.coalesce(F.floor((epoch_seconds(ts_col) - F.col("_t0")) / F.col("_width")),
+        "_chunk", F.coalesce(F.floor((pos - F.col("_t0")) / F.col("_width")),
                              F.lit(0)).cast("long")).drop("_t0", "_width")
     return out, [p[0] for p in params]
 

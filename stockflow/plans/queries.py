@@ -95,6 +95,11 @@ def product_versions(spark, d):
     return jobs.product_versions(products, edits, f"{run}/history", run).output
 
 
+def price_changes(spark, d):
+    products, edits = _t(spark, d, "products", "product_edits")
+    return catalog.price_changes(catalog.product_versions(products, edits))
+
+
 def assign_product_ids(spark, d):
     requests, products = _t(spark, d, "new_products", "products")
     return catalog.assign_product_ids(requests, max_key(products, "product_id"))

@@ -54,7 +54,7 @@ def test_folds_split_into_small_chunks(spark, odd_dir, name):
         spark.conf.unset(CHUNK_ROWS_CONF)
 
 
-@pytest.mark.parametrize("name", ["low_stock_crossings", "product_versions"])
+@pytest.mark.parametrize("name", ["low_stock_crossings", "product_versions", "price_changes"])
 def test_sequences_split_into_small_chunks(spark, odd_dir, name):
     from stockflow.operators.sequence import CHUNK_ROWS_CONF
     spark.conf.set(CHUNK_ROWS_CONF, "3")
