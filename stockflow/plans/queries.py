@@ -225,6 +225,15 @@ def process_orders(spark, d):
     return out.select("order_id", "product_id", "quantity", "outcome", "unit_price", "amount")
 
 
+def post_orders(spark, d):
+    """The sales rows that posting accepted orders appends, with their new sale
+    ids after the largest existing one, in order time order."""
+    orders, products, lots, moves, sales = _t(spark, d, "order_requests", "products", "stock_lots",
+                                              "stock_movements", "sale_events")
+    res = jobs.process_orders(orders, products, lots, moves, sales, new_run_dir(spark, "post_orders"))
+    return res.tables["sales"]
+
+
 def post_orders_literal(spark, d):
     """Posting with double deduction: every deduction of an accepted order, the
     posting's own and the second one made when its sale is recorded and the lot
