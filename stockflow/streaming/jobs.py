@@ -148,8 +148,8 @@ def _state_fold(mode: str, order_col: str, key_col: str, pass_fields: list[T.Str
         rows = pdf[pass_names].assign(_kind=1, _key=pdf[key_col].astype("int64"))
         for c in _HEAD_COLS:
             rows[c] = None
-        table = pa.Table.from_pandas(pd.concat([pd.DataFrame([head]), rows], ignore_index=True),
-                                     schema=arrow_in, preserve_index=False)
+        table = pa.concat_tables([pa.Table.from_pylist([head], schema=arrow_in),
+                                  pa.Table.from_pandas(rows, schema=arrow_in, preserve_index=False)])
         out = pa.Table.from_batches(list(fold_ops._step_batches(
             table.to_batches(), mode, False, pass_names, arrow_out)), schema=arrow_out).to_pandas()
         if balance is not None and (mode == fold_ops.SALE or head["_found"]):
