@@ -18,8 +18,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from stockflow.llm import text as tx
 
 #: Words that a worker process remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
-SLICE_BYTES = 8 << 20
+REMEMBERED_WORDS = 200_000
+SLICE_BYTES = 2 << 20
 LETTER_OR_DIGIT = np.zeros(256, bool)
 LETTER_OR_DIGIT[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 _ENCODERS: dict[tuple[str, int], TokenEncoder] = {}
