@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import mixing, packing, quality, token_counts, token_files, web_archive
+from stockflow.llm import mixing, near_duplicates, packing, quality, token_counts, token_files, web_archive
 from stockflow.sources.warehouse import new_run_dir
 
 END_ID = 2
@@ -70,3 +70,9 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     return mixing.mix(docs, document_weights(spark, tables_dir), [5, 2, 1]).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents on two-word shingles."""
+    found = near_duplicates.group_near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=2)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
