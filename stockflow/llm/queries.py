@@ -8,10 +8,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import mixing, near_duplicates, packing, quality, token_counts, token_files, web_archive
+from stockflow.llm import (
+    language,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    token_counts,
+    token_files,
+    toxicity,
+    web_archive,
+)
 from stockflow.sources.warehouse import new_run_dir
 
 END_ID = 2
@@ -76,3 +86,23 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents on two-word shingles."""
     found = near_duplicates.group_near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=2)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def _fold(of: int) -> Column:
+    """The document's part when the corpus is dealt into ``of`` parts by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % of
+
+
+def detect_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of all documents; learns from those outside the held-out third."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", F.coalesce(_fold(3) == 1, F.lit(False)))
+    model = language.fit(docs.where("NOT held_out"))
+    return language.detect(docs, model, ["doc_id", "held_out"])
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of all documents; learns from labels outside the held-out quarter."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", F.coalesce(_fold(4) == 2, F.lit(False)))
+    labels = _table(spark, tables_dir, "labels").where("toxic IS NOT NULL").select("doc_id", "toxic").distinct()
+    model = toxicity.fit(docs.where("NOT held_out").join(labels, "doc_id"))
+    return toxicity.score(docs, model, ["doc_id", "held_out"]).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
