@@ -15,6 +15,7 @@ from stockflow.llm import (
     language,
     mixing,
     near_duplicates,
+    neighbours,
     packing,
     quality,
     token_counts,
@@ -106,3 +107,9 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = _table(spark, tables_dir, "labels").where("toxic IS NOT NULL").select("doc_id", "toxic").distinct()
     model = toxicity.fit(docs.where("NOT held_out").join(labels, "doc_id"))
     return toxicity.score(docs, model, ["doc_id", "held_out"]).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 nearest vectors for every fiftieth vector, searched among all."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
