@@ -78,7 +78,7 @@ def measure(docs: DataFrame, keep: list[str]) -> DataFrame:
                     [*batch.columns[:-1], *(pa.array(np.concatenate([m[k] for m in each]).astype(np.int64)) for k in MEASURES)],
                     [*keep, *MEASURES])
 
-    chosen = docs.select(*keep, "text")
+    chosen = docs.select(*keep, F.col("text").alias("_text"))
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema[:-1]] + [f"{m} long" for m in MEASURES])
     return chosen.mapInArrow(run, schema)
 
@@ -143,25 +143,43 @@ def fit_cutoffs(labelled: DataFrame, limit: float = 0.02, risk: float = 0.05) ->
     return out
 
 
-def judge(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Measures and verdict of each of ``docs`` (doc_id, text, lang); the language is the stratum.
+def base_failed() -> Column:
+    """Fewer than 10 words, or over a fifth of the words in repeated five-word windows."""
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
 
-    ``labels`` (doc_id, quality) says which documents are good (1) or not (0); null
-    and conflicting labels are left out. ``base_failed`` marks texts with fewer than
-    10 words or over a fifth of their words in repeated five-word windows. ``kept`` is
-    false for these and for documents beyond a cutoff of their stratum.
+
+def learn(measured: DataFrame, labels: DataFrame) -> Column:
+    """The learned verdict on documents with measures: true for those to keep.
+
+    ``measured`` has doc_id, lang (the stratum) and the measures; ``labels`` (doc_id,
+    quality) says which documents are good (1) or not (0). Null and conflicting labels
+    are left out, and documents that the base rule rejects anyway.
     """
-    measured = written(measure(docs, ["doc_id", "lang", *(keep or [])]).withColumn(
-        "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))), "quality")
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(
         F.min("quality").alias("low"), F.max("quality").alias("high")).where("low = high")
-    labelled = measured.where("NOT base_failed").join(known, "doc_id").select(
+    labelled = measured.where(~base_failed()).join(known, "doc_id").select(
         "*", F.col("lang").alias("stratum"), (F.col("low") == 1).alias("good"),
         F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half"))
-    kept = ~F.col("base_failed")
+    kept = ~base_failed()
     for stratum, cutoffs in fit_cutoffs(labelled).items():
         beyond = F.lit(False)
         for name, signal in signals().items():
             beyond = beyond | (signal > cutoffs[name])
         kept = kept & ~(F.col("lang").eqNullSafe(F.lit(stratum)) & beyond)
-    return measured.withColumn("kept", kept)
+    return kept
+
+
+def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Measures of each of ``docs`` (doc_id, text, lang), whether the base rule fails it, and whether it is ``kept``."""
+    measured = written(measure(docs, ["doc_id", "lang"]), "quality")
+    return measured.withColumn("base_failed", base_failed()).withColumn("kept", learn(measured, labels))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, unchanged.
+
+    Texts are measured a second time as they pass, which spares a shuffle of all texts.
+    """
+    kept = learn(written(measure(docs, ["doc_id", "lang"]), "quality"), labels)
+    whole = docs.select("doc_id", "lang", "text", F.struct("*").alias("_doc"))
+    return measure(whole, ["doc_id", "lang", "_doc"]).where(kept).select("_doc.*")

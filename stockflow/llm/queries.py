@@ -32,27 +32,27 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pieces of all documents in training sequences of at most 4096 tokens."""
     docs = _table(spark, tables_dir, "documents")
-    return packing.pack(docs, _tokenizer("word_bpe_49k.json"), END_ID)
+    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"), END_ID)
 
 
 def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents' token ids to seekable files and read every document back."""
     path = new_run_dir(spark, "token_files")
-    token_files.write_token_files(_table(spark, tables_dir, "documents"), path, _tokenizer("word_bpe_49k.json"), END_ID)
+    token_files.write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), END_ID)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def count_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of all documents, and which exceed 4096 tokens."""
-    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"), 4096)
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), 4096)
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
