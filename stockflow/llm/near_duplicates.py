@@ -30,7 +30,7 @@ from stockflow.llm.runs import written
 BANDS, ROWS = 25, 5
 BATCH = 25
 #: Bytes kept of each shingle's hash.
-SHINGLE_BYTES = 6
+SHINGLE_BYTES = 5
 PIVOT_ROUNDS = 3
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -117,19 +117,23 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
                                         "signature binary, shingles binary"), "shingle_sets")
 
 
-def _buckets(classes: DataFrame) -> DataFrame:
-    """Rows (bucket, row, n_shingles) of buckets with more than one member."""
+def _buckets(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of buckets that hold more than one, and each member's bucket by band."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 keys = band_keys(_rows(batch.column(2), np.uint32, BANDS * ROWS))
                 again = pa.array(np.repeat(np.arange(batch.num_rows), BANDS))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), *(batch.column(k).take(again) for k in (0, 1))],
-                                                 ["bucket", "row", "n_shingles"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.ravel()), *(batch.column(k).take(again) for k in (0, 1)),
+                     pa.array(np.tile(np.arange(BANDS, dtype=np.int32), batch.num_rows))],
+                    ["bucket", "row", "n_shingles", "band"])
 
-    rows = classes.select("row", "n_shingles", "signature").mapInArrow(run, "bucket long, row long, n_shingles long")
+    rows = classes.select("row", "n_shingles", "signature").mapInArrow(run, "bucket long, row long, n_shingles long, band int")
     shared = rows.groupBy("bucket").count().where("count > 1").select("bucket")
-    return written(rows.join(shared, "bucket"), "buckets")
+    members = written(rows.join(shared, "bucket"), "buckets")
+    bands = members.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("band", "bucket"))).alias("bands"))
+    return members, bands
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: float, miss: float) -> DataFrame:
@@ -203,7 +207,7 @@ def _merge(groups: DataFrame | None, links: DataFrame) -> DataFrame:
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8,
-                          miss: float = 1e-6) -> DataFrame:
+                          miss: float = 1e-4) -> DataFrame:
     """The group of each of ``docs`` (doc_id, text).
 
     Documents are linked if the Jaccard similarity of their sets of lower-cased
@@ -217,7 +221,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: f
     classes = written(sets.where("n_shingles > 0").groupBy(*key).agg(
         F.min("row").alias("row"), F.min("doc_id").alias("first_id")), "set_classes")
     chosen = sets.select("row", "signature").join(classes.select("row", "n_shingles"), "row")
-    buckets, groups = _buckets(chosen), None
+    (buckets, bands), groups = _buckets(chosen), None
     for turn in range(PIVOT_ROUNDS + 1):
         members = buckets.withColumn("group", F.col("row")) if groups is None else (
             buckets.join(groups, "row", "left").withColumn("group", F.coalesce("group", "row")))
@@ -227,16 +231,21 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: f
             F.max("group").alias("high")).where(F.col("low") != F.col("high"))
         if turn:
             mixed = mixed.where("size > 2")
+        fields = ["row", "group", "n_shingles"]
         if turn < PIVOT_ROUNDS:
-            other = mixed.select("bucket", *(F.col(f"pivot.{c}").alias(f"other_{c}") for c in ("row", "group", "n_shingles")))
+            other = mixed.select("bucket", *(F.col(f"pivot.{c}").alias(f"other_{c}") for c in fields))
+            first = F.lit(True)
         else:
-            other = members.join(mixed.select("bucket"), "bucket", "left_semi").select(
-                "bucket", *(F.col(c).alias(f"other_{c}") for c in ("row", "group", "n_shingles")))
-        sized = (F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * round(100 * similarity))
-        pairs = written(members.join(other, "bucket").where((F.col("group") != F.col("other_group")) & sized)
+            members = members.join(mixed.select("bucket"), "bucket", "left_semi").join(bands, "row")
+            other = members.select("bucket", *(F.col(c).alias(f"other_{c}") for c in [*fields, "bands"]))
+            first = (F.col("row") < F.col("other_row")) & ~F.exists(
+                F.map_keys("bands"), lambda k: (k < F.col("band")) & (F.col("bands")[k] == F.col("other_bands")[k]))
+        sized = (F.least("n_shingles", "other_n_shingles") * 100
+                 >= F.greatest("n_shingles", "other_n_shingles") * round(100 * similarity))
+        pairs = written(members.join(other, "bucket").where((F.col("group") != F.col("other_group")) & sized & first)
                         .select(F.least("row", "other_row").alias("a"), F.greatest("row", "other_row").alias("b")).distinct(), "pairs")
         if pairs.isEmpty():
-            break
+            continue
         groups = _merge(groups, _linked(pairs, sets, similarity, miss))
     grouped = classes.withColumn("group", F.col("row")) if groups is None else (
         classes.join(groups, "row", "left").withColumn("group", F.coalesce("group", "row")))
