@@ -239,7 +239,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: f
             members = members.join(mixed.select("bucket"), "bucket", "left_semi").join(bands, "row")
             other = members.select("bucket", *(F.col(c).alias(f"other_{c}") for c in [*fields, "bands"]))
             first = (F.col("row") < F.col("other_row")) & ~F.exists(
-                F.map_keys("bands"), lambda k: (k < F.col("band")) & (F.col("bands")[k] == F.col("other_bands")[k]))
+                F.map_keys("bands"), lambda k: (k < F.col("band")) & F.col("bands")[k].eqNullSafe(F.col("other_bands")[k]))
         sized = (F.least("n_shingles", "other_n_shingles") * 100
                  >= F.greatest("n_shingles", "other_n_shingles") * round(100 * similarity))
         pairs = written(members.join(other, "bucket").where((F.col("group") != F.col("other_group")) & sized & first)
