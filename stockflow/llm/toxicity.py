@@ -123,7 +123,8 @@ def train(hashes: np.ndarray, docs: np.ndarray, toxic: np.ndarray, terms: Sequen
 
     weights = np.zeros(len(chosen))
     ahead, bias, momentum = weights.copy(), float(np.log(positive / (n - positive))), 1.0
-    step = 4.0 / (1 + np.sqrt(np.bincount(row, minlength=n).max()))
+    step = 1 / _curvature(row, column, by_column, n, sum(
+        fairness * share * (len(gone) + len(came)) for share, gone, came in swaps))
     for _ in range(steps):
         score = bias + np.bincount(row, ahead[column], n)
         error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic) / n
@@ -141,6 +142,16 @@ def train(hashes: np.ndarray, docs: np.ndarray, toxic: np.ndarray, terms: Sequen
     return ToxicityModel(distinct[chosen][kept], weights[kept], bias)
 
 
+def _curvature(row: np.ndarray, column: np.ndarray, by_column: list[np.ndarray], n: int, penalties: float) -> float:
+    """Bound of the loss's curvature: the largest eigenvalue by power iteration, and the penalties'."""
+    vector, size = np.ones(len(by_column[1])), 1.0
+    for _ in range(20 if len(vector) else 0):
+        vector = np.add.reduceat(np.bincount(row, vector[column], n)[by_column[0]], by_column[1]) / n
+        size = float(np.linalg.norm(vector))
+        vector = vector / size
+    return 0.25 * (1.1 * size + 1) + penalties
+
+
 def fit(labelled: DataFrame) -> ToxicityModel:
     """Learn from ``labelled`` (text, toxic 0 or 1); rows with another or no label are left out.
 
