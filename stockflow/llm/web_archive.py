@@ -59,11 +59,11 @@ def write_archive(pages: DataFrame, path: str, captured: str = "1970-01-01T00:00
                                 _record_id(F.col("first_id")), F.lit("\r\nX-Refers-To-Page: "), F.col("first_id")))
         .otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), block, F.lit("\r\n\r\n"), http)
-    index.join(first, "content_id").select("page_id", "content_id", header.alias("header")).write.parquet(f"{path}/headers")
+    index.join(first, "content_id").select("page_id", "content_id", header.alias("header")).write.option("compression", "zstd").parquet(f"{path}/headers")
     keepers = first.select("content_id", F.col("first_id").alias("page_id"))
     same = [F.col("p.content_id") == F.col("k.content_id"), F.col("p.page_id").eqNullSafe(F.col("k.page_id"))]
     (facts.select("page_id", "content_id", "payload").alias("p").join(keepers.alias("k"), same, "left_semi")
-     .dropDuplicates(["content_id", "page_id"]).select("content_id", "payload").write.parquet(f"{path}/payloads"))
+     .dropDuplicates(["content_id", "page_id"]).select("content_id", "payload").write.option("compression", "zstd").parquet(f"{path}/payloads"))
 
 
 def _checked(payloads: DataFrame) -> DataFrame:
@@ -95,6 +95,6 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     headers, payloads = _stored(spark, path)
     measured = payloads.select("content_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
                                base32_sha1(F.col("payload")).alias("payload_digest"))
-    return headers.join(measured, "content_id").select(
-        "page_id", "payload_bytes", "payload_digest", field("WARC-Type").alias("record_type"),
-        field("X-Refers-To-Page").cast("long").alias("refers_to"), field("WARC-Target-URI").alias("url"))
+    said = headers.select("page_id", "content_id", field("WARC-Type").alias("record_type"),
+                          field("X-Refers-To-Page").cast("long").alias("refers_to"))
+    return said.join(measured, "content_id").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
