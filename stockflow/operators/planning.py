@@ -101,9 +101,9 @@ def weekly_demand_forecast(sale_events: DataFrame, products: DataFrame, as_of, a
 
 def stockout_days(applied: DataFrame) -> DataFrame:
     """Per product with a refused sale: the first refused sale's time, the number
-    of calendar days with a refused sale, and the units refused. ``applied`` is
-    the fold's per-sale output with ``sold_at`` kept."""
-    refused = applied.filter(~F.col("fulfilled") & F.col("sold_at").isNotNull())
+    of calendar days with a refused sale, and the units refused, undated sales
+    included. ``applied`` is the fold's per-sale output with ``sold_at`` kept."""
+    refused = applied.filter(~F.col("fulfilled"))
     return refused.groupBy("product_id").agg(
         F.min("sold_at").alias("first_refused_at"),
         F.count_distinct(F.to_date("sold_at")).alias("refused_days"),

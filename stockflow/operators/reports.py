@@ -20,6 +20,7 @@ from stockflow.functions.columns import (
 from stockflow.functions.text import sort_name
 from stockflow.operators.ids import assign_ids
 from stockflow.operators.sales import dedupe_sales
+from stockflow.operators.sequence import epoch_seconds
 from stockflow.schemas import PAYMENT_METHODS
 
 
@@ -184,11 +185,11 @@ def movement_summary_by_month(movements: DataFrame) -> DataFrame:
 def late_sale_events(sale_events: DataFrame, max_delay_seconds: int = 86400) -> DataFrame:
     """Sales received more than ``max_delay_seconds`` after they happened, and
     whether they arrived after their week had closed."""
-    delay = F.timestamp_diff("SECOND", F.col("sold_at"), F.col("received_at"))
-    sales = dedupe_sales(sale_events.filter(F.col("sold_at").isNotNull()))
+    delay = epoch_seconds("received_at") - epoch_seconds("sold_at")
+    late = dedupe_sales(sale_events.filter(delay > max_delay_seconds))
     ws = week_start("sold_at")
     return (
-        sales.withColumn("delay_seconds", delay.cast("long")).filter(F.col("delay_seconds") > max_delay_seconds)
+        late.withColumn("delay_seconds", delay)
         .withColumn("week_start", ws)
         .select("sale_id", "sold_at", "received_at", "delay_seconds", "week_start",
                 (F.col("received_at") >= F.date_add("week_start", 7).cast("timestamp_ntz")).alias("after_week"))

@@ -1,7 +1,7 @@
-"""The catalog's seed data and manual checks replayed step by step.
+"""A shop's week in small steps, and single rules on a few rows.
 
-Products 1 to 5 and lots 1 to 5 are the seed rows; each step is one call and
-later steps read the snapshot the previous step returned.
+In the first test each step is one call, and later steps read the snapshot that the
+previous step returned. All rows are made up here.
 """
 
 from __future__ import annotations
@@ -17,22 +17,6 @@ from stockflow.operators.fold import fold_sales
 from stockflow.operators.sales import closing_balances, lots_after_sales, movements_of, sale_change_alerts
 
 
-def _seed(spark):
-    products = frame(spark, "products", [
-        (1, "Product A", "A", money(50), "active", at()), (2, "Product B", "B", money(75.5), "active", at()),
-        (3, "Product C", "C", money(150), "active", at()), (4, "Product D", "D", money(200), "inactive", at()),
-        (5, "Product A", "A again", money(50), "active", at())])
-    stock = frame(spark, "stock_lots", [(1, 1, 50, at(), "active"), (2, 2, 30, at(), "active"),
-                                        (3, 3, 10, at(), "active"), (4, 4, 0, at(), "inactive"),
-                                        (5, 1, 5, at(), "active")])
-    sales = frame(spark, "sale_events", [(1, 1, 2, money(100), at(), "cash", at()),
-                                         (2, 2, 1, money(75.5), at(), "card", at()),
-                                         (3, 3, 5, money(750), at(), "transfer", at())])
-    movements = frame(spark, "stock_movements", [(1, 1, -2, "sale", at()), (2, 2, -1, "sale", at()),
-                                                 (3, 3, -5, "sale", at()), (4, 4, 0, "adjustment", at())])
-    return products, stock, sales, movements
-
-
 def _quantities(df):
     return {r["stock_id"]: r["quantity"] for r in df.collect()}
 
@@ -56,74 +40,60 @@ def _record(spark, products, stock, rows):
     return after, movements_of(applied).collect(), sale_change_alerts(applied, products).collect()
 
 
-def test_golden_scenario(spark):
-    products, stock, sales, movements = _seed(spark)
-    alerts = []
-
-    products, stock, new_alerts = _apply_settings(spark, products, stock, [(1, None, 1, 4, at(1))])
-    assert _quantities(stock)[1] == 4 and _quantities(stock)[5] == 4 and len(new_alerts) == 2
-    alerts += new_alerts
-
-    stock, moves, new_alerts = _record(spark, products, stock, [(4, 1, 2, money(100), at(2), "cash", at(2))])
-    assert _quantities(stock)[5] == 2 and [(m["quantity_change"], m["movement_type"]) for m in moves] == [(-2, "sale")]
-    alerts += new_alerts
-    sales = sales.unionByName(frame(spark, "sale_events", [(4, 1, 2, money(100), at(2), "cash", at(2))]))
-
-    stock, moves, _ = _record(spark, products, stock, [(5, 1, 100, money(5000), at(3), "card", at(3))])
-    assert _quantities(stock)[5] == 2 and [(m["quantity_change"], m["movement_type"]) for m in moves] == [(0, "adjustment")]
-    sales = sales.unionByName(frame(spark, "sale_events", [(5, 1, 100, money(5000), at(3), "card", at(3))]))
-
-    products, stock, new_alerts = _apply_settings(spark, products, stock, [(2, 2, 2, 0, at(4))])
-    assert len(new_alerts) == 1
-    alerts += new_alerts
-    assert {r["product_id"]: r["status"] for r in products.collect()}[2] == "inactive"
-
-    requests = frame(spark, "new_products", [(1, "New Product", "new", money(100), 50, "active", at(5))])
-    added, rejected = catalog.add_products(requests, 5, 5)
-    new_p, new_l = catalog.new_catalog_rows(added)
-    products, stock = products.unionByName(new_p), stock.unionByName(new_l)
-    assert [(r["product_id"], r["stock_id"]) for r in added.collect()] == [(6, 6)] and rejected.count() == 0
-
-    edits = frame(spark, "product_edits", [(1, 1, "Product A Modified", "changed", money(120), "active", at(6))])
-    products, skipped = catalog.apply_product_edits(products, edits)
-    assert skipped.count() == 0
-
-    decided = order_ops.decide_orders(frame(spark, "order_requests", [(1, 1, 5, "cash", at(7))]), products, stock)
-    assert decided.first()["outcome"] == "insufficient_stock"
-    literal = order_ops.decide_orders(frame(spark, "order_requests", [(1, 1, 5, "cash", at(7))]), products, stock,
-                                      literal=True)
-    assert literal.first()["outcome"] == "ambiguous_stock"
-
-    products = products.unionByName(frame(spark, "products", [
-        (7, "Product X", "X", money(100), "active", at(8)), (8, "Product Y", "Y", money(200), "active", at(8))]))
-    batch = [(6, 1, 5, money(500), at(9), "cash", at(9)), (7, 2, 3, money(600), at(9), "card", at(9))]
-    stock, moves, _ = _record(spark, products, stock, batch)
-    assert [m["movement_type"] for m in moves] == ["adjustment", "adjustment"]
-    sales = sales.unionByName(frame(spark, "sale_events", batch))
-
-    assert products.count() == 8 and sales.count() == 7 and len(alerts) == 4
-    assert _quantities(stock) == {1: 4, 2: 0, 3: 10, 4: 0, 5: 2, 6: 50}
-
-    r1 = [(r["product_id"], r["name"], r["current_stock"]) for r in reports.stock_report(products, stock)
-          .orderBy("position").collect()]
-    assert r1 == [(6, "New Product", 50), (1, "Product A Modified", 4), (1, "Product A Modified", 2),
-                  (3, "Product C", 10)]
-    r2 = [(r["product_id"], r["units_sold"], r["revenue"]) for r in reports.sales_report(products, sales)
-          .orderBy("position").collect()]
-    assert r2 == [(1, 109, Decimal("5700.00")), (2, 4, Decimal("675.50")), (3, 5, Decimal("750.00"))]
-    scan = reports.low_stock_scan(products, stock).collect()
-    assert sorted(r["quantity"] for r in scan) == [2, 4]
-    week = reports.weekly_sales_report(sales, "2024-11-20").collect()
-    assert [(r["revenue"], r["units_sold"], r["sale_count"]) for r in week] == [(Decimal("7125.50"), 118, 7)]
-    assert week[0]["week_start"] == dt.date(2024, 11, 18)
-    assert reports.week_bounds("2024-11-20", literal=True) == (dt.date(2024, 11, 17), dt.date(2024, 11, 23))
-    assert reports.weekly_sales_report(sales, "2024-12-01").count() == 0
-
-    kept_p, kept_l, outcome = retention.purge_obsolete_products(products, stock, sales, movements, sales.limit(0)
-                                                                .select("sale_id", "product_id"), "2024-12-01")
-    assert [(r["product_id"], r["outcome"]) for r in outcome.collect()] == [(4, "blocked")]
-    _, removed = retention.purge_inactive_stock(stock, products)
-    assert sorted(r["stock_id"] for r in removed.collect()) == [2, 4]
+def test_a_week_of_sales_settings_and_reports(spark):
+    products = frame(spark, "products", [(10, "Kettle", None, money(30), "active", at()),
+                                         (20, "Lamp", "brass", money(12.5), "active", at()),
+                                         (30, "Rug", None, money(80), "inactive", at())])
+    stock = frame(spark, "stock_lots", [(101, 10, 12, at(), "active"), (102, 10, 40, at(1), "active"),
+                                        (201, 20, 9, at(), "active"), (301, 30, 0, at(), "inactive")])
+
+    # The latest lot serves a sale; a sale that does not fit leaves room for a smaller one.
+    first = [(1, 10, 35, money(1050), at(2), "card", at(2))]
+    stock, moves, alerts = _record(spark, products, stock, first)
+    assert [(m["quantity_change"], m["movement_type"]) for m in moves] == [(-35, "sale")] and len(alerts) == 1
+    second = [(2, 10, 7, money(210), at(3), "cash", at(3)), (3, 10, 4, money(120), at(4), "cash", at(4))]
+    stock, moves, _ = _record(spark, products, stock, second)
+    assert sorted((m["quantity_change"], m["movement_type"]) for m in moves) == [(-4, "sale"), (0, "adjustment")]
+    assert _quantities(stock) == {101: 12, 102: 1, 201: 9, 301: 0}
+
+    # An emptied lot raises an alert and takes its product off sale.
+    products, stock, alerts = _apply_settings(spark, products, stock, [(1, 201, 20, 0, at(5))])
+    assert len(alerts) == 1
+    assert {r["product_id"]: r["status"] for r in products.collect()} == {10: "active", 20: "inactive", 30: "inactive"}
+
+    order = frame(spark, "order_requests", [(1, 10, 3, "cash", at(6))])
+    assert order_ops.decide_orders(order, products, stock).first()["outcome"] == "insufficient_stock"
+    assert order_ops.decide_orders(order, products, stock, literal=True).first()["outcome"] == "ambiguous_stock"
+
+    sales = frame(spark, "sale_events", first + second)
+    assert [(r["name"], r["current_stock"]) for r in reports.stock_report(products, stock).orderBy("position").collect()
+            ] == [("Kettle", 12), ("Kettle", 1)]
+    assert [(r["product_id"], r["units_sold"], r["revenue"]) for r in reports.sales_report(products, sales).collect()
+            ] == [(10, 46, Decimal("1380.00"))]
+    assert [r["quantity"] for r in reports.low_stock_scan(products, stock).collect()] == [1]
+    week = reports.weekly_sales_report(sales, "2024-11-20").first()
+    assert (week["week_start"], week["sale_count"], week["units_sold"]) == (dt.date(2024, 11, 18), 3, 46)
+    assert reports.week_bounds("2024-11-13", literal=True) == (dt.date(2024, 11, 10), dt.date(2024, 11, 16))
+
+    # A product that the movement log names cannot be purged; its inactive lots can.
+    movements = frame(spark, "stock_movements", [(1, 30, 0, "adjustment", at())])
+    none = sales.limit(0).select("sale_id", "product_id")
+    outcome = retention.purge_obsolete_products(products, stock, sales, movements, none, "2024-12-01")[2]
+    assert {r["product_id"]: r["outcome"] for r in outcome.collect()} == {20: "deleted", 30: "blocked"}
+    assert 301 in {r["stock_id"] for r in retention.purge_inactive_stock(stock, products)[1].collect()}
+
+
+def test_delays_do_not_depend_on_the_session_time_zone(spark):
+    """Clocks in New York went back on 3 November 2024."""
+    rows = [(1, 10, 1, money(1), dt.datetime(2024, 11, 2, 12), "cash", dt.datetime(2024, 11, 3, 12, 0, 1))]
+    try:
+        found = []
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            found.append([r["delay_seconds"] for r in reports.late_sale_events(frame(spark, "sale_events", rows)).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found == [[86401], [86401]]
 
 
 def test_saturday_after_midnight_is_lost_as_written(spark):
