@@ -23,9 +23,13 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def _page_key(page_id: Column) -> Column:
+    return F.coalesce(page_id.cast("string"), F.lit("none"))
+
+
 def _record_id(page_id: Column) -> Column:
     """A name-based record id, the same in every run."""
-    h = F.sha2(F.concat(F.lit("page:"), F.coalesce(page_id.cast("string"), F.lit("none"))), 256)
+    h = F.sha2(F.concat(F.lit("page:"), _page_key(page_id)), 256)
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", h.substr(1, 8), h.substr(9, 4), h.substr(13, 4),
                                                      h.substr(17, 4), h.substr(21, 12)), F.lit(">"))
 
@@ -60,10 +64,11 @@ def write_archive(pages: DataFrame, path: str, captured: str = "1970-01-01T00:00
         .otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), block, F.lit("\r\n\r\n"), http)
     index.join(first, "content_id").select("page_id", "content_id", header.alias("header")).write.option("compression", "zstd").parquet(f"{path}/headers")
-    keepers = first.select("content_id", F.col("first_id").alias("page_id"))
-    same = [F.col("p.content_id") == F.col("k.content_id"), F.col("p.page_id").eqNullSafe(F.col("k.page_id"))]
-    (facts.select("page_id", "content_id", "payload").alias("p").join(keepers.alias("k"), same, "left_semi")
-     .dropDuplicates(["content_id", "page_id"]).select("content_id", "payload").write.option("compression", "zstd").parquet(f"{path}/payloads"))
+    # A key without nulls serves both the join and the removal of repeats, so payloads are shuffled once.
+    key = ["content_id", "page"]
+    keepers = first.select("content_id", _page_key(F.col("first_id")).alias("page"))
+    (facts.select("content_id", _page_key(F.col("page_id")).alias("page"), "payload").join(keepers, key, "left_semi")
+     .dropDuplicates(key).select("content_id", "payload").write.option("compression", "zstd").parquet(f"{path}/payloads"))
 
 
 def _checked(payloads: DataFrame) -> DataFrame:
