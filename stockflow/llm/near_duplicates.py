@@ -4,10 +4,12 @@
    equal sets form a class, and only one document of a class goes on.
 2. Bands of the signature deal classes into buckets. Two sets of the least similarity
    that counts share a bucket with a probability above 0.9999.
-3. In rounds, every member of a bucket is compared with the bucket's pivot, another
-   one each round. Members already linked, through whatever path, need no comparison,
-   so a group of any size takes a few comparisons a member. A last round compares all
-   pairs of a bucket that are still in different groups.
+3. Every member of a bucket is compared with the bucket's pivot, first the member that
+   meets most others, then a random one. Members already linked, through whatever path,
+   need no comparison, so a group of any size takes a few comparisons a member. Where a
+   bucket still holds several groups, its members are then told apart by how they differ
+   from the pivot: a linked pair has enough of these differences in common to share one
+   of the first few (see ``_prefixes``), and only such pairs are compared.
 4. A comparison reads the signatures batch by batch and stops once the posterior
    probability of a link falls below the miss probability. Survivors are decided on
    the full sets.
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm import text as tx
@@ -31,7 +33,7 @@ BANDS, ROWS = 25, 5
 BATCH = 25
 #: Bytes kept of each shingle's hash.
 SHINGLE_BYTES = 5
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
@@ -117,23 +119,75 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
                                         "signature binary, shingles binary"), "shingle_sets")
 
 
-def _buckets(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Members of buckets that hold more than one, and each member's bucket by band."""
+def _buckets(classes: DataFrame) -> DataFrame:
+    """Members of buckets that hold more than one; ``met`` counts a member's bucket mates."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 keys = band_keys(_rows(batch.column(2), np.uint32, BANDS * ROWS))
                 again = pa.array(np.repeat(np.arange(batch.num_rows), BANDS))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.ravel()), *(batch.column(k).take(again) for k in (0, 1)),
-                     pa.array(np.tile(np.arange(BANDS, dtype=np.int32), batch.num_rows))],
-                    ["bucket", "row", "n_shingles", "band"])
+                    [pa.array(keys.ravel()), *(batch.column(k).take(again) for k in (0, 1))], ["bucket", "row", "n_shingles"])
 
-    rows = classes.select("row", "n_shingles", "signature").mapInArrow(run, "bucket long, row long, n_shingles long, band int")
-    shared = rows.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = written(rows.join(shared, "bucket"), "buckets")
-    bands = members.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("band", "bucket"))).alias("bands"))
-    return members, bands
+    rows = classes.select("row", "n_shingles", "signature").mapInArrow(run, "bucket long, row long, n_shingles long")
+    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    met = F.sum("size").over(Window.partitionBy("row"))
+    return written(rows.join(shared, "bucket").withColumn("met", met).drop("size"), "buckets")
+
+
+def _prefixes(near: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The first differences of each row's set from its pivot's, one a row.
+
+    With d differences from the pivot and n shingles each, two sets x and y are linked if
+    d(x) + d(y) - 2 * common <= t * (n(x) + n(y)), where t = (1 - similarity) / (1 + similarity).
+    If both are linked to the pivot they are in one group already. Otherwise this gives
+    a least number ``c`` of common differences, above 0, for either side alone. In one
+    order for all, a pair with ``c`` in common then shares one of the first d - c + 1.
+    Shingles that the pivot lacks come first, as fewer sets share them. ``left`` counts the
+    differences from this one on, which bounds what a pair can still have in common.
+    """
+    t = (1 - similarity) / (1 + similarity)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, sizes, differences, left = [np.zeros(0, np.uint64)], [], [], [np.zeros(0, np.int64)]
+            for own, pivot in zip(batch["shingles"], batch["pivot_shingles"], strict=True):
+                own, pivot = (_numbers(np.frombuffer(s.as_buffer(), f"V{SHINGLE_BYTES}")) for s in (own, pivot))
+                added, missing = (np.setdiff1d(*pair, assume_unique=True) for pair in ((own, pivot), (pivot, own)))
+                d, n, m = len(added) + len(missing), len(own), len(pivot)
+                if d > t * (n + m):
+                    common = math.ceil((d - t * (n + m) + 1 - t) / 2 - 1e-9)
+                else:
+                    common = math.floor((d - t * (n - m)) / 2 - 1e-9) + 1
+                first = max(0, d - max(1, common) + 1)
+                found.append(np.concatenate([added, missing])[:first])
+                left.append(d - np.arange(first))
+                sizes.append(first)
+                differences.append(d)
+            again = np.repeat(np.arange(batch.num_rows), np.array(sizes, np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c].take(pa.array(again)) for c in ("pivot", "pivot_group", "row", "group", "n_shingles")),
+                 pa.array(np.array(differences, np.int64)[again]), pa.array(np.concatenate(left)),
+                 pa.array(np.concatenate(found).view(np.int64))],
+                ["pivot", "pivot_group", "row", "group", "n_shingles", "differences", "left", "shingle"])
+
+    near = near.join(sets.select(F.col("row").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot")
+    fields = "pivot long, pivot_group long, row long, group long, n_shingles long"
+    return written(near.join(sets.select("row", "shingles"), "row").mapInArrow(
+        run, f"{fields}, differences long, left long, shingle long"), "differences")
+
+
+def _apart(members: DataFrame, mixed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of bucket mates in different groups that may be linked, though not through the pivot."""
+    near = members.join(mixed.select("bucket", F.col("pivot.row").alias("pivot"), F.col("pivot.group").alias("pivot_group")),
+                        "bucket").where("row <> pivot")
+    firsts = _prefixes(near.select("pivot", "pivot_group", "row", "group", "n_shingles").distinct(), sets, similarity)
+    others = firsts.select("pivot", "shingle", *(F.col(c).alias(f"other_{c}") for c in (
+        "row", "group", "n_shingles", "differences", "left")))
+    t = (1 - similarity) / (1 + similarity)
+    needed = (F.col("differences") + F.col("other_differences") - t * (F.col("n_shingles") + F.col("other_n_shingles"))) / 2
+    return firsts.where("group <> pivot_group").join(others, ["pivot", "shingle"]).where(
+        (F.col("group") != F.col("other_group")) & (F.least("left", "other_left") >= needed - 1e-9))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: float, miss: float) -> DataFrame:
@@ -221,32 +275,29 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: f
     classes = written(sets.where("n_shingles > 0").groupBy(*key).agg(
         F.min("row").alias("row"), F.min("doc_id").alias("first_id")), "set_classes")
     chosen = sets.select("row", "signature").join(classes.select("row", "n_shingles"), "row")
-    (buckets, bands), groups = _buckets(chosen), None
+    buckets, groups = _buckets(chosen), None
+    compared = written(sets.select("row", "signature", "shingles").join(
+        buckets.select("row").distinct(), "row", "left_semi"), "compared_sets")
     for turn in range(PIVOT_ROUNDS + 1):
         members = buckets.withColumn("group", F.col("row")) if groups is None else (
             buckets.join(groups, "row", "left").withColumn("group", F.coalesce("group", "row")))
-        pick = F.struct(F.xxhash64("row", F.lit(turn)).alias("h"), "row", "group", "n_shingles")
+        rank = F.xxhash64("row") if 0 < turn < PIVOT_ROUNDS else F.col("met")
         mixed = members.groupBy("bucket").agg(
-            F.min(pick).alias("pivot"), F.count(F.lit(1)).alias("size"), F.min("group").alias("low"),
-            F.max("group").alias("high")).where(F.col("low") != F.col("high"))
+            F.max(F.struct(rank.alias("rank"), "row", "group", "n_shingles")).alias("pivot"), F.count(F.lit(1)).alias("size"),
+            F.min("group").alias("low"), F.max("group").alias("high")).where(F.col("low") != F.col("high"))
         if turn:
             mixed = mixed.where("size > 2")
-        fields = ["row", "group", "n_shingles"]
         if turn < PIVOT_ROUNDS:
-            other = mixed.select("bucket", *(F.col(f"pivot.{c}").alias(f"other_{c}") for c in fields))
-            first = F.lit(True)
+            other = mixed.select("bucket", *(F.col(f"pivot.{c}").alias(f"other_{c}") for c in ("row", "group", "n_shingles")))
+            sized = (F.least("n_shingles", "other_n_shingles") * 100
+                     >= F.greatest("n_shingles", "other_n_shingles") * round(100 * similarity))
+            met = members.join(other, "bucket").where((F.col("group") != F.col("other_group")) & sized)
         else:
-            members = members.join(mixed.select("bucket"), "bucket", "left_semi").join(bands, "row")
-            other = members.select("bucket", *(F.col(c).alias(f"other_{c}") for c in [*fields, "bands"]))
-            first = (F.col("row") < F.col("other_row")) & ~F.exists(
-                F.map_keys("bands"), lambda k: (k < F.col("band")) & F.col("bands")[k].eqNullSafe(F.col("other_bands")[k]))
-        sized = (F.least("n_shingles", "other_n_shingles") * 100
-                 >= F.greatest("n_shingles", "other_n_shingles") * round(100 * similarity))
-        pairs = written(members.join(other, "bucket").where((F.col("group") != F.col("other_group")) & sized & first)
-                        .select(F.least("row", "other_row").alias("a"), F.greatest("row", "other_row").alias("b")).distinct(), "pairs")
+            met = _apart(members, mixed, compared, similarity)
+        pairs = written(met.select(F.least("row", "other_row").alias("a"), F.greatest("row", "other_row").alias("b")).distinct(), "pairs")
         if pairs.isEmpty():
             continue
-        groups = _merge(groups, _linked(pairs, sets, similarity, miss))
+        groups = _merge(groups, _linked(pairs, compared, similarity, miss))
     grouped = classes.withColumn("group", F.col("row")) if groups is None else (
         classes.join(groups, "row", "left").withColumn("group", F.coalesce("group", "row")))
     least = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))

@@ -114,6 +114,30 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert {k: v for k, v in found.items() if k is not None} == group
 
 
+def test_links_that_miss_the_centre_of_a_group_are_found(spark):
+    """Edited copies of one text; some are linked only to each other, or only through an edited copy."""
+    rng = random.Random(6)
+    base = [f"w{k}" for k in range(120)]
+    words = [base]
+    for k in range(150):
+        text = list(rng.choice(words) if k % 3 else base)
+        for _ in range(rng.choice([1, 2, 4, 7, 9, 12])):
+            at = rng.randrange(len(text))
+            text[at:at + rng.choice([0, 1, 1, 1, 2])] = [f"v{rng.randrange(60)}"]
+        words.append(text)
+    sets = [set(zip(w, w[1:], strict=False)) for w in words]
+    group = list(range(len(sets)))
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
+            if 100 * len(x & y) >= 80 * len(x | y) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert 5 < len(set(group)) < len(group) - 5
+    table = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(words)], "doc_id long, text string")
+    found = near_duplicates.group_near_duplicates(table, 2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+
+
 def test_quality_measures_and_bound():
     texts = quality.tx.slices(quality.pa.array(["a b c d e a b c d e x\na b\n\na b\n #|", None, "É!"]))
     m = quality.measure_texts(next(texts))
