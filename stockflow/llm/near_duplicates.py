@@ -31,8 +31,6 @@ from stockflow.llm.runs import written
 
 BANDS, ROWS = 25, 5
 BATCH = 25
-#: Bytes kept of each shingle's hash.
-SHINGLE_BYTES = 5
 PIVOT_ROUNDS = 2
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -52,7 +50,7 @@ def shingle_sets(texts: tx.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     keys, docs = tx.window_hashes(hashes, size)[at], np.searchsorted(found.offsets, at, "right") - 1
     short = np.flatnonzero((counts > 0) & (counts < size))
     whole = [tx.window_hashes(hashes[found.offsets[d]:found.offsets[d + 1]], int(counts[d]))[0] for d in short]
-    keys = np.concatenate([keys, np.array(whole, np.uint64)]) >> np.uint64(64 - 8 * SHINGLE_BYTES)
+    keys = np.concatenate([keys, np.array(whole, np.uint64)])
     docs = np.concatenate([docs, short])
     order = np.lexsort((keys, docs))
     keys, docs = keys[order], docs[order]
@@ -97,26 +95,41 @@ def _rows(column: pa.Array, dtype: np.dtype, width: int) -> np.ndarray:
     return np.frombuffer(data, dtype).reshape(-1, width)
 
 
-def _sets(docs: DataFrame, size: int) -> DataFrame:
+def _sets(rows: DataFrame, size: int) -> DataFrame:
+    """Size, identity and signature of each row's shingle set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in tx.slices(batch.column(2)):
                 keys, offsets = shingle_sets(texts, size)
                 sign = signatures(keys, offsets)
-                packed = keys.view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES].tobytes()
                 sums = tx.per_position_totals(np.cumsum(tx.mix(keys)), offsets).astype(np.uint64)
                 other = tx.per_position_totals(np.cumsum(tx.mix(keys ^ np.uint64(0x5555))), offsets).astype(np.uint64)
                 yield pa.RecordBatch.from_arrays([
                     *(batch.column(k).slice(texts.first, texts.count) for k in (0, 1)), pa.array(np.diff(offsets)),
                     pa.array(sums.view(np.int64)), pa.array(other.view(np.int64)),
-                    pa.array([s.tobytes() for s in sign], pa.binary()),
-                    pa.array([packed[SHINGLE_BYTES * a:SHINGLE_BYTES * b]
-                              for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)], pa.binary())],
-                    ["row", "doc_id", "n_shingles", "set_a", "set_b", "signature", "shingles"])
+                    pa.array([s.tobytes() for s in sign], pa.binary())],
+                    ["row", "doc_id", "n_shingles", "set_a", "set_b", "signature"])
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    return written(rows.mapInArrow(run, "row long, doc_id long, n_shingles long, set_a long, set_b long, "
-                                        "signature binary, shingles binary"), "shingle_sets")
+    return written(rows.select("row", "doc_id", "text").mapInArrow(
+        run, "row long, doc_id long, n_shingles long, set_a long, set_b long, signature binary"), "shingle_sets")
+
+
+def _with_shingles(rows: DataFrame, size: int) -> DataFrame:
+    """Rows (row, signature, text) with the text replaced by its shingle hashes.
+
+    The hashes take more space than the text, so only rows that are compared get them.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in tx.slices(batch.column(2)):
+                keys, offsets = shingle_sets(texts, size)
+                yield pa.RecordBatch.from_arrays([
+                    *(batch.column(k).slice(texts.first, texts.count) for k in (0, 1)),
+                    pa.array([keys[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary())],
+                    ["row", "signature", "shingles"])
+
+    return written(rows.select("row", "signature", "text").mapInArrow(
+        run, "row long, signature binary, shingles binary"), "compared_sets")
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
@@ -152,7 +165,7 @@ def _prefixes(near: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         for batch in batches:
             found, sizes, differences, left = [np.zeros(0, np.uint64)], [], [], [np.zeros(0, np.int64)]
             for own, pivot in zip(batch["shingles"], batch["pivot_shingles"], strict=True):
-                own, pivot = (_numbers(np.frombuffer(s.as_buffer(), f"V{SHINGLE_BYTES}")) for s in (own, pivot))
+                own, pivot = (np.frombuffer(s.as_buffer(), np.uint64) for s in (own, pivot))
                 added, missing = (np.setdiff1d(*pair, assume_unique=True) for pair in ((own, pivot), (pivot, own)))
                 d, n, m = len(added) + len(missing), len(own), len(pivot)
                 if d > t * (n + m):
@@ -210,8 +223,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: float, miss: float) -
         for batch in batches:
             same = []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.dtype(f"V{SHINGLE_BYTES}")) for s in (x, y))
-                both = np.concatenate([_numbers(x), _numbers(y)])
+                both = np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y)])
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
                 same.append(100 * common >= percent * (len(both) - common))
@@ -226,12 +238,6 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: float, miss: float) -
     return written(attach(likely, "shingles").mapInArrow(confirm, "a long, b long"), "links")
 
 
-def _numbers(packed: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(packed), 8), np.uint8)
-    out[:, :SHINGLE_BYTES] = packed.view(np.uint8).reshape(-1, SHINGLE_BYTES)
-    return out.view(np.uint64).ravel()
-
-
 def components(links: DataFrame) -> DataFrame:
     """Rows (row, group) for every end of ``links`` (a, b); the group is its smallest member.
 
@@ -270,14 +276,16 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: f
     without words stand alone. Repeated rows are copies of each other; a null doc_id
     counts only where a group has no other.
     """
-    sets = _sets(docs, shingle_words)
+    rows = written(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text"), "numbered_texts")
+    sets = _sets(rows, shingle_words)
     key = ["n_shingles", "set_a", "set_b"]
     classes = written(sets.where("n_shingles > 0").groupBy(*key).agg(
         F.min("row").alias("row"), F.min("doc_id").alias("first_id")), "set_classes")
     chosen = sets.select("row", "signature").join(classes.select("row", "n_shingles"), "row")
     buckets, groups = _buckets(chosen), None
-    compared = written(sets.select("row", "signature", "shingles").join(
-        buckets.select("row").distinct(), "row", "left_semi"), "compared_sets")
+    compared = sets.select("row", "signature").join(buckets.select("row").distinct(), "row", "left_semi")
+    compared = _with_shingles(compared.join(rows.select("row", "text"), "row"), shingle_words)
     for turn in range(PIVOT_ROUNDS + 1):
         members = buckets.withColumn("group", F.col("row")) if groups is None else (
             buckets.join(groups, "row", "left").withColumn("group", F.coalesce("group", "row")))

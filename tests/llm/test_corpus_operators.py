@@ -138,6 +138,13 @@ def test_links_that_miss_the_centre_of_a_group_are_found(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
 
 
+def test_shingles_with_nearly_equal_hashes_stay_apart(spark):
+    """The hashes of these two words agree in their first 48 bits."""
+    table = spark.createDataFrame([(1, "w12430376"), (2, "w18411445"), (3, "w12430376 w18411445")], "doc_id long, text string")
+    found = near_duplicates.group_near_duplicates(table, 1).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1), (2, 1, 2), (3, 2, 3)]
+
+
 def test_quality_measures_and_bound():
     texts = quality.tx.slices(quality.pa.array(["a b c d e a b c d e x\na b\n\na b\n #|", None, "É!"]))
     m = quality.measure_texts(next(texts))
