@@ -66,35 +66,32 @@ def reorder_candidates(products: DataFrame, lots: DataFrame, sale_events: DataFr
             .select("product_id", "active_units", col_units))
 
 
-def weekly_demand_forecast(sale_events: DataFrame, products: DataFrame, as_of, alpha: float = 0.3,
-                           history_weeks: int = 26) -> DataFrame:
-    """Next week's units per catalog product by simple exponential smoothing of
-    its weekly units over the complete weeks before ``as_of``.
+def weekly_demand_forecast(sale_events: DataFrame, products: DataFrame, as_of, alpha: float = 0.3) -> DataFrame:
+    """Next week's units per catalog product by simple exponential smoothing of its
+    weekly units over all complete weeks from its first sale up to ``as_of``.
 
     Weeks without sales count as zero. Smoothing with weight ``alpha`` is a
     weighted sum, ``alpha * (1 - alpha) ** age * units``, so only weeks with sales
     contribute and no dense product-by-week grid is built; the weight left over
-    for weeks before the history window goes to the window's mean. Also returns
-    the last four weeks' mean as a baseline.
+    for the time before the first sale goes to the mean of all these weeks. Also
+    returns the last four weeks' mean as a baseline.
     """
     this_week = as_date(as_of) - dt.timedelta(days=as_date(as_of).weekday())
-    first = this_week - dt.timedelta(weeks=history_weeks)
-    sales = dedupe_sales(sale_events.filter(
-        (F.col("sold_at") >= ts_lit(first)) & (F.col("sold_at") < ts_lit(this_week))
-        & F.col("product_id").isNotNull()))
+    sales = dedupe_sales(sale_events.filter((F.col("sold_at") < ts_lit(this_week)) & F.col("product_id").isNotNull()))
     weekly = sales.groupBy("product_id", week_start("sold_at").alias("week")).agg(
         F.sum("quantity").cast("long").alias("units"))
     age = (F.datediff(F.lit(this_week.isoformat()).cast("date"), F.col("week")) / 7 - 1).cast("int")
     weight = F.lit(alpha) * F.pow(F.lit(1 - alpha), age)
-    tail = (1 - alpha) ** history_weeks
     out = weekly.groupBy("product_id").agg(
         F.sum(weight * F.col("units")).alias("_smooth"),
         F.sum("units").alias("_total"),
+        (F.max(age) + 1).alias("_weeks"),
         F.sum(F.when(age < 4, F.col("units")).otherwise(0)).alias("_recent"),
         F.count(F.lit(1)).alias("weeks_with_sales"))
+    before = F.pow(F.lit(1 - alpha), F.col("_weeks")) * F.col("_total") / F.col("_weeks")
     return (out.join(products.select("product_id").distinct(), "product_id", "left_semi")
             .select("product_id", F.lit(this_week.isoformat()).cast("date").alias("forecast_week"),
-                    (F.col("_smooth") + F.lit(tail) * F.col("_total") / history_weeks).alias("forecast_units"),
+                    (F.col("_smooth") + before).alias("forecast_units"),
                     (F.col("_recent") / 4.0).alias("mean_last_4_weeks"),
                     F.col("weeks_with_sales").cast("long")))
 

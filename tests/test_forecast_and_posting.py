@@ -16,13 +16,13 @@ def _smoothed(weekly_units: list[int], alpha: float) -> float:
     return level
 
 
-def test_forecast_equals_exponential_smoothing_over_the_history(spark):
+def test_forecast_equals_exponential_smoothing_since_the_first_sale(spark):
     as_of = dt.date(2024, 12, 1)
     this_week = as_of - dt.timedelta(days=as_of.weekday())
-    weeks = 26
-    history = {1: [0] * weeks, 2: [0] * weeks}
+    weeks = 60
+    history = {1: [0] * weeks, 2: [4], 3: [6] + [0] * (weeks - 1)}
     rows, sid = [], 0
-    for k, units in ((3, 5), (4, 0), (10, 7), (20, 2), (25, 9)):
+    for k, units in ((0, 5), (4, 0), (10, 7), (40, 2), (59, 9)):
         history[1][k] = units
         day = this_week - dt.timedelta(weeks=weeks - k) + dt.timedelta(days=2)
         if units:
@@ -33,11 +33,11 @@ def test_forecast_equals_exponential_smoothing_over_the_history(spark):
     day = this_week - dt.timedelta(days=3)
     rows.append((sid, 2, 4, money(4), dt.datetime.combine(day, dt.time(9)), "card", dt.datetime.combine(day, dt.time(9))))
     rows.append((sid, 2, 4, money(4), dt.datetime.combine(day, dt.time(9)), "card", dt.datetime.combine(day, dt.time(9))))
-    history[2][weeks - 1] = 4
+    day = this_week - dt.timedelta(weeks=weeks)
+    rows.append((sid + 1, 3, 6, money(6), dt.datetime.combine(day, dt.time(9)), "card", dt.datetime.combine(day, dt.time(9))))
     sales = frame(spark, "sale_events", rows)
-    catalog = products(spark, [(1, "A", 1, "active"), (2, "B", 1, "active")])
-    got = {r["product_id"]: r for r in weekly_demand_forecast(sales, catalog, as_of, alpha=0.3,
-                                                               history_weeks=weeks).collect()}
+    catalog = products(spark, [(1, "A", 1, "active"), (2, "B", 1, "active"), (3, "C", 1, "active")])
+    got = {r["product_id"]: r for r in weekly_demand_forecast(sales, catalog, as_of, alpha=0.3).collect()}
     for pid, units in history.items():
         assert abs(got[pid]["forecast_units"] - _smoothed(units, 0.3)) < 1e-9
         assert got[pid]["mean_last_4_weeks"] == sum(units[-4:]) / 4
