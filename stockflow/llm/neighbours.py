@@ -4,7 +4,8 @@ The tree is fitted on a bounded sample; every vector is then filed in one of its
 leaves. A query visits leaves best bin first: a priority queue holds the branches not
 yet taken, nearest centre first. How many leaves to visit is calibrated: for some
 queries the true neighbours are found by comparing all vectors, and visits widen until
-the wanted share of them would be found.
+the wanted share of them would be found. A query goes on past that number until its
+leaves hold enough vectors to fill its result.
 """
 
 from __future__ import annotations
@@ -52,10 +53,10 @@ class Tree:
                 at[rows] = node
         return at
 
-    def visits(self, unit: np.ndarray, most: int | None = None) -> Iterator[int]:
+    def visits(self, unit: np.ndarray) -> Iterator[int]:
         """Leaves in the order in which the query visits them."""
-        near, queue, seen = self.centres @ unit, [(0.0, 0)], 0
-        while queue and (most is None or seen < most):
+        near, queue = self.centres @ unit, [(0.0, 0)]
+        while queue:
             _, node = heapq.heappop(queue)
             while below := self.children[node]:
                 best = max(below, key=near.__getitem__)
@@ -63,7 +64,6 @@ class Tree:
                     if child != best:
                         heapq.heappush(queue, (-near[child], child))
                 node = best
-            seen += 1
             yield node
 
 
@@ -179,10 +179,22 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
     filed = written(rows.mapInArrow(file, "vec_id long, vector array<double>, copies array<long>, leaf long"), "filed_vectors")
     visits = _calibrated(filed, some(asked, "query_id", asked.count(), CALIBRATION_QUERIES), tree, k, recall)
 
+    held = {r["leaf"]: r["ids"] for r in filed.groupBy("leaf").agg(F.sum(F.size("copies")).alias("ids")).collect()}
+
+    def visited(unit: np.ndarray) -> list[int]:
+        """The query's leaves; one of the ids they hold may be its own, so ``k`` + 1 are needed."""
+        leaves, ids = [], 0
+        for leaf in shared.value.visits(unit):
+            if len(leaves) >= visits and ids > k:
+                break
+            leaves.append(leaf)
+            ids += held.get(leaf, 0)
+        return leaves
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                found = [list(shared.value.visits(u, visits)) for u in _units(_matrix(batch.column(1)))]
+                found = [visited(u) for u in _units(_matrix(batch.column(1)))]
                 again = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
                 yield pa.RecordBatch.from_arrays(
                     [*(c.take(again) for c in batch.columns), pa.array([leaf for f in found for leaf in f], pa.int64())],

@@ -231,6 +231,14 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] == best
 
 
+def test_few_visits_still_give_every_query_its_neighbours(spark):
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(rng.normal(size=(20, 8)), 3, 0) + rng.normal(size=(60, 8)) / 1000
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    found = neighbours.nearest(table, table, k=5, recall=0.0).groupBy("query_id").count().collect()
+    assert sorted(map(tuple, found)) == [(k, 5) for k in range(60)]
+
+
 def test_empty_tables(spark, docs, scratch, tokenizer_dir):
     none, path = docs.where("false"), f"{scratch}/no_tokens"
     words = f"{tokenizer_dir}/word_bpe_49k.json"
