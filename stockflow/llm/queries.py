@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm import (
+    centroid_clusters,
+    fingerprints,
     language,
     mixing,
     near_duplicates,
     neighbours,
     packing,
     quality,
+    token_alignment,
     token_counts,
     token_files,
     toxicity,
@@ -113,3 +116,22 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 nearest vectors for every fiftieth vector, searched among all."""
     vectors = _table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return neighbours.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def cluster_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors in 40 clusters, with a digest of each cluster's final centroid."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return centroid_clusters.cluster(vectors).withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def align_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary correspond over all documents."""
+    return token_alignment.align(_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                 tokenizer_file("piece_bpe_32k.model"))
+
+
+def group_by_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of all documents whose fingerprints differ in at most 4 bits."""
+    found = fingerprints.group_by_fingerprint(_table(spark, tables_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
