@@ -21,8 +21,10 @@ import hashlib
 import heapq
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 import zstandard
@@ -35,12 +37,24 @@ from stockflow.llm import text as tx
 from stockflow.llm.runs import written
 from stockflow.llm.tokens import gather
 
-PARTS = 64
+#: Parts by the low bits of the first id, so that frequent ids are spread.
+PART_BITS = 6
 #: Runs merged at once, links collected for one run, and pairs a merge reads of a run at a time.
-FAN_IN, RUN_LINKS, BLOCK = 32, 2_000_000, 1 << 16
+FAN_IN, RUN_LINKS, BLOCK = 32, 1_500_000, 1 << 16
 #: Larger groups are counted by distinct ids before their links are listed.
 PLAIN_LINKS = 1024
-ID_BITS = 24
+#: Bits of an id and of a text's place in its run; two ids and a place fit 63 bits.
+ID_BITS, PLACE_BITS = 20, 23
+SLICE_BYTES = 4 << 20
+#: Texts that a tokenizer encodes at a time, whose intermediate results take much memory.
+ENCODED = 5000
+#: ASCII characters that are not white space or control characters, and all bytes beyond ASCII.
+WORD_END = np.zeros(256, bool)
+WORD_END[0x21:] = True
+WORD_END[0x7F] = False
+#: Last bytes but one of the white space characters beyond ASCII, from U+0085 to U+3000.
+UNCLEAR = np.zeros(256, bool)
+UNCLEAR[[0xC2, 0x9A, 0x80, 0x81]] = True
 _LOADED: dict[tuple[str, str], tuple[Vocabulary, Vocabulary]] = {}
 
 
@@ -97,10 +111,13 @@ def _vocabularies(first: str, second: str) -> tuple[Vocabulary, Vocabulary]:
 class Side:
     """Ids of one vocabulary over consecutive texts, and where each text and token ends."""
 
-    def __init__(self, ids: list[list[int]], vocabulary: Vocabulary):
-        self.counts = np.array([len(x) for x in ids], np.int64)
-        self.ids = np.fromiter((i for x in ids for i in x), np.int64, int(self.counts.sum()))
-        self.table = vocabulary.bytes
+    def __init__(self, texts: list[str], vocabulary: Vocabulary):
+        ids, counts = [np.zeros(0, np.int64)], []
+        for k in range(0, len(texts), ENCODED):
+            found = vocabulary.encode(texts[k:k + ENCODED])
+            counts += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.int64))
+        self.ids, self.counts, self.table = np.concatenate(ids), np.array(counts, np.int64), vocabulary.bytes
 
     def keep(self, texts: np.ndarray) -> None:
         self.ids, self.counts = self.ids[np.repeat(texts, self.counts)], self.counts[texts]
@@ -142,8 +159,8 @@ class Groups:
             found.append((np.full(len(x) * len(y), g), np.repeat(x, len(y)), np.tile(y, len(x)), np.outer(times_x, times_y).ravel()))
         return tuple(np.concatenate(c) for c in zip(*found, strict=True))
 
-    def written_out(self, digits: Table) -> tuple[bytes, np.ndarray]:
-        """All groups as ``a1,a2|b1;a3|b2``, and where each group ends, its separator included."""
+    def written_out(self, digits: Table) -> tuple[np.ndarray, np.ndarray]:
+        """All groups as ``a1,a2|b1;a3|b2;``, and where each group ends."""
         at_a = np.arange(len(self.a)) + (np.cumsum(self.n_b) - self.n_b)[self.of_a]
         at_b = np.arange(len(self.b)) + np.cumsum(self.n_a)[self.of_b]
         ids, mark = np.zeros(len(self.a) + len(self.b), np.int64), np.full(len(self.a) + len(self.b), ord(","), np.uint8)
@@ -154,33 +171,78 @@ class Groups:
         letters[ends - 1] = False
         out[ends - 1] = mark
         out[letters] = digits.join(ids)
-        return out.tobytes(), ends[at_b[np.cumsum(self.n_b) - 1]]
+        return out, ends[at_b[np.cumsum(self.n_b) - 1]]
 
 
-def _aligned(texts: tx.Texts, vocabularies: tuple[Vocabulary, Vocabulary], digits: Table):
-    """Per text n_a, n_b, n_groups, n_links and the digest of its groups; and all its links."""
-    raw = texts.data.tobytes()
-    strings = [raw[a:b].decode() for a, b in zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist(), strict=True)]
-    a, b = (Side(v.encode(strings), v) for v in vocabularies)
-    want = np.insert(texts.data, texts.offsets[:-1], 0x20)
-    text_ends = texts.offsets[1:] + np.arange(1, texts.count + 1)
-    kept = a.same(want, text_ends) & b.same(want, text_ends) & (np.diff(texts.offsets) > 0)
+def units(texts: tx.Texts) -> tuple[tx.Texts, np.ndarray, np.ndarray]:
+    """The distinct pieces of all texts, each text's pieces in order, and where each text starts.
+
+    A space goes before each text. It is then cut before every space that follows a word,
+    as no token of either kind of vocabulary reaches over that place. Where the character
+    before may be white space beyond ASCII, and before a last space, it stays whole.
+    """
+    data, offsets = np.insert(texts.data, texts.offsets[:-1], 0x20), texts.offsets + np.arange(texts.count + 1)
+    last, before = np.append(np.uint8(0), data[:-1]), np.append(np.zeros(2, np.uint8), data[:-2])[:len(data)]
+    cut = (data == 0x20) & WORD_END[last] & ~((last >= 0x80) & UNCLEAR[before])
+    cut[offsets[1:] - 1] = False
+    cut[offsets[:-1]] = True
+    starts = np.flatnonzero(cut)
+    ends = np.append(starts[1:], len(data))
+    codes, distinct = pd.factorize(tx.span_hashes(tx.prefix_hashes(data), starts, ends))
+    first = np.zeros(len(distinct), np.int64)
+    first[codes[::-1]] = np.arange(len(codes))[::-1]
+    lengths = (ends - starts)[first]
+    return (tx.Texts(0, gather(data, starts[first], lengths), np.append(0, np.cumsum(lengths))), codes,
+            np.searchsorted(starts, offsets))
+
+
+def _aligned_units(pieces: tx.Texts, vocabularies: tuple[Vocabulary, Vocabulary], digits: Table):
+    """Per piece n_a, n_b, n_groups and n_links, all zero if it is not restored; its groups in
+    writing, and its links (first id, second id, times), with where each piece's start and end."""
+    raw = pieces.data.tobytes()
+    strings = [raw[a + 1:b].decode() for a, b in zip(pieces.offsets[:-1].tolist(), pieces.offsets[1:].tolist(), strict=True)]
+    a, b = (Side(strings, v) for v in vocabularies)
+    kept = a.same(pieces.data, pieces.offsets[1:]) & b.same(pieces.data, pieces.offsets[1:])
     at = np.flatnonzero(kept)
-    facts, digests, links = np.zeros((4, texts.count), np.int64), [""] * texts.count, (np.zeros(0, np.int64),) * 4
-    if len(at):
-        a.keep(kept)
-        b.keep(kept)
-        groups = Groups(a, b)
-        last = np.searchsorted(groups.cuts, np.cumsum(np.diff(text_ends, prepend=0)[at]))
-        facts[0, at], facts[1, at], facts[2, at] = a.counts, b.counts, np.diff(last, prepend=-1)
-        facts[3, at] = np.diff(np.cumsum(groups.n_a * groups.n_b)[last], prepend=0)
-        shown, ends = groups.written_out(digits)
-        ends = ends[last].tolist()
-        for k, start, end in zip(at.tolist(), [0, *ends], ends, strict=False):
-            digests[k] = hashlib.sha256(memoryview(shown)[start:end - 1]).hexdigest()
-        group, first, second, times = groups.links()
-        links = at[np.searchsorted(last, group)], first, second, times
-    return facts, digests, links
+    facts, shown, edges = np.zeros((4, pieces.count), np.int64), Table([b""]), np.zeros(pieces.count + 1, np.int64)
+    shown.starts = shown.lengths = np.zeros(pieces.count, np.int64)
+    if not len(at):
+        return facts, shown, (np.zeros(0, np.int64),) * 3, edges
+    a.keep(kept)
+    b.keep(kept)
+    groups = Groups(a, b)
+    last = np.searchsorted(groups.cuts, np.cumsum(np.diff(pieces.offsets)[at]))
+    facts[0, at], facts[1, at], facts[2, at] = a.counts, b.counts, np.diff(last, prepend=-1)
+    facts[3, at] = np.diff(np.cumsum(groups.n_a * groups.n_b)[last], prepend=0)
+    text, ends = groups.written_out(digits)
+    lengths = np.zeros(pieces.count, np.int64)
+    lengths[at] = np.diff(ends[last], prepend=0)
+    shown.data, shown.lengths, shown.starts = text, lengths, np.cumsum(lengths) - lengths
+    group, first, second, times = groups.links()
+    of_piece = at[np.searchsorted(last, group)]
+    order = np.argsort(of_piece, kind="stable")
+    return facts, shown, (first[order], second[order], times[order]), np.searchsorted(of_piece[order], np.arange(pieces.count + 1))
+
+
+def _aligned(texts: tx.Texts, vocabularies: tuple[Vocabulary, Vocabulary], digits: Table):
+    """Per text n_a, n_b, n_groups, n_links and the digest of its groups; and the links
+    (text, first id, second id, times) of all texts."""
+    pieces, codes, offsets = units(texts)
+    facts, shown, links, edges = _aligned_units(pieces, vocabularies, digits)
+    found = np.stack([tx.per_position_totals(np.cumsum(f[codes]), offsets) for f in facts])
+    kept = (tx.per_position_totals(np.cumsum(facts[0][codes] == 0), offsets) == 0) & (np.diff(texts.offsets) > 0)
+    found[:, ~kept] = 0
+    text = np.repeat(np.arange(texts.count), np.diff(offsets))
+    codes, text = codes[kept[text]], text[kept[text]]
+    ends = np.cumsum(np.bincount(text, shown.lengths[codes], texts.count).astype(np.int64)).tolist()
+    whole = memoryview(shown.join(codes))
+    digests = [hashlib.sha256(whole[start:end - 1]).hexdigest() if end > start else ""
+               for start, end in zip([0, *ends], ends, strict=False)]
+    each, times = np.unique(text * pieces.count + codes, return_counts=True)
+    text, code = each // pieces.count, each % pieces.count
+    width = np.diff(edges)[code]
+    first, second, linked = (gather(c, edges[code], width) for c in links)
+    return found, digests, (np.repeat(text, width), first, second, linked * np.repeat(times, width))
 
 
 _FACTS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
@@ -197,21 +259,24 @@ def _batch(fields: str, **columns) -> pa.RecordBatch:
 
 
 def _run_parts(run: int, links: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """The links (place, first id, second id, times) as sorted runs, one a part."""
+    """The links (place, first id, second id, times) as sorted runs, one a part.
+
+    In a pair, the bits that name the part stand first, so that one sort does it all.
+    """
     place, first, second, times = (np.concatenate(c) for c in zip(*links, strict=True))
-    order = np.lexsort((place, second, first, first % PARTS))
-    place, pair, times = place[order], (first[order] << ID_BITS) | second[order], times[order]
-    record = np.flatnonzero((np.diff(pair, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 0))
-    times = np.add.reduceat(times, record) if len(record) else times
-    place, pair = place[record], pair[record]
+    radix = (first & ((1 << PART_BITS) - 1)) << (ID_BITS - PART_BITS) | first >> PART_BITS
+    records = (radix << ID_BITS | second) << PLACE_BITS | place
+    order = np.argsort(records)
+    records, times = records[order], times[order]
+    new = np.flatnonzero(np.diff(records, prepend=-1))
+    times, records = np.add.reduceat(times, new), records[new]
+    pair, place = records >> PLACE_BITS, records & ((1 << PLACE_BITS) - 1)
     starts = np.flatnonzero(np.diff(pair, prepend=-1))
-    docs = np.diff(np.append(starts, len(pair)))
-    parts = (pair[starts] >> ID_BITS) % PARTS
-    edges = np.searchsorted(parts, np.arange(PARTS + 1))
-    used = np.flatnonzero(np.diff(edges))
     ends = np.append(starts, len(pair))
+    edges = np.searchsorted(pair[starts] >> (2 * ID_BITS - PART_BITS), np.arange((1 << PART_BITS) + 1))
+    used = np.flatnonzero(np.diff(edges))
     return _batch(_LEAF, run=np.full(len(used), run), part=used,
-                  pairs=[packed(pair[starts[edges[p]:edges[p + 1]]], docs[edges[p]:edges[p + 1]]) for p in used],
+                  pairs=[packed(pair[starts[edges[p]:edges[p + 1]]], np.diff(ends[edges[p]:edges[p + 1] + 1])) for p in used],
                   records=[packed(place[ends[edges[p]]:ends[edges[p + 1]]], times[ends[edges[p]]:ends[edges[p + 1]]]) for p in used])
 
 
@@ -315,7 +380,7 @@ def align(docs: DataFrame, first: str, second: str, run_links: int = RUN_LINKS)
         task = TaskContext.get().partitionId() << 24
         links, size, run, place = [], 0, 0, 0
         for batch in batches:
-            for texts in tx.slices(batch.column(1)):
+            for texts in tx.slices(batch.column(1), SLICE_BYTES):
                 facts, digests, found = _aligned(texts, vocabularies, digits)
                 places = place + np.arange(texts.count)
                 yield _batch(_LEAF, run=np.full(texts.count, task + run), place=places, groups_sha256=digests,
@@ -323,7 +388,7 @@ def align(docs: DataFrame, first: str, second: str, run_links: int = RUN_LINKS)
                              **dict(zip(("n_a", "n_b", "n_groups", "n_links"), facts, strict=True)))
                 links.append((places[found[0]], *found[1:]))
                 size, place = size + len(found[0]), place + texts.count
-                if size >= run_links:
+                if size >= run_links or place >> (PLACE_BITS - 1):
                     yield _run_parts(task + run, links)
                     links, size, run, place = [], 0, run + 1, 0
         if size:

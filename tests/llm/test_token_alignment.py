@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -79,9 +80,10 @@ def test_merge_in_blocks():
 
 
 def test_group_without_common_ends_inside():
-    table = ta.Table([b"a" * n for n in range(90)])
-    ids = np.full(40, 2)
-    a, b = (ta.Side([[1, *ids]], type("V", (), {"bytes": table})), ta.Side([[*ids, 1]], type("V", (), {"bytes": table})))
+    def side(ids):
+        return ta.Side([""], SimpleNamespace(bytes=ta.Table([b"a" * n for n in range(9)]), encode=lambda texts: [ids]))
+
+    a, b = side([1] + [2] * 40), side([2] * 40 + [1])
     groups = ta.Groups(a, b)
     group, first, second, times = groups.links()
     assert len(groups.cuts) == 1 and times.sum() == 41 * 41 and set(zip(first.tolist(), second.tolist())) == {(1, 1), (1, 2), (2, 1), (2, 2)}
