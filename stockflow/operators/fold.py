@@ -15,22 +15,20 @@ columns are copied with ``take`` on the Arrow batch; the Python loop touches onl
 keys, quantities and the state.
 
 Hot products. A product with more than ``chunk_rows`` events is split into time
-chunks of about that many events, so no task folds a whole hot product. Each
-step is a function of the balance alone, and the balance of a product with an
-opening ``b0`` stays within ``[min(b0, 0), max(b0, 0) + N]``, ``N`` being the sum
-of its negative quantities (twice that for the literal double deduction). One
-parallel pass tabulates every later chunk's effect on each balance in that
-range; composing the tables chunk after chunk, a few lookups per chunk, gives
-each chunk's exact opening balance; the final pass folds every chunk in parallel
-from its opening. The tables reach the driver for composing, so chunks are
-widened until all tables together hold at most ``TABLE_BUDGET`` balances. A
-product whose range exceeds ``MAX_TABLE`` values keeps one chunk. Products with
-few events take the single-chunk path unchanged.
+chunks of about that many events, and every chunk is folded on its own. What a
+chunk opens with is guessed first: the product's opening less all earlier
+quantities, and at least zero. That is right where nothing was refused; where stock
+ran out, the closing balance soon no longer depends on the opening. Then the
+chunks are followed in order, each from the closing balance of the one before.
+A chunk folded from another opening is folded again, unless its closing balance is
+known anyway: it holds a stock setting, or it refused nothing and opens higher
+now. Each turn settles one more chunk at least, mostly all of them. Products with
+few events take one chunk and no extra turn.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +36,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from stockflow.functions.columns import is_active
 from stockflow.operators.lots import latest_active_lot
-SALE, ORDER, ORDER_LITERAL = "sale", "order", "order_literal"
+from stockflow.operators.sequence import epoch_seconds
+from stockflow.sources.tables import write_snapshot
+from stockflow.sources.warehouse import new_run_dir
+
+SALE, ORDER, ORDER_LITERAL, MIXED = "sale", "order", "order_literal", "mixed"
+# Kinds of events in mode ``MIXED``, in their order at equal times.
+SET_EVENT, SALE_EVENT, ORDER_EVENT = 0, 1, 2
 
 ACCEPTED = "accepted"
 INSUFFICIENT = "insufficient_stock"
@@ -56,28 +61,6 @@ _HEAD_FIELDS = [
 
 CHUNK_ROWS_CONF = "stockflow.fold.chunkRows"
 DEFAULT_CHUNK_ROWS = 2_000_000
-MAX_TABLE = 4096
-MAX_HOT_PRODUCTS = 100_000
-# Most tabulated balances collected for composing chunks; chunks are widened to stay within it.
-TABLE_BUDGET = 4_000_000
-
-
-def _stateful(mode: str, info) -> bool:
-    found, _sid, b0, nlots, _active = info
-    if mode == SALE:
-        return b0 is not None
-    if mode == ORDER:
-        return found and b0 is not None
-    return found and nlots == 1
-
-
-def _advance(mode: str, b: int, q: int, lot_active: bool) -> int:
-    if b < q:
-        return b
-    b -= q
-    if mode == ORDER_LITERAL and lot_active and b >= q:
-        b -= q
-    return b
 
 
 _CODES = np.array([ACCEPTED, INSUFFICIENT, NOT_FOUND, AMBIGUOUS], dtype=object)
@@ -113,19 +96,41 @@ def _fold_run(mode: str, b: int, qs: list, lot_active: bool):
     return b, ok, None, bal
 
 
-def _segment(mode: str, require_found: bool, q: np.ndarray, state: list):
+def _mixed_run(b: int | None, qs: np.ndarray, events: np.ndarray, found: bool):
+    """As ``_fold_run`` for settings, which replace the balance, and sales and
+    orders, which draw on it if the product is ``found``. Without a lot nothing
+    is drawn; a sale of zero or less then still counts as fitting."""
+    if b is None:
+        return None, found & (events == SALE_EVENT) & (qs <= 0), np.zeros(len(qs), dtype=np.int64)
+    ok, bal = [], []
+    for q, event in zip(qs.tolist(), events.tolist()):
+        if event == SET_EVENT:
+            b = q
+            ok.append(True)
+        elif found and b >= q:
+            b -= q
+            ok.append(True)
+        else:
+            ok.append(False)
+        bal.append(b)
+    return b, np.array(ok, dtype=bool), np.array(bal, dtype=np.int64)
+
+
+def _segment(mode: str, require_found: bool, q: np.ndarray, state: list, events: np.ndarray | None = None):
     """Results for one group's event rows given ``state`` = [found, sid, b, nlots,
     lot_active]; returns (keep mask or None, code or fulfilled array, second,
     balance array, balance valid mask) and updates ``state[2]``."""
     found, _sid, b, nlots, lot_active = state
     n = len(q)
     none = np.zeros(n, dtype=bool)
+    if mode == MIXED:
+        state[2], ok, bal = _mixed_run(b, q, events, found)
+        return None, ok, none, bal, np.ones(n, dtype=bool)
     if mode == SALE:
         if require_found and not found:
             return np.zeros(n, dtype=bool), None, None, None, None
         if b is None:
-            ok = q <= 0
-            return None, ok, none, np.where(ok, -q, 0).astype(np.int64), np.ones(n, dtype=bool)
+            return None, q <= 0, none, np.zeros(n, dtype=np.int64), np.ones(n, dtype=bool)
         b, ok, _, bal = _fold_run(mode, b, q.tolist(), lot_active)
         state[2] = b
         return None, np.array(ok, dtype=bool), none, np.array(bal, dtype=np.int64), np.ones(n, dtype=bool)
@@ -148,17 +153,13 @@ def _segment(mode: str, require_found: bool, q: np.ndarray, state: list):
         np.array(bal, dtype=np.int64), np.ones(n, dtype=bool)
 
 
-def _step_batches(batches, mode: str, require_found: bool, out_fields: list[str], out_schema: pa.Schema,
-                  hot: dict | None = None, openings: dict | None = None):
+def _step_batches(batches, mode: str, require_found: bool, out_fields: list[str], out_schema: pa.Schema):
     """Fold sorted rows, one ``(product_id, chunk)`` group after another.
 
-    A group of chunk 0 opens from its header row. A later chunk of a hot product
-    opens from ``openings`` when its balance carries over, else from the
-    product's facts in ``hot``. Group boundaries, copy removal and groups that
-    carry no balance are handled with array operations; only a group with a
+    A group opens from its header row. Group boundaries, copy removal and groups
+    that carry no balance are handled with array operations; only a group with a
     balance is walked row by row.
     """
-    hot, openings = hot or {}, openings or {}
     cur_pid, cur_chunk, prev_key = None, None, None
     state = [False, None, None, 0, False]
     for batch in batches:
@@ -172,6 +173,7 @@ def _step_batches(batches, mode: str, require_found: bool, out_fields: list[str]
         kind = batch.column("_kind").to_numpy(zero_copy_only=False)
         key = pc.fill_null(batch.column("_key"), -1).to_numpy(zero_copy_only=False)
         q = pc.fill_null(batch.column("quantity"), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        events = batch.column("event").to_numpy(zero_copy_only=False) if mode == MIXED else None
         change = np.empty(n, dtype=bool)
         change[1:] = (pid[1:] != pid[:-1]) | (chunk[1:] != chunk[:-1])
         change[0] = cur_pid is None or pid[0] != cur_pid or chunk[0] != cur_chunk
@@ -191,13 +193,7 @@ def _step_batches(batches, mode: str, require_found: bool, out_fields: list[str]
                 continue
             if change[lo]:
                 cur_pid, cur_chunk, prev_key = pid[lo], chunk[lo], None
-                if cur_chunk == 0:
-                    state = [False, None, None, 0, False]
-                else:
-                    info = hot[int(cur_pid)]
-                    state = list(info)
-                    if _stateful(mode, info):
-                        state[2] = openings[(int(cur_pid), int(cur_chunk))]
+                state = [False, None, None, 0, False]
             if kind[lo] == 0:
                 f, sid, op, nl, act = head_vals[int(lo)]
                 state = [bool(f), sid, op, nl or 0, bool(act)]
@@ -212,7 +208,8 @@ def _step_batches(batches, mode: str, require_found: bool, out_fields: list[str]
             idx = np.flatnonzero(fresh) + lo
             if len(idx) == 0:
                 continue
-            keep, res, second, bal, valid = _segment(mode, require_found, q[idx], state)
+            keep, res, second, bal, valid = _segment(
+                mode, require_found, q[idx], state, None if events is None else events[idx])
             if keep is not None:
                 continue
             keep_idx.append(idx)
@@ -232,9 +229,9 @@ def _step_batches(batches, mode: str, require_found: bool, out_fields: list[str]
         arrays.append(pa.array(sids, pa.int64(), mask=sid_null))
         bal = np.concatenate(bal_parts)
         valid = np.concatenate(valid_parts)
-        arrays.append(pa.array(bal.astype(np.int32), pa.int32(), mask=~valid))
+        arrays.append(pa.array(np.where(valid, bal, 0), pa.int64(), mask=~valid).cast(pa.int32()))
         res = np.concatenate(res_parts)
-        if mode == SALE:
+        if mode in (SALE, MIXED):
             arrays.append(pa.array(res.astype(bool), pa.bool_()))
         else:
             arrays.append(pa.array(_CODES[res.astype(np.int64)], pa.string()))
@@ -242,105 +239,98 @@ def _step_batches(batches, mode: str, require_found: bool, out_fields: list[str]
         yield pa.RecordBatch.from_arrays(arrays, schema=out_schema)
 
 
-_SUMMARY = pa.schema([("product_id", pa.int64()), ("chunk", pa.int64()), ("exit", pa.int64()),
-                      ("table", pa.list_(pa.int64()))])
-_SUMMARY_SPARK = "product_id long, chunk long, exit long, table array<long>"
-
-
-def _tabulate_batches(batches, mode: str, hot: dict, bounds: dict):
-    """Per chunk of a hot product: the balance after chunk 0, and for later
-    chunks the balance after the chunk for every opening in the product's range."""
-    cur, prev, b, bs = None, None, None, None
+_FACTS = ["product_id", "_chunk", *[n for n, _ in _HEAD_FIELDS]]
+_CHUNKS = ("product_id long, _chunk long, _found boolean, _stock long, _open int, _lots long, _lot_active boolean, "
+           "units long, from_open int, closing int, refused long, settings long, settled boolean")
 
-    def close(group):
-        if group is None:
-            return None
-        if group[1] == 0:
-            return group[0], 0, b, None
-        return group[0], group[1], None, bs.tolist()
 
-    out = []
-    for batch in batches:
-        pids = batch.column("product_id").to_numpy(zero_copy_only=False).tolist()
-        chunks = batch.column("_chunk").to_numpy(zero_copy_only=False).tolist()
-        kinds = batch.column("_kind").to_numpy(zero_copy_only=False).tolist()
-        keys = pc.fill_null(batch.column("_key"), -1).to_numpy(zero_copy_only=False).tolist()
-        qs = pc.fill_null(batch.column("quantity"), 0).to_numpy(zero_copy_only=False).tolist()
-        for pid, chunk, kind, key, q in zip(pids, chunks, kinds, keys, qs):
-            group = (pid, chunk)
-            if group != cur:
-                done = close(cur)
-                if done:
-                    out.append(done)
-                cur, prev = group, None
-                lo, hi = bounds[pid]
-                if chunk == 0:
-                    b = hot[pid][2]
-                else:
-                    bs = np.arange(lo, hi + 1, dtype=np.int64)
-            if kind == 0 or key == prev:
-                continue
-            prev = key
-            active = bool(hot[pid][4])
-            if chunk == 0:
-                b = _advance(mode, b, q, active)
-            else:
-                fits = bs >= q
-                np.subtract(bs, q, out=bs, where=fits)
-                if mode == ORDER_LITERAL and active:
-                    np.subtract(bs, q, out=bs, where=fits & (bs >= q))
-        if len(out) >= 256:
-            yield pa.RecordBatch.from_pylist([dict(zip(_SUMMARY.names, r)) for r in out], schema=_SUMMARY)
-            out = []
-    done = close(cur)
-    if done:
-        out.append(done)
-    if out:
-        yield pa.RecordBatch.from_pylist([dict(zip(_SUMMARY.names, r)) for r in out], schema=_SUMMARY)
-
-
-def _epoch_seconds(c: str):
-    return (F.datediff(F.to_date(F.col(c)), F.lit("1970-01-01").cast("date")).cast("long") * 86400
-            + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c))
-
-
-def _hot_products(ev: DataFrame, heads: DataFrame, order_col: str, mode: str, chunk_rows: int):
-    """Facts, balance ranges and chunk widths of the products with more than
-    ``chunk_rows`` events. The result has at most events / ``chunk_rows`` rows."""
-    stats = (ev.groupBy("product_id")
-             .agg(F.count(F.lit(1)).alias("n"), F.min(_epoch_seconds(order_col)).alias("t0"),
-                  F.max(_epoch_seconds(order_col)).alias("t1"),
-                  F.sum(F.when(F.col("quantity") < 0, -F.col("quantity").cast("long")).otherwise(0)).alias("neg"))
-             .filter(F.col("n") > chunk_rows).collect())
-    if not stats:
-        return {}, {}, []
-    if len(stats) > MAX_HOT_PRODUCTS:
-        raise ValueError(f"{len(stats)} products exceed {chunk_rows} events; raise {CHUNK_ROWS_CONF}")
-    spark = ev.sparkSession
-    keys = spark.createDataFrame([(r["product_id"],) for r in stats], "product_id long")
-    facts = {r["product_id"]: (bool(r["_found"]), r["_stock"], r["_open"], r["_lots"] or 0, bool(r["_lot_active"]))
-             for r in heads.join(F.broadcast(keys), "product_id", "left_semi").collect()}
-    hot, bounds = {}, {}
-    for r in stats:
-        pid = r["product_id"]
-        info = facts.get(pid, (False, None, None, 0, False))
-        if _stateful(mode, info):
-            b0 = info[2]
-            lo, hi = min(b0, 0), max(b0, 0) + r["neg"] * (2 if mode == ORDER_LITERAL else 1)
-            if hi - lo + 1 > MAX_TABLE:
-                continue
-            bounds[pid] = (lo, hi)
-        hot[pid] = info
-    entries = sum((r["n"] / chunk_rows + 1) * (bounds[r["product_id"]][1] - bounds[r["product_id"]][0] + 1)
-                  for r in stats if r["product_id"] in bounds)
-    widen = max(1.0, entries / TABLE_BUDGET)
-    params = []
-    for r in stats:
-        if r["product_id"] in hot:
-            rows = chunk_rows * (widen if r["product_id"] in bounds else 1.0)
-            width = max(1, math.ceil((r["t1"] - r["t0"] + 1) * rows / r["n"]))
-            params.append((r["product_id"], int(r["t0"]), int(width)))
-    return hot, bounds, params
+def _closings(batches, mode: str, require_found: bool) -> Iterator[pa.RecordBatch]:
+    """What folding does to each chunk of sorted rows: the balance so far, the events
+    that were refused (or, taken twice, not taken the second time), and the settings.
+    A chunk that spans batches gives a row for each, numbered by ``part``."""
+    fields = ["product_id", "_chunk"] + (["event"] if mode == MIXED else [])
+    schema = pa.schema([("product_id", pa.int64()), ("_chunk", pa.int64())]
+                       + ([("event", pa.int32())] if mode == MIXED else [])
+                       + [("stock_id", pa.int64()), ("balance_after", pa.int32())]
+                       + ([("fulfilled", pa.bool_())] if mode in (SALE, MIXED)
+                          else [("outcome", pa.string()), ("second_deduction", pa.bool_())]))
+    for part, out in enumerate(_step_batches(batches, mode, require_found, fields, schema)):
+        if not out.num_rows:
+            continue
+        pid, chunk = (out[c].to_numpy() for c in ("product_id", "_chunk"))
+        starts = np.flatnonzero((np.diff(pid, prepend=pid[0] - 1) != 0) | (np.diff(chunk, prepend=chunk[0]) != 0))
+        fitted = out["fulfilled"] if mode in (SALE, MIXED) else (
+            out["second_deduction"] if mode == ORDER_LITERAL else pc.equal(out["outcome"], ACCEPTED))
+        refused = np.add.reduceat(~fitted.to_numpy(zero_copy_only=False), starts, dtype=np.int64)
+        is_set = out["event"].to_numpy() == SET_EVENT if mode == MIXED else np.zeros(len(pid), dtype=bool)
+        last = pa.array(np.append(starts[1:], len(pid)) - 1)
+        yield pa.RecordBatch.from_arrays(
+            [out["product_id"].take(last), out["_chunk"].take(last), pa.array(np.full(len(last), part)),
+             out["balance_after"].take(last), pa.array(refused), pa.array(np.add.reduceat(is_set, starts, dtype=np.int64))],
+            ["product_id", "_chunk", "part", "closing", "refused", "settings"])
+
+
+def _follow(chunks: pa.Table) -> pa.Table:
+    """Openings of one product's chunks, each from the closing balance before it. A
+    chunk is ``settled`` when its closing balance is known for that opening."""
+    rows = chunks.sort_by("_chunk").to_pylist()
+    balance = rows[0]["_open"]
+    for r in rows:
+        r["_open"] = balance
+        if balance is None:
+            r["settled"] = True
+        elif r["closing"] is None:
+            r["settled"] = False
+            balance = max(balance - r["units"], 0)
+        else:
+            free = not r["refused"] and balance >= r["from_open"]
+            r["settled"] = bool(balance == r["from_open"] or r["settings"] or free)
+            shifted = free and not r["settings"]
+            balance = r["closing"] + (balance - r["from_open"] if shifted else 0)
+        balance = None if balance is None else min(balance, (1 << 31) - 1)
+    return pa.Table.from_pylist(rows, schema=chunks.schema)
+
+
+def _hot_products(ev: DataFrame, time_col: str, chunk_rows: int, run: str) -> DataFrame:
+    """First second and chunk width of the products with more than ``chunk_rows``
+    events. Written, so that the join with the events is planned by its size."""
+    at = epoch_seconds(time_col)
+    stats = ev.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("_t0"), F.max(at).alias("_t1"))
+    width = F.ceil((F.col("_t1") - F.col("_t0") + 1) * F.lit(chunk_rows) / F.col("n")).cast("long")
+    return write_snapshot(stats.filter(F.col("n") > chunk_rows).select("product_id", "_t0", width.alias("_width")),
+                          f"{run}/hot_products")
+
+
+def _chunk_heads(ev: DataFrame, heads: DataFrame, hot: DataFrame, arrange, mode: str, require_found: bool,
+                 run: str) -> DataFrame:
+    """Header rows for every chunk of the hot products, with its exact opening."""
+    rows = write_snapshot(ev.join(hot.select("product_id"), "product_id", "left_semi"), f"{run}/hot_events")
+    sums = rows.groupBy("product_id", "_chunk").agg(F.sum("quantity").alias("units"))
+    first = hot.select("product_id", F.lit(0).cast("long").alias("_chunk")).join(sums, ["product_id", "_chunk"], "full")
+    facts = heads.join(hot.select("product_id"), "product_id", "left_semi").drop("_chunk")
+    unknown = {"from_open": "int", "closing": "int", "refused": "long", "settings": "long", "settled": "boolean"}
+    chunks = first.join(facts, "product_id", "left").select(
+        *_FACTS, F.coalesce("units", F.lit(0)).alias("units"), *[F.lit(None).cast(t).alias(c) for c, t in unknown.items()])
+    turn = 0
+    while True:
+        chunks = write_snapshot(chunks.groupBy("product_id").applyInArrow(_follow, _CHUNKS), f"{run}/openings_{turn}")
+        open_chunks = chunks.filter(~F.col("settled"))
+        if open_chunks.isEmpty():
+            return chunks.select(*_FACTS)
+        again = rows.join(open_chunks.select("product_id", "_chunk"), ["product_id", "_chunk"], "left_semi")
+        folded = arrange(again, open_chunks).mapInArrow(
+            lambda it: _closings(it, mode, require_found),
+            "product_id long, _chunk long, part long, closing int, refused long, settings long")
+        folded = folded.groupBy("product_id", "_chunk").agg(
+            F.max_by("closing", "part").alias("new_closing"), F.sum("refused").alias("new_refused"),
+            F.sum("settings").alias("new_settings"))
+        now = ~F.col("settled")
+        chunks = chunks.join(folded, ["product_id", "_chunk"], "left").select(
+            *_FACTS, "units", F.when(now, F.col("_open")).otherwise(F.col("from_open")).alias("from_open"),
+            F.when(now, F.coalesce("new_closing", "_open")).otherwise(F.col("closing")).alias("closing"),
+            *[F.when(now, F.coalesce(f"new_{c}", F.lit(0))).otherwise(F.col(c)).alias(c) for c in ("refused", "settings")],
+            "settled")
+        turn += 1
 
 
 def _run(events: DataFrame, heads: DataFrame, key: str, order_cols: list[str], mode: str,
@@ -349,61 +339,46 @@ def _run(events: DataFrame, heads: DataFrame, key: str, order_cols: list[str], m
     chunk_rows = chunk_rows or int(spark.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
     pass_fields = [f for f in events.schema.fields]
     pass_names = [f.name for f in pass_fields]
-    ev = events.filter(F.col("product_id").isNotNull())
-    hot, bounds, params = _hot_products(ev, heads, order_cols[0], mode, chunk_rows)
-    ev = ev.select(*pass_names, F.lit(1).alias("_kind"), F.col(key).alias("_key"),
-                   *[F.lit(None).cast(t).alias(n) for n, t in _HEAD_FIELDS])
-    if params:
-        chunking = F.broadcast(spark.createDataFrame(params, "product_id long, _t0 long, _width long"))
-        ev = ev.join(chunking, "product_id", "left").withColumn(
-            "_chunk", F.coalesce(F.floor((_epoch_seconds(order_cols[0]) - F.col("_t0")) / F.col("_width")),
-                                 F.lit(0)).cast("long")).drop("_t0", "_width")
-    else:
-        ev = ev.withColumn("_chunk", F.lit(0).cast("long"))
-    hd = heads.select(
-        *[(F.col("product_id") if f.name == "product_id" else F.lit(None).cast(f.dataType)).alias(f.name)
-          for f in pass_fields],
-        F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_key"),
-        *[F.col(n).cast(t).alias(n) for n, t in _HEAD_FIELDS], F.lit(0).cast("long").alias("_chunk"))
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def arrange(df: DataFrame) -> DataFrame:
-        return (df.repartition(n_parts, "product_id", "_chunk")
+    run = new_run_dir(spark, "stock_fold")
+
+    def arrange(ev: DataFrame, hd: DataFrame) -> DataFrame:
+        """Events and header rows together, sorted within (product, chunk)."""
+        ev = ev.select(*pass_names, "_chunk", F.lit(1).alias("_kind"), F.col(key).alias("_key"),
+                       *[F.lit(None).cast(t).alias(n) for n, t in _HEAD_FIELDS])
+        hd = hd.select(
+            *[(F.col("product_id") if f.name == "product_id" else F.lit(None).cast(f.dataType)).alias(f.name)
+              for f in pass_fields],
+            "_chunk", F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_key"),
+            *[F.col(n).cast(t).alias(n) for n, t in _HEAD_FIELDS])
+        return (ev.unionByName(hd).repartition(n_parts, "product_id", "_chunk")
                 .sortWithinPartitions("product_id", "_chunk", "_kind", *order_cols, "_key"))
 
-    openings = {}
-    if bounds:
-        stateful_keys = F.col("product_id").isin(list(bounds))
-        summaries = arrange(ev.filter(stateful_keys)).mapInArrow(
-            lambda it: _tabulate_batches(it, mode, hot, bounds), _SUMMARY_SPARK).collect()
-        by_product: dict[int, list] = {}
-        for r in summaries:
-            by_product.setdefault(r["product_id"], []).append(r)
-        for pid, rows in by_product.items():
-            lo, _hi = bounds[pid]
-            rows.sort(key=lambda r: r["chunk"])
-            bal = rows[0]["exit"] if rows[0]["chunk"] == 0 else hot[pid][2]
-            for r in rows:
-                if r["chunk"] == 0:
-                    continue
-                openings[(pid, r["chunk"])] = bal
-                bal = r["table"][bal - lo]
+    ev = events.filter(F.col("product_id").isNotNull())
+    heads = heads.withColumn("_chunk", F.lit(0).cast("long"))
+    hot = _hot_products(ev, order_cols[0], chunk_rows, run)
+    if hot.isEmpty():
+        ev = ev.withColumn("_chunk", F.lit(0).cast("long"))
+    else:
+        place = F.floor((epoch_seconds(order_cols[0]) - F.col("_t0")) / F.col("_width"))
+        ev = ev.join(hot, "product_id", "left").withColumn(
+            "_chunk", F.coalesce(place, F.lit(0)).cast("long")).drop("_t0", "_width")
+        chunk_heads = _chunk_heads(ev, heads, hot, arrange, mode, require_found, run)
+        heads = heads.join(hot.select("product_id"), "product_id", "left_anti").select(*_FACTS).unionByName(chunk_heads)
     out_fields = pass_fields + [T.StructField("stock_id", T.LongType()),
                                 T.StructField("balance_after", T.IntegerType())]
-    if mode == SALE:
+    if mode in (SALE, MIXED):
         out_fields.append(T.StructField("fulfilled", T.BooleanType()))
     else:
         out_fields += [T.StructField("outcome", T.StringType()),
                        T.StructField("second_deduction", T.BooleanType())]
-    out_fields = [f for f in out_fields if not (f.name == "stock_id" and "stock_id" in pass_names)]
     spark_schema = T.StructType(out_fields)
-    from pyspark.sql.pandas.types import to_arrow_schema
     arrow_schema = to_arrow_schema(spark_schema)
 
     def kernel(batches):
-        return _step_batches(batches, mode, require_found, pass_names, arrow_schema, hot, openings)
+        return _step_batches(batches, mode, require_found, pass_names, arrow_schema)
 
-    return arrange(ev.unionByName(hd)).mapInArrow(kernel, spark_schema)
+    return arrange(ev, heads).mapInArrow(kernel, spark_schema)
 
 
 def _lot_heads(lots: DataFrame) -> DataFrame:
@@ -448,3 +423,15 @@ def fold_orders(orders: DataFrame, products: DataFrame, lots: DataFrame,
     ``second_deduction`` (literal mode: deducted again when its sale is recorded)."""
     heads = _catalog_heads(products, lots, literal)
     return _run(orders, heads, "order_id", ["ordered_at"], ORDER_LITERAL if literal else ORDER)
+
+
+def fold_stock_events(events: DataFrame, products: DataFrame, lots: DataFrame) -> DataFrame:
+    """Settings, sales and orders (``event``, ``event_id``, product_id, quantity,
+    ``happened_at``) on each product's latest active lot, in order of time, kind
+    and id. A setting replaces the lot's quantity; a sale or order is taken from it
+    if it fits and its product is in the catalog. Adds ``stock_id``,
+    ``balance_after`` and ``fulfilled``."""
+    known = products.select("product_id", F.lit(True).alias("_known")).distinct()
+    heads = _lot_heads(lots).join(known, "product_id", "full").withColumn("_found", F.coalesce("_known", F.lit(False)))
+    keyed = events.withColumn("event_key", F.col("event_id") * 3 + F.col("event"))
+    return _run(keyed, heads.drop("_known"), "event_key", ["happened_at", "event"], MIXED).drop("event_key")

@@ -9,13 +9,13 @@ seq AS (SELECT s.*, l.stock_id, l.quantity AS opening,
 f AS (
   SELECT sale_id, product_id, stock_id, quantity, total, n, opening,
          CASE WHEN opening IS NULL THEN 0 >= quantity ELSE opening >= quantity END AS fulfilled,
-         CASE WHEN opening IS NULL THEN (CASE WHEN 0 >= quantity THEN -quantity ELSE 0 END)
+         CASE WHEN opening IS NULL THEN 0
               WHEN opening >= quantity THEN opening - quantity ELSE opening END AS b
   FROM seq WHERE n = 1
   UNION ALL
   SELECT q.sale_id, q.product_id, q.stock_id, q.quantity, q.total, q.n, q.opening,
          CASE WHEN q.opening IS NULL THEN 0 >= q.quantity ELSE f.b >= q.quantity END,
-         CASE WHEN q.opening IS NULL THEN (CASE WHEN 0 >= q.quantity THEN -q.quantity ELSE 0 END)
+         CASE WHEN q.opening IS NULL THEN 0
               WHEN f.b >= q.quantity THEN f.b - q.quantity ELSE f.b END
   FROM f JOIN seq q ON q.product_id = f.product_id AND q.n = f.n + 1)
 SELECT sale_id, product_id, stock_id, quantity, fulfilled, CAST(b AS INTEGER) AS balance_after FROM f
