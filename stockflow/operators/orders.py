@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.functions.columns import canon
 from stockflow.operators.fold import ACCEPTED, fold_orders
 
 ORDER_COLUMNS = ["order_id", "product_id", "quantity", "payment_method", "ordered_at"]
@@ -90,4 +91,4 @@ def order_sales(decided: DataFrame) -> DataFrame:
     return accepted(decided).select(
         F.col("order_id").alias("sale_id"), "product_id", "quantity",
         F.col("amount").alias("total"), F.col("ordered_at").alias("sold_at"),
-        F.lower(F.regexp_replace("payment_method", r"\s+", "")).alias("payment_method"))
+        canon("payment_method").alias("payment_method"))

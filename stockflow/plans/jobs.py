@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from stockflow.functions.columns import (
     LOW_STOCK_TEMPLATE, LOW_STOCK_THRESHOLD, canon, fits_money, in_domain, low_stock_message, reasons, ts_lit,
 )
-from stockflow.operators import catalog, lots as lot_ops, orders as order_ops, reports, retention, sales as sale_ops
+from stockflow.operators import (
+    catalog, lots as lot_ops, orders as order_ops, reports, retention, sales as sale_ops, stock_events as event_ops,
+)
+from stockflow.operators.fold import ORDER_EVENT, SALE_EVENT
 from stockflow.operators.ids import assign_ids, max_key
 from stockflow.operators.integrity import duplicated_keys
-from stockflow.schemas import MAX_TEXT, MOVEMENT_TYPES, SALES, STATUSES, WEEKLY_SALES
+from stockflow.schemas import CHANGE_ALERTS, MAX_TEXT, MOVEMENT_TYPES, SALES, STATUSES, WEEKLY_SALES
 from stockflow.sources.tables import append_rows, read_or_empty, write_snapshot
 
 
@@ -114,17 +117,31 @@ def ingest_sale_events(sale_events: DataFrame, products: DataFrame, sales_table:
 
 # Stock and sales ---------------------------------------------------------------------------
 
-def _alert_rows(alerts: DataFrame, key: list[str], start_after: int) -> DataFrame:
-    return assign_ids(alerts, "alert_id", key, start_after).select(
-        "alert_id", "product_id", "stock_id", "message", "alerted_at")
+def _log_alerts(alerts: DataFrame, key: list[str], log_table: str | None, out_dir: str) -> DataFrame:
+    """Append alerts to the change alert log in the order of ``key`` and return them.
+    Their ids continue after the log's largest, so runs never repeat an id. Without a
+    ``log_table`` the run starts a log of its own."""
+    log_table = log_table or f"{out_dir}/change_alert_log"
+    last = max_key(read_or_empty(alerts.sparkSession, log_table, CHANGE_ALERTS), "alert_id")
+    numbered = _write(out_dir, "change_alerts", assign_ids(alerts, "alert_id", key, last))
+    append_rows(numbered.select(CHANGE_ALERTS.fieldNames()), log_table)
+    return numbered
+
+
+def _with_status(products: DataFrame, status: DataFrame, out_dir: str) -> DataFrame:
+    """The next catalog: products in ``status`` take their new status, others stay."""
+    new = status.select("product_id", F.col("status").alias("_new"))
+    return _write(out_dir, "products", products.join(new, "product_id", "left").withColumn(
+        "status", F.coalesce("_new", "status")).select(products.columns))
 
 
 def record_sales(sale_events: DataFrame, lots: DataFrame, products: DataFrame, movements: DataFrame,
                  out_dir: str, threshold: int = LOW_STOCK_THRESHOLD, template: str = LOW_STOCK_TEMPLATE,
-                 literal_status: bool = False) -> JobResult:
+                 literal_status: bool = False, alert_log: str | None = None) -> JobResult:
     """Apply a batch of sales to stock: the fold runs once and is
-    written; the lot snapshot, movements, alerts, statuses and the sales rows are
-    all derived from that file."""
+    written; the lot snapshot, movements, alerts, statuses, the next catalog and the
+    sales rows are all derived from that file. ``alert_log`` is the table that
+    alerts are appended to."""
     applied = _write(out_dir, "_applied", sale_ops.fold_sales(sale_events, lots, products))
     closing = sale_ops.closing_balances(applied)
     lots_after = _write(out_dir, "stock_lots", sale_ops.lots_after_sales(lots, closing))
@@ -134,17 +151,19 @@ def record_sales(sale_events: DataFrame, lots: DataFrame, products: DataFrame, m
         F.coalesce("sold_at", "received_at").alias("moved_at"))
     moves = _write(out_dir, "movements", moves)
     alerts = sale_ops.sale_change_alerts(applied, products, threshold, template)
-    alerts = _write(out_dir, "change_alerts", _alert_rows(alerts, ["received_at", "sale_id"], 0))
+    alerts = _log_alerts(alerts, ["received_at", "sale_id"], alert_log, out_dir)
     status = _write(out_dir, "status", sale_ops.status_after_sales(products, lots_after, literal_status))
-    sales_rows = _write(out_dir, "sales", applied.select(*sale_ops.SALE_COLUMNS))
+    catalog_after = _with_status(products, status, out_dir)
+    sales_rows = _write(out_dir, "sales", sale_ops.conform_sales(applied))
     output = lots_after.select("stock_id", "product_id", "quantity", "touched")
     return JobResult(output, {"applied": applied, "stock_lots": lots_after, "movements": moves,
-                              "change_alerts": alerts, "status": status, "sales": sales_rows})
+                              "change_alerts": alerts, "status": status, "products": catalog_after,
+                              "sales": sales_rows})
 
 
 def process_orders(orders: DataFrame, products: DataFrame, lots: DataFrame, movements: DataFrame, sales: DataFrame,
                    out_dir: str, literal: bool = False, threshold: int = LOW_STOCK_THRESHOLD,
-                   template: str = LOW_STOCK_TEMPLATE) -> JobResult:
+                   template: str = LOW_STOCK_TEMPLATE, alert_log: str | None = None) -> JobResult:
     """Decide orders in order and post the accepted ones: lots deducted (once, or
     twice in literal mode), one sale each priced at the current
     price, their movements, change alerts for deductions below ``threshold`` and
@@ -155,7 +174,7 @@ def process_orders(orders: DataFrame, products: DataFrame, lots: DataFrame, move
                                          .alias("_closing"), F.max("ordered_at").alias("_stamp"))
     lots_after = _write(out_dir, "stock_lots", lots.join(last, "stock_id", "left").select(
         "stock_id", "product_id", F.coalesce("_closing", "quantity").cast("int").alias("quantity"),
-        "updated_at", "status", F.col("_closing").isNotNull().alias("touched")))
+        F.greatest("updated_at", "_stamp").alias("updated_at"), "status", F.col("_closing").isNotNull().alias("touched")))
     moves = assign_ids(order_ops.order_movements(decided, literal), "movement_id",
                        ["moved_at", "order_id", "step"], max_key(movements, "movement_id")).select(
         "movement_id", "product_id", "quantity_change", "movement_type", "moved_at")
@@ -163,33 +182,87 @@ def process_orders(orders: DataFrame, products: DataFrame, lots: DataFrame, move
     new_sales = order_ops.order_sales(decided).withColumnRenamed("sale_id", "order_id")
     new_sales = assign_ids(new_sales, "sale_id", ["sold_at", "order_id"], max_key(sales, "sale_id")).select(
         "sale_id", "order_id", "product_id", "quantity", "total", "sold_at", "payment_method")
-    new_sales = _write(out_dir, "sales", new_sales)
+    posted = _write(out_dir, "posted_orders", new_sales)
+    new_sales = _write(out_dir, "sales", posted.select(*sale_ops.SALE_COLUMNS))
     low = steps.filter(F.col("balance_after") < threshold).join(products.select("product_id", "name"),
                                                                 "product_id", "left")
     alerts = low.select("order_id", "step", "product_id", "stock_id",
                         low_stock_message("name", "balance_after", template).alias("message"),
                         F.col("ordered_at").alias("alerted_at"))
-    alerts = _write(out_dir, "change_alerts", _alert_rows(alerts, ["alerted_at", "order_id", "step"], 0))
+    alerts = _log_alerts(alerts, ["alerted_at", "order_id", "step"], alert_log, out_dir)
     status = _write(out_dir, "status", lot_ops.product_status(
         products, lots_after, lots_after.filter("touched").select("product_id"), literal))
+    catalog_after = _with_status(products, status, out_dir)
     output = decided.select("order_id", "product_id", "quantity", "outcome", "unit_price", "amount",
                             "balance_after", "stock_id")
     return JobResult(output, {"decided": decided, "stock_lots": lots_after, "movements": moves,
-                              "sales": new_sales, "change_alerts": alerts, "status": status})
+                              "posted_orders": posted, "sales": new_sales, "change_alerts": alerts,
+                              "status": status, "products": catalog_after})
 
 
 def apply_stock_updates(updates: DataFrame, lots: DataFrame, products: DataFrame, out_dir: str,
                         threshold: int = LOW_STOCK_THRESHOLD, template: str = LOW_STOCK_TEMPLATE,
-                        literal: bool = False) -> JobResult:
+                        literal: bool = False, alert_log: str | None = None) -> JobResult:
     """Set lots to absolute quantities, append a change alert per low setting and
-    refresh the status of every changed product."""
+    refresh the status of every changed product in the catalog."""
     changes = _write(out_dir, "_changes", lot_ops.set_stock(updates, lots))
     closing = _write(out_dir, "stock_lots", lot_ops.closing_lots(lots, changes))
     alerts = lot_ops.low_stock_change_alerts(changes, products, threshold, template)
-    alerts = _write(out_dir, "change_alerts", _alert_rows(alerts, ["alerted_at", "update_id", "stock_id"], 0))
+    alerts = _log_alerts(alerts, ["alerted_at", "update_id", "stock_id"], alert_log, out_dir)
     status = _write(out_dir, "status", lot_ops.product_status(products, closing, changes, literal))
     output = closing.select("stock_id", "product_id", "quantity", "updates")
-    return JobResult(output, {"stock_lots": closing, "change_alerts": alerts, "status": status})
+    return JobResult(output, {"stock_lots": closing, "change_alerts": alerts, "status": status,
+                              "products": _with_status(products, status, out_dir)})
+
+
+def replay_stock_events(sale_events: DataFrame, orders: DataFrame, updates: DataFrame, lots: DataFrame,
+                        products: DataFrame, movements: DataFrame, out_dir: str,
+                        alert_log: str | None = None) -> JobResult:
+    """Apply sales, orders and stock settings together, in time order, to one stock.
+
+    Writes the next lots and catalog, the sales rows (accepted orders become sales
+    with new ids), a movement for each sale and accepted order, the change alerts,
+    refused orders with their reason and sales of unknown products.
+    """
+    drawn = _write(out_dir, "_draws", event_ops.draws(sale_events, orders, updates, lots, products))
+    changes = _write(out_dir, "_changes", event_ops.lot_changes(updates, lots, drawn))
+    closing = _write(out_dir, "stock_lots", event_ops.lots_after(lots, changes))
+    status = _write(out_dir, "status", lot_ops.product_status(products, closing, changes))
+    catalog_after = _with_status(products, status, out_dir)
+    alerts = _log_alerts(event_ops.low_alerts(changes, products), [*event_ops.EVENT_ORDER, "stock_id"], alert_log, out_dir)
+
+    booked = drawn.filter(F.col("known") & ((F.col("event") == SALE_EVENT) | F.col("fulfilled")))
+    moves = assign_ids(booked.select(
+        *event_ops.EVENT_ORDER, "product_id", F.when(F.col("fulfilled"), -F.col("quantity")).otherwise(0).alias("quantity_change"),
+        F.when(F.col("fulfilled"), "sale").otherwise("adjustment").alias("movement_type"),
+        F.coalesce("sold_at", "happened_at").alias("moved_at")), "movement_id", event_ops.EVENT_ORDER, max_key(movements, "movement_id"))
+    moves = _write(out_dir, "movements", moves.select(movements.columns))
+    ordered = booked.filter(F.col("event") == ORDER_EVENT).join(products.select("product_id", "price"), "product_id").select(
+        "event_id", "product_id", "quantity", (F.col("price") * F.col("quantity")).try_cast("decimal(10,2)").alias("total"),
+        F.col("happened_at").alias("sold_at"), "payment_method")
+    ordered = assign_ids(ordered, "sale_id", ["sold_at", "event_id"], max_key(sale_events, "sale_id"))
+    sold = booked.filter(F.col("event") == SALE_EVENT).withColumnRenamed("event_id", "sale_id")
+    new_sales = _write(out_dir, "sales", sale_ops.conform_sales(sold).unionByName(sale_ops.conform_sales(ordered)))
+    refused = _write(out_dir, "refused_orders", event_ops.refused_orders(drawn))
+    known = products.select("product_id").distinct()
+    unknown = _write(out_dir, "quarantine", sale_ops.dedupe_sales(sale_events.join(known, "product_id", "left_anti")))
+
+    stored = catalog_after.select("product_id", F.col("status").alias("product_status"))
+    output = closing.select("stock_id", "product_id", "quantity", "changes").join(stored, "product_id", "left").select(
+        "stock_id", "product_id", "quantity", "changes", "product_status")
+    return JobResult(output, {"stock_lots": closing, "products": catalog_after, "status": status, "sales": new_sales,
+                              "movements": moves, "change_alerts": alerts, "refused_orders": refused, "quarantine": unknown})
+
+
+def change_alert_log(sale_events: DataFrame, orders: DataFrame, updates: DataFrame, lots: DataFrame,
+                     products: DataFrame, out_dir: str, alert_log: str | None = None) -> JobResult:
+    """Append the low-stock alerts of sales, orders and stock settings alike to the
+    change alert log, in the order in which they happened."""
+    drawn = _write(out_dir, "_draws", event_ops.draws(sale_events, orders, updates, lots, products))
+    changes = event_ops.lot_changes(updates, lots, drawn)
+    alerts = _log_alerts(event_ops.low_alerts(changes, products), [*event_ops.EVENT_ORDER, "stock_id"], alert_log, out_dir)
+    return JobResult(alerts.select("alert_id", "product_id", "stock_id", "quantity", "message", "alerted_at"),
+                     {"change_alerts": alerts})
 
 
 # Catalog -----------------------------------------------------------------------------------

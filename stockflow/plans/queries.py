@@ -231,7 +231,20 @@ def post_orders(spark, d):
     orders, products, lots, moves, sales = _t(spark, d, "order_requests", "products", "stock_lots",
                                               "stock_movements", "sale_events")
     res = jobs.process_orders(orders, products, lots, moves, sales, new_run_dir(spark, "post_orders"))
-    return res.tables["sales"]
+    return res.tables["posted_orders"]
+
+
+def replay_stock_events(spark, d):
+    sales, orders, updates, lots, products, moves = _t(spark, d, "sale_events", "order_requests", "stock_updates",
+                                                       "stock_lots", "products", "stock_movements")
+    return jobs.replay_stock_events(sales, orders, updates, lots, products, moves,
+                                    new_run_dir(spark, "replay_stock_events")).output
+
+
+def change_alert_log(spark, d):
+    sales, orders, updates, lots, products = _t(spark, d, "sale_events", "order_requests", "stock_updates",
+                                                "stock_lots", "products")
+    return jobs.change_alert_log(sales, orders, updates, lots, products, new_run_dir(spark, "change_alert_log")).output
 
 
 def post_orders_literal(spark, d):
