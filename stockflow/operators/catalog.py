@@ -90,19 +90,43 @@ def apply_product_edits(products: DataFrame, edits: DataFrame) -> tuple[DataFram
     return new, checked.filter(F.size("reasons") > 0).drop("_known")
 
 
+def _versions(base: DataFrame, edits: DataFrame) -> DataFrame:
+    """Version 0 from ``base`` (with ``valid_from``), then each valid edit of its
+    products as the next version from its ``edited_at``."""
+    ordered = in_key_order(edits, "product_id", ["edited_at", "edit_id"], "edited_at", position="version",
+                           following={"valid_to": "edited_at"})
+    edited = ordered.select("product_id", F.col("version").cast("int"), "name", "description", "price", "status",
+                            F.col("edited_at").alias("valid_from"), "valid_to", "edit_id")
+    first_edit = edits.groupBy("product_id").agg(F.min("edited_at").alias("valid_to"))
+    start = base.join(first_edit, "product_id", "left").select(
+        "product_id", F.lit(0).alias("version"), "name", "description", "price", "status", "valid_from", "valid_to",
+        F.lit(None).cast("long").alias("edit_id"))
+    return start.unionByName(edited)
+
+
 def product_versions(products: DataFrame, edits: DataFrame) -> DataFrame:
     """Version 0 is the catalog row; each valid edit of a known product is the
     next version from its ``edited_at``. ``valid_to`` is the next version's start."""
     checked = edit_reasons(edits, products).filter(F.size("reasons") == 0)
-    ordered = in_key_order(checked, "product_id", ["edited_at", "edit_id"], "edited_at", position="version",
-                           following={"valid_to": "edited_at"})
-    edited = ordered.select("product_id", F.col("version").cast("int"), "name", "description", "price", "status",
-                            F.col("edited_at").alias("valid_from"), "valid_to")
-    first_edit = checked.groupBy("product_id").agg(F.min("edited_at").alias("valid_to"))
-    base = products.join(first_edit, "product_id", "left").select(
-        "product_id", F.lit(0).alias("version"), "name", "description", "price", "status",
-        F.col("registered_at").alias("valid_from"), "valid_to")
-    return base.unionByName(edited)
+    return _versions(products.withColumnRenamed("registered_at", "valid_from"), checked).drop("edit_id")
+
+
+def changed_versions(products: DataFrame, edits: DataFrame, history: DataFrame) -> DataFrame:
+    """All versions of the products that ``edits`` or the catalog add something to.
+
+    ``history`` holds the versions so far with the ``edit_id`` of each. Edits that it
+    has already are left out; a late one takes its place in time, which renumbers
+    the versions after it. Version 0 stays as first stored.
+    """
+    valid = edit_reasons(edits, products).filter(F.size("reasons") == 0)
+    fresh = valid.join(history.select("edit_id"), "edit_id", "left_anti")
+    new = products.join(history.select("product_id"), "product_id", "left_anti").withColumnRenamed("registered_at", "valid_from")
+    changed = fresh.select("product_id").union(new.select("product_id")).distinct()
+    known = history.join(changed, "product_id", "left_semi")
+    columns = ["product_id", "name", "description", "price", "status"]
+    earlier = known.filter(F.col("version") > 0).select(*columns, "edit_id", F.col("valid_from").alias("edited_at"))
+    base = known.filter(F.col("version") == 0).select(*columns, "valid_from").unionByName(new.select(*columns, "valid_from"))
+    return _versions(base, earlier.unionByName(fresh.select(earlier.columns)))
 
 
 def duplicate_product_names(products: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from stockflow.functions.columns import is_active
 from stockflow.operators.lots import latest_active_lot
-from stockflow.operators.sequence import epoch_seconds
+from stockflow.operators.sequence import time_chunks
 from stockflow.sources.tables import write_snapshot
 from stockflow.sources.warehouse import new_run_dir
 
@@ -291,23 +291,13 @@ def _follow(chunks: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(rows, schema=chunks.schema)
 
 
-def _hot_products(ev: DataFrame, time_col: str, chunk_rows: int, run: str) -> DataFrame:
-    """First second and chunk width of the products with more than ``chunk_rows``
-    events. Written, so that the join with the events is planned by its size."""
-    at = epoch_seconds(time_col)
-    stats = ev.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("_t0"), F.max(at).alias("_t1"))
-    width = F.ceil((F.col("_t1") - F.col("_t0") + 1) * F.lit(chunk_rows) / F.col("n")).cast("long")
-    return write_snapshot(stats.filter(F.col("n") > chunk_rows).select("product_id", "_t0", width.alias("_width")),
-                          f"{run}/hot_products")
-
-
-def _chunk_heads(ev: DataFrame, heads: DataFrame, hot: DataFrame, arrange, mode: str, require_found: bool,
-                 run: str) -> DataFrame:
+def _chunk_heads(ev: DataFrame, heads: DataFrame, hot: DataFrame, arrange, mode: str, require_found: bool) -> DataFrame:
     """Header rows for every chunk of the hot products, with its exact opening."""
-    rows = write_snapshot(ev.join(hot.select("product_id"), "product_id", "left_semi"), f"{run}/hot_events")
+    run = new_run_dir(ev.sparkSession, "stock_fold")
+    rows = write_snapshot(ev.join(hot, "product_id", "left_semi"), f"{run}/hot_events")
     sums = rows.groupBy("product_id", "_chunk").agg(F.sum("quantity").alias("units"))
     first = hot.select("product_id", F.lit(0).cast("long").alias("_chunk")).join(sums, ["product_id", "_chunk"], "full")
-    facts = heads.join(hot.select("product_id"), "product_id", "left_semi").drop("_chunk")
+    facts = heads.join(hot, "product_id", "left_semi").drop("_chunk")
     unknown = {"from_open": "int", "closing": "int", "refused": "long", "settings": "long", "settled": "boolean"}
     chunks = first.join(facts, "product_id", "left").select(
         *_FACTS, F.coalesce("units", F.lit(0)).alias("units"), *[F.lit(None).cast(t).alias(c) for c, t in unknown.items()])
@@ -340,7 +330,6 @@ def _run(events: DataFrame, heads: DataFrame, key: str, order_cols: list[str], m
     pass_fields = [f for f in events.schema.fields]
     pass_names = [f.name for f in pass_fields]
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    run = new_run_dir(spark, "stock_fold")
 
     def arrange(ev: DataFrame, hd: DataFrame) -> DataFrame:
         """Events and header rows together, sorted within (product, chunk)."""
@@ -356,15 +345,10 @@ def _run(events: DataFrame, heads: DataFrame, key: str, order_cols: list[str], m
 
     ev = events.filter(F.col("product_id").isNotNull())
     heads = heads.withColumn("_chunk", F.lit(0).cast("long"))
-    hot = _hot_products(ev, order_cols[0], chunk_rows, run)
-    if hot.isEmpty():
-        ev = ev.withColumn("_chunk", F.lit(0).cast("long"))
-    else:
-        place = F.floor((epoch_seconds(order_cols[0]) - F.col("_t0")) / F.col("_width"))
-        ev = ev.join(hot, "product_id", "left").withColumn(
-            "_chunk", F.coalesce(place, F.lit(0)).cast("long")).drop("_t0", "_width")
-        chunk_heads = _chunk_heads(ev, heads, hot, arrange, mode, require_found, run)
-        heads = heads.join(hot.select("product_id"), "product_id", "left_anti").select(*_FACTS).unionByName(chunk_heads)
+    ev, hot = time_chunks(ev, "product_id", order_cols[0], chunk_rows)
+    if hot is not None:
+        chunk_heads = _chunk_heads(ev, heads, hot, arrange, mode, require_found)
+        heads = heads.join(hot, "product_id", "left_anti").select(*_FACTS).unionByName(chunk_heads)
     out_fields = pass_fields + [T.StructField("stock_id", T.LongType()),
                                 T.StructField("balance_after", T.IntegerType())]
     if mode in (SALE, MIXED):

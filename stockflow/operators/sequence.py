@@ -6,19 +6,20 @@ many rows (the chunk width comes from the key's count and time span). Windows
 run per ``(key, chunk)``; a small per-chunk summary of the hot keys only (row
 count, first and last values; one row per chunk) then carries positions and
 boundary values across chunks. Keys below the limit take one chunk and need no
-summary.
+summary. Hot keys and summaries are written as tables, so that Spark plans their
+joins by their size.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.sources.tables import write_snapshot
+from stockflow.sources.warehouse import new_run_dir
+
 CHUNK_ROWS_CONF = "stockflow.sequence.chunkRows"
 DEFAULT_CHUNK_ROWS = 2_000_000
-MAX_HOT_KEYS = 100_000
 
 
 def epoch_seconds(c: str) -> F.Column:
@@ -36,27 +37,23 @@ def _ordinal(df: DataFrame, c: str) -> F.Column:
     return F.col(c).cast("long")
 
 
-def time_chunks(df: DataFrame, key: str, ts_col: str, chunk_rows: int) -> tuple[DataFrame, list]:
+def time_chunks(df: DataFrame, key: str, ts_col: str, chunk_rows: int | None = None) -> tuple[DataFrame, DataFrame | None]:
     """``df`` with ``_chunk``: 0 for ordinary keys, the chunk of ``ts_col`` (a
     timestamp or a number) for keys with more than ``chunk_rows`` rows. Also
-    returns the hot keys, at most rows / ``chunk_rows`` of them."""
+    returns the hot keys, None if there are none."""
+    spark = df.sparkSession
+    chunk_rows = chunk_rows or int(spark.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
     pos = _ordinal(df, ts_col)
     stats = (df.filter(F.col(ts_col).isNotNull()).groupBy(key)
              .agg(F.count(F.lit(1)).alias("_n"), F.min(pos).alias("_t0"), F.max(pos).alias("_t1"))
-             .filter(F.col("_n") > chunk_rows).collect())
-    if not stats:
-        return df.withColumn("_chunk", F.lit(0).cast("long")), []
-    if len(stats) > MAX_HOT_KEYS:
-        raise ValueError(f"{len(stats)} keys exceed {chunk_rows} rows; raise {CHUNK_ROWS_CONF}")
-    params = [(r[key], int(r["_t0"]), max(1, math.ceil((r["_t1"] - r["_t0"] + 1) * chunk_rows / r["_n"])))
-              for r in stats]
-    spark = df.sparkSession
-    key_type = df.schema[key].dataType.simpleString()
-    chunking = F.broadcast(spark.createDataFrame(params, f"{key} {key_type}, _t0 long, _width long"))
-    out = df.join(chunking, key, "left").withColumn(
-        "_chunk", F.coalesce(F.floor((pos - F.col("_t0")) / F.col("_width")),
-                             F.lit(0)).cast("long")).drop("_t0", "_width")
-    return out, [p[0] for p in params]
+             .filter(F.col("_n") > chunk_rows))
+    width = F.ceil((F.col("_t1") - F.col("_t0") + 1) * F.lit(chunk_rows) / F.col("_n")).cast("long")
+    hot = write_snapshot(stats.select(key, "_t0", width.alias("_width")), f"{new_run_dir(spark, 'hot_keys')}/keys")
+    if hot.isEmpty():
+        return df.withColumn("_chunk", F.lit(0).cast("long")), None
+    place = F.floor((pos - F.col("_t0")) / F.col("_width"))
+    chunked = df.join(hot, key, "left").withColumn("_chunk", F.coalesce(place, F.lit(0)).cast("long")).drop("_t0", "_width")
+    return chunked, hot.select(key)
 
 
 def in_key_order(df: DataFrame, key: str, order_cols: list[str], ts_col: str, position: str | None = None,
@@ -67,8 +64,6 @@ def in_key_order(df: DataFrame, key: str, order_cols: list[str], ts_col: str, po
     previous row, NULL for the first) and ``following[out]`` (in the next row,
     NULL for the last). ``ts_col``, the first order column, must not be NULL."""
     previous, following = previous or {}, following or {}
-    spark = df.sparkSession
-    chunk_rows = chunk_rows or int(spark.conf.get(CHUNK_ROWS_CONF, str(DEFAULT_CHUNK_ROWS)))
     x, hot = time_chunks(df, key, ts_col, chunk_rows)
     w = Window.partitionBy(key, "_chunk").orderBy(*order_cols)
     x = x.withColumn("_rn", F.row_number().over(w))
@@ -76,12 +71,12 @@ def in_key_order(df: DataFrame, key: str, order_cols: list[str], ts_col: str, po
         x = x.withColumn(out, F.lag(c).over(w))
     for out, c in following.items():
         x = x.withColumn(out, F.lead(c).over(w))
-    if not hot:
+    if hot is None:
         if position:
             x = x.withColumn(position, F.col("_rn"))
         return x.drop("_rn", "_chunk")
     order = F.struct(*order_cols)
-    summary = x.filter(F.col(key).isin(hot)).groupBy(key, "_chunk").agg(
+    summary = x.join(hot, key, "left_semi").groupBy(key, "_chunk").agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.max_by(c, order).alias(f"_last_{out}") for out, c in previous.items()],
         *[F.min_by(c, order).alias(f"_first_{out}") for out, c in following.items()])
@@ -92,7 +87,8 @@ def in_key_order(df: DataFrame, key: str, order_cols: list[str], ts_col: str, po
         summary = summary.withColumn(f"_last_{out}", F.lag(f"_last_{out}").over(cw))
     for out in following:
         summary = summary.withColumn(f"_first_{out}", F.lead(f"_first_{out}").over(cw))
-    x = x.join(F.broadcast(summary), [key, "_chunk"], "left")
+    summary = write_snapshot(summary, f"{new_run_dir(df.sparkSession, 'key_chunks')}/chunks")
+    x = x.join(summary, [key, "_chunk"], "left")
     if position:
         x = x.withColumn(position, F.coalesce("_before", F.lit(0)) + F.col("_rn"))
     for out in previous:
@@ -101,3 +97,24 @@ def in_key_order(df: DataFrame, key: str, order_cols: list[str], ts_col: str, po
         x = x.withColumn(out, F.when(F.col("_rn") == F.col("_n"), F.col(f"_first_{out}")).otherwise(F.col(out)))
     return x.drop("_rn", "_chunk", "_n", "_before", *[f"_last_{o}" for o in previous],
                   *[f"_first_{o}" for o in following])
+
+
+def last_known(df: DataFrame, key: str, order_cols: list[str], ts_col: str, value: str, out: str,
+               copies: list[str] | None = None, chunk_rows: int | None = None) -> DataFrame:
+    """Add ``out``: the last value of ``value`` that is not NULL up to the row, within
+    its key in ``order_cols`` order. With rows of two tables in ``df``, this is an
+    as-of join in one sorted pass. Of rows equal in ``copies``, which must sort next
+    to each other, only the first is kept."""
+    x, hot = time_chunks(df, key, ts_col, chunk_rows)
+    w = Window.partitionBy(key, "_chunk").orderBy(*order_cols)
+    x = x.withColumn(out, F.last(value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    if copies:
+        same = F.struct(*copies)
+        x = x.withColumn("_again", same.eqNullSafe(F.lag(same).over(w))).filter(~F.col("_again")).drop("_again")
+    if hot is None:
+        return x.drop("_chunk")
+    found = x.join(hot, key, "left_semi").groupBy(key, "_chunk").agg(F.max_by(out, F.struct(*order_cols)).alias("_last"))
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    found = found.select(key, "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    found = write_snapshot(found, f"{new_run_dir(df.sparkSession, 'key_chunks')}/chunks")
+    return x.join(found, [key, "_chunk"], "left").withColumn(out, F.coalesce(out, "_carried")).drop("_chunk", "_carried")

@@ -19,14 +19,20 @@ from stockflow.functions.columns import (
     LOW_STOCK_TEMPLATE, LOW_STOCK_THRESHOLD, canon, fits_money, in_domain, low_stock_message, reasons, ts_lit,
 )
 from stockflow.operators import (
-    catalog, lots as lot_ops, orders as order_ops, reports, retention, sales as sale_ops, stock_events as event_ops,
+    catalog, lots as lot_ops, merging, orders as order_ops, reports, retention, sales as sale_ops, stock_events as event_ops,
 )
 from stockflow.operators.fold import ORDER_EVENT, SALE_EVENT
 from stockflow.operators.ids import assign_ids, max_key
 from stockflow.operators.integrity import duplicated_keys
-from stockflow.schemas import CHANGE_ALERTS, MAX_TEXT, MOVEMENT_TYPES, SALES, STATUSES, WEEKLY_SALES
+from stockflow.schemas import (
+    CHANGE_ALERTS, MAX_TEXT, MOVEMENT_TYPES, PRODUCT_VERSIONS, SALES, STATUSES, WEEKLY_SALES,
+)
+from stockflow.sources.committed import commit_batch, commits, read_newest
 from stockflow.sources.tables import append_rows, read_or_empty, write_snapshot
 
+# Parts of the stored version history; a run rewrites those with changed products.
+HISTORY_PARTS = 64
+
 
 @dataclass
 class JobResult:
@@ -286,16 +292,36 @@ def apply_product_edits(edits: DataFrame, products: DataFrame, out_dir: str) ->
     return JobResult(new, {"products": new, "skipped": skipped})
 
 
+def merge_duplicate_products(products: DataFrame, lots: DataFrame, sale_events: DataFrame, movements: DataFrame,
+                             scan_alerts: DataFrame, out_dir: str) -> JobResult:
+    """Merge products of the same name into the one with the smallest id. Writes
+    which product went into which, the next catalog, and the lots, sales, movements
+    and scan alerts with the new product ids."""
+    merged = _write(out_dir, "merged_products", merging.merged_products(products))
+    kept = _write(out_dir, "products", products.join(merged, "product_id", "left_anti"))
+    tables = {name: _write(out_dir, name, merging.renamed(df, merged)) for name, df in (
+        ("stock_lots", lots), ("sale_events", sale_events), ("stock_movements", movements), ("scan_alert_log", scan_alerts))}
+    return JobResult(merging.merge_summary(kept, merged, *tables.values()), {"merged_products": merged, "products": kept, **tables})
+
+
 def product_versions(products: DataFrame, edits: DataFrame, history_table: str, out_dir: str) -> JobResult:
-    """Rebuild the version history of the products in this batch and write the
-    history table: rows of changed products are replaced, others kept."""
+    """Bring the version history up to date with a batch of edits.
+
+    The history is stored in ``HISTORY_PARTS`` parts by a hash of the product. A run
+    writes only the parts that hold a changed product; without changes it writes
+    nothing. The output holds all versions.
+    """
     spark = products.sparkSession
-    fresh = catalog.product_versions(products, edits)
-    fresh = _write(out_dir, "_versions", fresh)
-    old = read_or_empty(spark, history_table, fresh.schema)
-    kept = old.join(fresh.select("product_id").distinct(), "product_id", "left_anti")
-    history = _write(out_dir, "product_versions", kept.unionByName(fresh))
-    return JobResult(fresh, {"product_versions": history})
+    part = F.pmod(F.xxhash64("product_id"), F.lit(HISTORY_PARTS)).cast("int")
+    old = read_newest(spark, history_table, "versions", PRODUCT_VERSIONS, "part").drop("batch_id")
+    changed = _write(out_dir, "changed_versions", catalog.changed_versions(products, edits, old).withColumn("part", part))
+    parts = [r["part"] for r in changed.select("part").distinct().collect()]
+    if parts:
+        kept = old.filter(F.col("part").isin(parts)).join(changed.select("product_id").distinct(), "product_id", "left_anti")
+        commit_batch(spark, history_table, max(commits(spark, history_table), default=-1) + 1,
+                     {"versions": kept.unionByName(changed)}, "part")
+    history = read_newest(spark, history_table, "versions", PRODUCT_VERSIONS, "part")
+    return JobResult(history.drop("part", "edit_id", "batch_id"), {"product_versions": history, "changed_versions": changed})
 
 
 # Scheduled jobs ----------------------------------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.columns import is_inactive
 from stockflow.operators import (
-    catalog, integrity, lots as lot_ops, orders as order_ops, planning, reports, retention,
+    catalog, integrity, lots as lot_ops, orders as order_ops, planning, prices, reports, retention,
     sales as sale_ops, sketches,
 )
 from stockflow.operators.ids import max_key
@@ -89,6 +89,13 @@ def similar_product_names(spark, d):
     return catalog.similar_product_names(_t(spark, d, "products"))
 
 
+def merge_duplicate_products(spark, d):
+    products, lots, sales, moves, alerts = _t(spark, d, "products", "stock_lots", "sale_events", "stock_movements",
+                                              "scan_alert_log")
+    return jobs.merge_duplicate_products(products, lots, sales, moves, alerts,
+                                         new_run_dir(spark, "merge_duplicate_products")).output
+
+
 def product_versions(spark, d):
     products, edits = _t(spark, d, "products", "product_edits")
     run = new_run_dir(spark, "product_versions")
@@ -100,6 +107,16 @@ def price_changes(spark, d):
     return catalog.price_changes(catalog.product_versions(products, edits))
 
 
+def sales_by_price_period(spark, d):
+    products, edits, sales = _t(spark, d, "products", "product_edits", "sale_events")
+    return prices.sales_by_price_period(products, edits, sales)
+
+
+def discount_report(spark, d):
+    products, edits, sales = _t(spark, d, "products", "product_edits", "sale_events")
+    return prices.discount_report(products, edits, sales)
+
+
 def assign_product_ids(spark, d):
     requests, products = _t(spark, d, "new_products", "products")
     return catalog.assign_product_ids(requests, max_key(products, "product_id"))

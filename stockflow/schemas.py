@@ -79,6 +79,11 @@ WEEKLY_SALES = _schema(
     ("units_sold", LONG), ("sale_count", LONG),
 )
 
+PRODUCT_VERSIONS = _schema(
+    ("product_id", LONG), ("version", INT), ("name", STR), ("description", STR), ("price", MONEY),
+    ("status", STR), ("valid_from", TS), ("valid_to", TS), ("edit_id", LONG), ("part", INT),
+)
+
 # Clean tables by name, and the defaults that fill a column a writer omits.
 TABLES = {
     "products": PRODUCTS, "stock_lots": LOTS, "sales": SALES, "stock_movements": MOVEMENTS,

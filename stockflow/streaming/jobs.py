@@ -1,16 +1,19 @@
 """Structured Streaming jobs over the sales, order and stock-setting feeds.
 
 Every job reads a file stream, keeps its progress in a checkpoint folder and
-writes through ``foreachBatch`` into ``<sink>/batch_id=<n>``. A micro-batch that
-is re-run after a failure finds its committed output (the writer's success
-marker) and writes nothing again, so each batch lands once and nothing is ever
-overwritten. Final results are read back from the sink.
+writes through ``foreachBatch`` into the tables of its sink, all of which one mark
+commits together (see ``stockflow.sources.committed``). A micro-batch that is run
+again after a failure writes anew if its mark is missing and nothing otherwise, so
+each batch lands once. Results are read back with ``read_sink``.
 
 * Ordered stock state (sales, orders, lot settings) is ``applyInPandasWithState``
   keyed by ``product_id``; it reuses the batch fold's kernel, keeps one balance
   (or the product's lot quantities) per product and never times out. The last
-  processed key is part of the state, so a redelivered or replayed row is
-  skipped, which keeps restarts exact for a stream in processing order.
+  processed key is part of the state, so redelivered copies are not applied again.
+  Rows that arrive after later ones of their product were applied are not applied
+  either; they are kept apart, and ``late_rows`` lists those that are no copies.
+* The last setting of a lot and their number do not depend on the order of arrival,
+  so the lot snapshot is a plain streaming aggregate.
 * Windowed totals use a watermark on the week or day start, with a delay longer
   than the feed's lateness bound, and ``update`` output: a late sale re-emits
   its window's corrected total, and the latest emission per window is final.
@@ -28,12 +31,15 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from stockflow.functions.columns import canon, is_active, low_stock_message, week_start
+from stockflow.functions.columns import LOW_STOCK_THRESHOLD, is_active, low_stock_message, week_start
 from stockflow.operators import fold as fold_ops
+from stockflow.operators.ids import assign_ids, max_key
 from stockflow.operators.lots import set_stock
+from stockflow.operators.orders import order_sales
 from stockflow.operators.reports import payment_group
-from stockflow.operators.sales import accepted_sales, sale_rejections
-from stockflow.schemas import RAW
+from stockflow.operators.sales import accepted_sales, movements_of, sale_rejections
+from stockflow.schemas import RAW, SALES
+from stockflow.sources.committed import commit_batch, read_batches
 from stockflow.sources.warehouse import ensure_checkpoint_dir
 
 LATENESS_DAYS = 45
@@ -49,22 +55,17 @@ def _run(stream_writer, checkpoint: str):
     return query
 
 
-def write_batch(df: DataFrame, path: str) -> None:
-    """Write one micro-batch's rows to ``path`` unless an earlier attempt of the
-    same batch already committed there."""
-    spark = df.sparkSession
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    if marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
-        return
-    df.write.mode("append").parquet(path)
-
-
-def _sink(path: str):
+def _sink(path: str, table: str = "rows"):
     def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, f"{path}/batch_id={batch_id}")
+        commit_batch(df.sparkSession, path, batch_id, {table: df})
     return write
 
 
+def read_sink(spark: SparkSession, path: str, schema: str, table: str = "rows") -> DataFrame:
+    """All committed rows of one of a sink's tables, with their ``batch_id``."""
+    return read_batches(spark, path, table, T._parse_datatype_string(schema))
+
+
 def _static(df: DataFrame) -> DataFrame:
     """Materialize the static side of a stream-static join once, in the
     checkpoint folder, so micro-batches read it instead of recomputing it."""
@@ -72,15 +73,6 @@ def _static(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All micro-batch outputs of a sink; empty with ``schema`` before the first."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return spark.createDataFrame([], schema.add("batch_id", T.LongType()))
-    return spark.read.parquet(path)
-
-
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """The last emitted row of each key (greatest ``batch_id``)."""
     values = [c for c in df.columns if c not in keys and c != "batch_id"]
@@ -90,18 +82,18 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 # Ingest ------------------------------------------------------------------------------------
 
-def ingest_sales_stream(spark: SparkSession, source_dir: str, products: DataFrame, sales_table: str,
-                        quarantine: str, checkpoint: str, max_files: int = 1):
-    """Validate the sales feed as it arrives; accepted sales go to
-    ``sales_table``, rejected ones with reasons to ``quarantine``. Copies of a
+def ingest_sales_stream(spark: SparkSession, source_dir: str, products: DataFrame, sink: str, checkpoint: str,
+                        max_files: int = 1):
+    """Validate the sales feed as it arrives; accepted sales go to the sink's
+    ``sales``, rejected ones with reasons to its ``quarantine``. Copies of a
     sale id are dropped across micro-batches by the dedupe state, however far
     apart they arrive."""
     stream = file_stream(spark, source_dir, "sale_events", max_files).dropDuplicates(["sale_id"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
         checked = sale_rejections(batch, products).persist()
-        write_batch(accepted_sales(checked), f"{sales_table}/batch_id={batch_id}")
-        write_batch(checked.filter(F.size("reasons") > 0), f"{quarantine}/batch_id={batch_id}")
+        commit_batch(spark, sink, batch_id, {"sales": accepted_sales(checked),
+                                             "quarantine": checked.filter(F.size("reasons") > 0)})
         checked.unpersist()
 
     return _run(stream.writeStream.foreachBatch(each), checkpoint)
@@ -119,7 +111,7 @@ def _state_fold(mode: str, order_col: str, key_col: str, pass_fields: list[T.Str
     State: ``(has_state, balance, last_ts, last_key)``. The first micro-batch of
     a product opens its balance from the static header columns; later ones from
     the state. Rows at or before the last processed ``(order_col, key_col)`` are
-    replays and are skipped.
+    copies or late; they come out without a stock result.
     """
     arrow_out = to_arrow_schema(out_schema)
     pass_names = [f.name for f in pass_fields]
@@ -133,6 +125,8 @@ def _state_fold(mode: str, order_col: str, key_col: str, pass_fields: list[T.Str
         if state.exists:
             _, balance, last_ts, last_key = state.get
             keep = (ts > last_ts) | ((ts == last_ts) & (pdf[key_col] > last_key))
+            if not keep.all():
+                yield pdf.loc[~keep, pass_names].reindex(columns=out_schema.fieldNames())
             pdf, ts = pdf[keep], ts[keep]
         else:
             balance = pdf["_open"].iloc[0]
@@ -182,26 +176,32 @@ def record_sales_stream(spark: SparkSession, source_dir: str, products: DataFram
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(batch, f"{sink}/applied/batch_id={batch_id}")
-        write_batch(batch.select("sale_id", "product_id",
-                     F.when(F.col("fulfilled"), -F.col("quantity")).otherwise(0).cast("int").alias("quantity_change"),
-                     F.when(F.col("fulfilled"), "sale").otherwise("adjustment").alias("movement_type"),
-                     F.coalesce("sold_at", "received_at").alias("moved_at")),
-                    f"{sink}/movements/batch_id={batch_id}")
-        write_batch(batch.filter(F.col("fulfilled") & F.col("stock_id").isNotNull() & (F.col("balance_after") < 10)) \
-            .join(names, "product_id", "left") \
-            .select("sale_id", "product_id", "stock_id", low_stock_message("name", "balance_after").alias("message"),
-                    F.coalesce("sold_at", "received_at").alias("alerted_at")),
-                    f"{sink}/change_alerts/batch_id={batch_id}")
+        applied_now = batch.filter("fulfilled IS NOT NULL")
+        moved_at = F.coalesce("sold_at", "received_at")
+        low = F.col("fulfilled") & F.col("stock_id").isNotNull() & (F.col("balance_after") < LOW_STOCK_THRESHOLD)
+        commit_batch(spark, sink, batch_id, {
+            "applied": applied_now,
+            "skipped": batch.filter("fulfilled IS NULL").select("sale_id", "product_id", "received_at"),
+            "movements": movements_of(applied_now.withColumn("moved_at", moved_at), "moved_at"),
+            "change_alerts": applied_now.filter(low).join(names, "product_id", "left").select(
+                "sale_id", "product_id", "stock_id", low_stock_message("name", "balance_after").alias("message"),
+                moved_at.alias("alerted_at"))})
         batch.unpersist()
 
     return _run(applied.writeStream.foreachBatch(each), checkpoint)
 
 
+def late_rows(skipped: DataFrame, applied: DataFrame, key: str) -> DataFrame:
+    """Skipped rows that are no copies: they came after later ones of their product
+    had been applied, so their effect on the stock is still to be settled."""
+    return skipped.join(applied.select(key), key, "left_anti").dropDuplicates([key])
+
+
 def decide_orders_stream(spark: SparkSession, source_dir: str, products: DataFrame, lots: DataFrame,
-                         sink: str, checkpoint: str, max_files: int = 1):
-    """Decide streamed orders against running balances; every decision goes to
-    ``sink/decided`` and accepted orders to ``sink/sales``."""
+                         last_sale_id: int, sink: str, checkpoint: str, max_files: int = 1):
+    """Decide streamed orders against running balances; every decision goes to the
+    sink's ``decided`` and accepted orders, with new sale ids after ``last_sale_id``,
+    to its ``sales``."""
     heads = _static(fold_ops._catalog_heads(products, lots, False))
     stream = file_stream(spark, source_dir, "order_requests", max_files).filter(F.col("product_id").isNotNull())
     pass_fields = list(RAW["order_requests"].fields)
@@ -216,17 +216,39 @@ def decide_orders_stream(spark: SparkSession, source_dir: str, products: DataFra
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(batch, f"{sink}/decided/batch_id={batch_id}")
-        write_batch(batch.filter(F.col("outcome") == fold_ops.ACCEPTED).join(prices, "product_id", "left").select(
-            F.col("order_id").alias("sale_id"), "product_id", "quantity",
-            (F.col("unit_price") * F.col("quantity")).try_cast("decimal(10,2)").alias("total"),
-            F.col("ordered_at").alias("sold_at"), canon("payment_method").alias("payment_method"),
-        ), f"{sink}/sales/batch_id={batch_id}")
+        now = batch.filter("outcome IS NOT NULL")
+        posted = order_sales(now.join(prices, "product_id", "left").withColumn(
+            "amount", (F.col("unit_price") * F.col("quantity")).try_cast("decimal(10,2)"))).withColumnRenamed("sale_id", "order_id")
+        last = max(last_sale_id, max_key(read_batches(spark, sink, "sales", SALES), "sale_id"))
+        commit_batch(spark, sink, batch_id, {
+            "decided": now, "skipped": batch.filter("outcome IS NULL").select("order_id", "product_id", "ordered_at"),
+            "sales": assign_ids(posted, "sale_id", ["sold_at", "order_id"], last).select(SALES.fieldNames())})
         batch.unpersist()
 
     return _run(decided.writeStream.foreachBatch(each), checkpoint)
 
 
+def apply_stock_updates_stream(spark: SparkSession, source_dir: str, lots: DataFrame, sink: str, checkpoint: str,
+                               max_files: int = 1):
+    """Keep each lot's last setting and the number of its settings. The state is one
+    row for each lot that was set, whatever the order of arrival."""
+    changes = set_stock(file_stream(spark, source_dir, "stock_updates", max_files), lots)
+    last = F.max_by(F.struct("quantity", "changed_at"), F.struct("changed_at", "update_id"))
+    kept = changes.groupBy("stock_id").agg(last.alias("last"), F.count(F.lit(1)).alias("updates")).select(
+        "stock_id", "last.quantity", "last.changed_at", "updates")
+    return _run(kept.writeStream.outputMode("update").foreachBatch(_sink(sink)), checkpoint)
+
+
+def lots_from_updates(lots: DataFrame, kept: DataFrame) -> DataFrame:
+    """The lot snapshot after the streamed settings, lots never set included;
+    ``kept`` is the newest row per lot of ``apply_stock_updates_stream``."""
+    new = kept.select("stock_id", F.col("quantity").alias("_new"), "changed_at", "updates")
+    return lots.join(new, "stock_id", "left").select(
+        "stock_id", "product_id", F.coalesce("_new", "quantity").alias("quantity"),
+        F.greatest("updated_at", "changed_at").alias("updated_at"), "status",
+        F.coalesce("updates", F.lit(0)).cast("long").alias("updates"))
+
+
 def low_stock_alerts_stream(spark: SparkSession, source_dir: str, lots: DataFrame, products: DataFrame,
                             sink: str, checkpoint: str, threshold: int = 10, max_files: int = 1):
     """A change alert for every streamed setting that leaves a lot below

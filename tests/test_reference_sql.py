@@ -54,7 +54,8 @@ def test_folds_split_into_small_chunks(spark, odd_dir, name):
         spark.conf.unset(CHUNK_ROWS_CONF)
 
 
-@pytest.mark.parametrize("name", ["low_stock_crossings", "product_versions", "price_changes"])
+@pytest.mark.parametrize("name", ["low_stock_crossings", "product_versions", "price_changes", "discount_report",
+                                  "sales_by_price_period"])
 def test_sequences_split_into_small_chunks(spark, odd_dir, name):
     from stockflow.operators.sequence import CHUNK_ROWS_CONF
     spark.conf.set(CHUNK_ROWS_CONF, "3")
