@@ -3,10 +3,12 @@ data (the failing rows with every reason) rather than as failed statements."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.columns import fits_money, in_domain, reasons
+from stockflow.functions.columns import fits_money, in_domain, reasons, week_start
 from stockflow.schemas import MAX_TEXT, MOVEMENT_TYPES, PAYMENT_METHODS, STATUSES
 
 
@@ -46,12 +48,22 @@ def movement_rules():
     return [
         (F.col("product_id").isNull(), "product_id:null"),
         (F.col("quantity_change").isNull(), "quantity_change:null"),
-        (~in_domain("movement_type", MOVEMENT_TYPES), "movement_type:domain"),
+        (F.col("movement_type").isNull(), "movement_type:null"),
+        (_bad_domain("movement_type", MOVEMENT_TYPES), "movement_type:domain"),
     ]
 
 
+def scan_alert_rules():
+    return [(F.col("message").isNotNull() & (F.char_length("message") > MAX_TEXT), "message:length")]
+
+
+def weekly_rules():
+    whole = [(~F.col(c).between(-(1 << 31), (1 << 31) - 1), f"{c}:range") for c in ("units_sold", "sale_count")]
+    return [(F.col("revenue").isNull(), "revenue:null"), (F.col("revenue").isNotNull() & ~fits_money("revenue"), "revenue:range"), *whole]
+
+
 RULES = {"products": product_rules, "stock_lots": lot_rules, "sale_events": sale_rules,
-         "stock_movements": movement_rules}
+         "stock_movements": movement_rules, "scan_alert_log": scan_alert_rules, "weekly_sales": weekly_rules}
 KEYS = {"products": "product_id", "stock_lots": "stock_id", "sale_events": "sale_id",
         "stock_movements": "movement_id", "scan_alert_log": "alert_id"}
 
@@ -68,6 +80,22 @@ def check_columns(df: DataFrame, table: str) -> DataFrame:
     return with_reasons(df, table).filter(F.size("reasons") > 0).select(KEYS[table], "reasons")
 
 
+def check_logs(**logs: DataFrame) -> DataFrame:
+    """Rows of several logs, given by table name, that break a column rule."""
+    found = [check_columns(df, name).select(F.lit(name).alias("log"), F.col(KEYS[name]).alias("row_id"), "reasons")
+             for name, df in logs.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
+def check_weekly_totals(sale_events: DataFrame) -> DataFrame:
+    """Weeks whose totals the weekly report table cannot hold, with every reason."""
+    sales = sale_events.filter(F.col("sold_at").isNotNull()).dropDuplicates(["sale_id"])
+    weeks = sales.groupBy(week_start("sold_at").alias("week_start")).agg(
+        F.sum("total").cast("decimal(30,2)").alias("revenue"), F.sum("quantity").alias("units_sold"),
+        F.count(F.lit(1)).alias("sale_count"))
+    return with_reasons(weeks, "weekly_sales").filter(F.size("reasons") > 0)
+
+
 def check_primary_key(df: DataFrame, key: str) -> DataFrame:
     """Key values occurring in more than one row, with the number of rows.
     NULL keys are reported as one group."""

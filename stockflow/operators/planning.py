@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.columns import as_date, is_active, ts_lit, week_start
 from stockflow.operators.ids import rank_with_running_sum
+from stockflow.operators.lots import latest_active_lot
 from stockflow.operators.sales import dedupe_sales
 
 
@@ -121,3 +122,13 @@ def demand_trend(sale_events: DataFrame, as_of, days: int = 28) -> DataFrame:
         F.sum(F.when(~recent, F.col("quantity")).otherwise(0)).cast("long").alias("prior_units"))
     return out.withColumn("trend", F.when(F.col("prior_units") > 0,
                                           F.col("recent_units").cast("double") / F.col("prior_units")))
+
+
+def restock(products: DataFrame, lots: DataFrame, sale_events: DataFrame, as_of, threshold: int = 10) -> DataFrame:
+    """Active products whose latest active lot holds fewer than ``threshold`` units and
+    fewer than were sold in the last 28 days, with the units to buy."""
+    active = products.filter(is_active("status")).select("product_id").distinct()
+    held = latest_active_lot(lots).join(active, "product_id", "left_semi").filter(F.col("quantity") < threshold)
+    return held.join(_window_units(sale_events, as_of, 28), "product_id").filter(
+        (F.col("units_28d") > 0) & (F.col("quantity") < F.col("units_28d"))).select(
+        "product_id", "stock_id", "quantity", "units_28d", (F.col("units_28d") - F.col("quantity")).alias("purchased"))

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import (
-    LOW_STOCK_TEMPLATE, LOW_STOCK_THRESHOLD, as_date, canon, date_lit, in_domain, is_active,
-    low_stock_message, sunday_week_start, ts_lit, week_start,
+    LOW_STOCK_TEMPLATE, LOW_STOCK_THRESHOLD, as_date, canon, canonical_or_kept, date_lit, in_domain, is_active,
+    low_stock_message, reasons, sunday_week_start, ts_lit, week_start,
 )
 from stockflow.functions.text import sort_name
 from stockflow.operators.ids import assign_ids
 from stockflow.operators.sales import dedupe_sales
 from stockflow.operators.sequence import epoch_seconds
-from stockflow.schemas import PAYMENT_METHODS
+from stockflow.schemas import MAX_TEXT, PAYMENT_METHODS
 
 
 def _week_totals(sales: DataFrame, *keys) -> DataFrame:
@@ -123,6 +123,21 @@ def sales_detail(sale_events: DataFrame, products: DataFrame) -> DataFrame:
         F.lit(1).alias("sale_count"))
 
 
+def sales_detail_checked(sale_events: DataFrame, products: DataFrame) -> DataFrame:
+    """Every sale once as a detail row, with the reasons why the detail table, which
+    requires every column, cannot hold it."""
+    names = products.select("product_id", F.col("name").alias("product_name"))
+    method = F.col("payment_method")
+    return dedupe_sales(sale_events).join(names, "product_id", "left").withColumn("reasons", reasons(
+        (F.col("product_name").isNull(), "product:null"), (F.char_length("product_name") > MAX_TEXT, "product:length"),
+        (F.col("total").isNull(), "total:null"), (F.col("sold_at").isNull(), "sold_at:null"),
+        (method.isNull(), "payment_method:null"),
+        (method.isNotNull() & ~in_domain(method, PAYMENT_METHODS), "payment_method:domain"),
+    )).select("sale_id", "product_name", F.col("quantity").alias("units_sold"), F.col("total").alias("revenue"),
+              F.to_date("sold_at").alias("sale_date"), canonical_or_kept("payment_method", PAYMENT_METHODS).alias("payment_method"),
+              F.lit(1).alias("sale_count"), "reasons")
+
+
 def product_lookup(df: DataFrame, ids: list[int] | None = None, columns: list[str] | None = None,
                    key: str = "product_id") -> DataFrame:
     """Rows of any table for the given products, as stored; all rows when no ids

@@ -118,3 +118,23 @@ def last_known(df: DataFrame, key: str, order_cols: list[str], ts_col: str, valu
     found = found.select(key, "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
     found = write_snapshot(found, f"{new_run_dir(df.sparkSession, 'key_chunks')}/chunks")
     return x.join(found, [key, "_chunk"], "left").withColumn(out, F.coalesce(out, "_carried")).drop("_chunk", "_carried")
+
+
+def running_total(df: DataFrame, key: str, order_cols: list[str], ts_col: str, totals: dict[str, F.Column],
+                  chunk_rows: int | None = None) -> DataFrame:
+    """Add each of ``totals``: the sum of its column over the key's rows up to and
+    including this one, in ``order_cols`` order (which must be unique). Rows with a
+    NULL ``ts_col`` come first."""
+    x, hot = time_chunks(df, key, ts_col, chunk_rows)
+    w = Window.partitionBy(key, "_chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    summed = x.select("*", *[F.sum(c).over(w).alias(name) for name, c in totals.items()])
+    if hot is None:
+        return summed.drop("_chunk")
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    sums = x.join(hot, key, "left_semi").groupBy(key, "_chunk").agg(*[F.sum(c).alias(f"_{name}") for name, c in totals.items()])
+    sums = sums.select(key, "_chunk", *[F.coalesce(F.sum(f"_{name}").over(earlier), F.lit(0)).alias(f"_{name}") for name in totals])
+    sums = write_snapshot(sums, f"{new_run_dir(df.sparkSession, 'key_chunks')}/chunks")
+    out = summed.join(sums, [key, "_chunk"], "left")
+    for name in totals:
+        out = out.withColumn(name, F.col(name) + F.coalesce(f"_{name}", F.lit(0)))
+    return out.drop("_chunk", *[f"_{name}" for name in totals])

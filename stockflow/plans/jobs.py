@@ -14,20 +14,21 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockflow.functions.columns import (
-    LOW_STOCK_TEMPLATE, LOW_STOCK_THRESHOLD, canon, fits_money, in_domain, low_stock_message, reasons, ts_lit,
+    LOW_STOCK_TEMPLATE, LOW_STOCK_THRESHOLD, canon, fits_money, in_domain, low_stock_message, reasons, ts_lit, week_start,
 )
 from stockflow.operators import (
-    catalog, lots as lot_ops, merging, orders as order_ops, reports, retention, sales as sale_ops, stock_events as event_ops,
+    catalog, lots as lot_ops, merging, orders as order_ops, picking, planning, reports, retention, sales as sale_ops, stock_events as event_ops,
 )
 from stockflow.operators.fold import ORDER_EVENT, SALE_EVENT
 from stockflow.operators.ids import assign_ids, max_key
 from stockflow.operators.integrity import duplicated_keys
 from stockflow.schemas import (
-    CHANGE_ALERTS, MAX_TEXT, MOVEMENT_TYPES, PRODUCT_VERSIONS, SALES, STATUSES, WEEKLY_SALES,
+    CHANGE_ALERTS, MAX_TEXT, MOVEMENT_TYPES, PRODUCT_VERSIONS, SALES, SALES_DETAIL, STATUSES, WEEKLY_SALES,
 )
-from stockflow.sources.committed import commit_batch, commits, read_newest
+from stockflow.sources.committed import commit_batch, commits, read_batches, read_newest
 from stockflow.sources.tables import append_rows, read_or_empty, write_snapshot
 
 # Parts of the stored version history; a run rewrites those with changed products.
@@ -121,6 +122,19 @@ def ingest_sale_events(sale_events: DataFrame, products: DataFrame, sales_table:
     return JobResult(accepted, {"sales": spark.read.schema(SALES).parquet(sales_table), "quarantine": rejected})
 
 
+def load_sales_detail(sale_events: DataFrame, products: DataFrame, detail_table: str, out_dir: str) -> JobResult:
+    """Append new sales to the sales detail table; sales that it has already are
+    skipped, and those that it cannot hold are quarantined with every reason."""
+    spark = sale_events.sparkSession
+    checked = _write(out_dir, "_checked", reports.sales_detail_checked(sale_events, products))
+    valid = F.size("reasons") == 0
+    present = read_or_empty(spark, detail_table, SALES_DETAIL).select("sale_id")
+    append_rows(checked.filter(valid).drop("reasons").join(present, "sale_id", "left_anti"), detail_table)
+    rejected = _write(out_dir, "quarantine", checked.filter(~valid))
+    return JobResult(checked.select("sale_id", valid.alias("loaded"), "reasons"),
+                     {"sales_detail": spark.read.schema(SALES_DETAIL).parquet(detail_table), "quarantine": rejected})
+
+
 # Stock and sales ---------------------------------------------------------------------------
 
 def _log_alerts(alerts: DataFrame, key: list[str], log_table: str | None, out_dir: str) -> DataFrame:
@@ -206,6 +220,39 @@ def process_orders(orders: DataFrame, products: DataFrame, lots: DataFrame, move
                               "status": status, "products": catalog_after})
 
 
+def order_pick_list(orders: DataFrame, products: DataFrame, lots: DataFrame, out_dir: str) -> JobResult:
+    """Fill orders from all active lots of their product; writes the picks, the lots
+    after picking and the orders that were not filled."""
+    picks, refused = picking.order_pick_list(orders, products, lots)
+    picks = _write(out_dir, "picks", picks)
+    left = picks.groupBy("stock_id").agg(F.min("units_left").alias("_left"))
+    after = _write(out_dir, "stock_lots", lots.join(left, "stock_id", "left").withColumn(
+        "quantity", F.coalesce("_left", "quantity")).select(lots.columns))
+    return JobResult(picks, {"stock_lots": after, "refused_orders": _write(out_dir, "refused_orders", refused)})
+
+
+def restock_products(products: DataFrame, lots: DataFrame, sale_events: DataFrame, movements: DataFrame, as_of,
+                     out_dir: str, alert_log: str | None = None) -> JobResult:
+    """Fill the lots that active products sell from up to the last four weeks' sales,
+    where they hold less than that and fewer than ten units."""
+    found = _write(out_dir, "restocked", planning.restock(products, lots, sale_events, as_of))
+    now = ts_lit(as_of)
+    new = found.select("stock_id", F.col("units_28d").cast("int").alias("_new"))
+    after = _write(out_dir, "stock_lots", lots.join(new, "stock_id", "left").withColumn(
+        "quantity", F.coalesce("_new", "quantity")).withColumn(
+        "updated_at", F.when(F.col("_new").isNotNull(), now).otherwise(F.col("updated_at"))).select(lots.columns))
+    moves = assign_ids(found.select("product_id", F.col("purchased").cast("int").alias("quantity_change"),
+                                    F.lit("purchase").alias("movement_type"), now.alias("moved_at")),
+                       "movement_id", ["product_id"], max_key(movements, "movement_id"))
+    moves = _write(out_dir, "movements", moves.select(movements.columns))
+    low = found.filter(F.col("units_28d") < LOW_STOCK_THRESHOLD).join(products.select("product_id", "name"), "product_id").select(
+        "product_id", "stock_id", low_stock_message("name", "units_28d").alias("message"), now.alias("alerted_at"))
+    alerts = _log_alerts(low, ["product_id"], alert_log, out_dir)
+    status = _write(out_dir, "status", lot_ops.product_status(products, after, found))
+    return JobResult(found, {"stock_lots": after, "movements": moves, "change_alerts": alerts, "status": status,
+                             "products": _with_status(products, status, out_dir)})
+
+
 def apply_stock_updates(updates: DataFrame, lots: DataFrame, products: DataFrame, out_dir: str,
                         threshold: int = LOW_STOCK_THRESHOLD, template: str = LOW_STOCK_TEMPLATE,
                         literal: bool = False, alert_log: str | None = None) -> JobResult:
@@ -351,6 +398,29 @@ def weekly_sales_job(sale_events: DataFrame, as_of, report_table: str, out_dir:
     return JobResult(week, {"weekly_sales": spark.read.schema(WEEKLY_SALES).parquet(report_table)})
 
 
+def update_weekly_sales(sale_events: DataFrame, store: str, out_dir: str) -> JobResult:
+    """Add a batch of sales to a log partitioned by week and bring the weekly totals up
+    to date. Only the weeks that the batch touches, late sales included, are read and
+    counted again. ``store`` holds the log and the totals; a batch given again adds
+    nothing. The output holds all weeks."""
+    spark = sale_events.sparkSession
+    batch = sale_ops.dedupe_sales(sale_events.filter(F.col("sold_at").isNotNull())).withColumn("week", week_start("sold_at"))
+    batch = _write(out_dir, "batch", batch.select("sale_id", "quantity", "total", "sold_at", "week"))
+    weeks = [r["week"] for r in batch.select("week").distinct().collect()]
+
+    def touched() -> DataFrame:
+        return read_batches(spark, f"{store}/log", "sales", batch.schema).filter(F.col("week").isin(weeks)).drop("batch_id")
+
+    if weeks:
+        new = batch.join(touched().select("sale_id"), "sale_id", "left_anti")
+        commit_batch(spark, f"{store}/log", max(commits(spark, f"{store}/log"), default=-1) + 1, {"sales": new}, "week")
+        totals = reports.weekly_sales_history(touched()).withColumn("week", F.col("week_start"))
+        commit_batch(spark, f"{store}/totals", max(commits(spark, f"{store}/totals"), default=-1) + 1, {"weekly_sales": totals}, "week")
+    schema = T.StructType([f for f in WEEKLY_SALES.fields if f.name != "report_id"])
+    totals = read_newest(spark, f"{store}/totals", "weekly_sales", schema, "week").drop("batch_id")
+    return JobResult(totals, {"touched_sales": touched()})
+
+
 def monthly_obsolete_purge(products: DataFrame, lots: DataFrame, sale_events: DataFrame, movements: DataFrame,
                            scan_alerts: DataFrame, as_of, out_dir: str, months: int = 6,
                            literal: bool = False) -> JobResult:
@@ -381,6 +451,22 @@ def purge_obsolete_products(products: DataFrame, lots: DataFrame, sale_events: D
     return JobResult(outcome.select("product_id", "outcome", "lots_deleted"), {"products": kp, "stock_lots": kl})
 
 
+def archive_obsolete_products(products: DataFrame, lots: DataFrame, sale_events: DataFrame, movements: DataFrame,
+                              scan_alerts: DataFrame, as_of, out_dir: str, months: int = 6) -> JobResult:
+    """Move obsolete products with all rows that name them from the live tables to an
+    archive of each table."""
+    obsolete = _write(out_dir, "obsolete", retention.obsolete_products(products, sale_events, as_of, months).select("product_id"))
+    tables, counts = {}, obsolete
+    for name, df, count in (("products", products, None), ("stock_lots", lots, "lots"), ("sale_events", sale_events, "sales"),
+                            ("stock_movements", movements, "movements"), ("scan_alert_log", scan_alerts, "alerts")):
+        tables[name] = _write(out_dir, f"live/{name}", df.join(obsolete, "product_id", "left_anti").select(df.columns))
+        gone = tables[f"archived_{name}"] = _write(out_dir, f"archive/{name}", df.join(obsolete, "product_id", "left_semi").select(df.columns))
+        if count:
+            once = sale_ops.dedupe_sales(gone) if count == "sales" else gone
+            counts = counts.join(once.groupBy("product_id").agg(F.count(F.lit(1)).alias(count)), "product_id", "left")
+    return JobResult(counts.na.fill(0), tables)
+
+
 def cascade_delete(products: DataFrame, lots: DataFrame, ids: DataFrame, out_dir: str) -> JobResult:
     kept_products, kept_lots, removed = retention.cascade_delete(products, lots, ids)
     removed = _write(out_dir, "removed", removed)

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.functions.columns import is_inactive
+from stockflow.functions.columns import is_inactive, ts_lit
 from stockflow.operators import (
-    catalog, integrity, lots as lot_ops, orders as order_ops, planning, prices, reports, retention,
+    catalog, integrity, ledger, lots as lot_ops, orders as order_ops, planning, prices, reports, retention,
     sales as sale_ops, sketches,
 )
 from stockflow.operators.ids import max_key
@@ -165,6 +165,21 @@ def check_foreign_keys(spark, d):
                                         scan_alert_log=alerts)
 
 
+def check_columns_logs(spark, d):
+    moves, alerts = _t(spark, d, "stock_movements", "scan_alert_log")
+    return integrity.check_logs(stock_movements=moves, scan_alert_log=alerts)
+
+
+def check_columns_weekly_reports(spark, d):
+    return integrity.check_weekly_totals(_t(spark, d, "sale_events"))
+
+
+def load_sales_detail(spark, d):
+    sales, products = _t(spark, d, "sale_events", "products")
+    run = new_run_dir(spark, "load_sales_detail")
+    return jobs.load_sales_detail(sales, products, f"{run}/sales_detail", run).output
+
+
 def load_product_catalog(spark, d):
     return jobs.load_product_catalog(_t(spark, d, "products"), new_run_dir(spark, "load_product_catalog")).output
 
@@ -305,6 +320,15 @@ def weekly_sales_history(spark, d):
     return reports.weekly_sales_history(_t(spark, d, "sale_events"))
 
 
+def incremental_weekly_sales(spark, d, until="2024-09-01"):
+    """Weekly totals from two batches: sales that arrived before ``until``, then the
+    rest, which holds late sales of earlier weeks."""
+    sales, run = _t(spark, d, "sale_events"), new_run_dir(spark, "incremental_weekly_sales")
+    early = F.col("received_at") < ts_lit(until)
+    jobs.update_weekly_sales(sales.filter(early), f"{run}/store", f"{run}/first")
+    return jobs.update_weekly_sales(sales.filter(~early), f"{run}/store", f"{run}/second").output
+
+
 def weekly_sales_history_literal(spark, d):
     return reports.weekly_sales_history(_t(spark, d, "sale_events"), literal=True)
 
@@ -405,6 +429,31 @@ def approx_top_products(spark, d):
     return sketches.approx_top_products(_t(spark, d, "sale_events"))
 
 
+def restock_products(spark, d, as_of=REPORT_DATE):
+    products, lots, sales, moves = _t(spark, d, "products", "stock_lots", "sale_events", "stock_movements")
+    return jobs.restock_products(products, lots, sales, moves, as_of, new_run_dir(spark, "restock_products")).output
+
+
+def order_pick_list(spark, d):
+    orders, products, lots = _t(spark, d, "order_requests", "products", "stock_lots")
+    return jobs.order_pick_list(orders, products, lots, new_run_dir(spark, "order_pick_list")).output
+
+
+def stock_ledger_gaps(spark, d):
+    lots, opening, moves = _t(spark, d, "stock_lots", "opening_stock", "stock_movements")
+    return ledger.stock_ledger_gaps(lots, opening, moves)
+
+
+def stock_card(spark, d):
+    moves, opening, lots = _t(spark, d, "stock_movements", "opening_stock", "stock_lots")
+    return ledger.stock_card(moves, opening, lots)
+
+
+def stock_aging(spark, d):
+    lots, moves = _t(spark, d, "stock_lots", "stock_movements")
+    return ledger.stock_aging(lots, moves)
+
+
 # Retention ---------------------------------------------------------------------------------
 
 def obsolete_products(spark, d, as_of=REPORT_DATE):
@@ -446,3 +495,10 @@ def monthly_obsolete_purge(spark, d, as_of=REPORT_DATE):
                                               "stock_movements", "scan_alert_log")
     return jobs.monthly_obsolete_purge(products, lots, sales, moves, alerts, as_of,
                                        new_run_dir(spark, "monthly_obsolete_purge")).output
+
+
+def archive_obsolete_products(spark, d, as_of=REPORT_DATE):
+    products, lots, sales, moves, alerts = _t(spark, d, "products", "stock_lots", "sale_events",
+                                              "stock_movements", "scan_alert_log")
+    return jobs.archive_obsolete_products(products, lots, sales, moves, alerts, as_of,
+                                          new_run_dir(spark, "archive_obsolete_products")).output

@@ -61,6 +61,8 @@ RAW = {
     ),
 }
 
+RAW["opening_stock"] = _schema(("stock_id", LONG), ("quantity", INT))
+
 # Clean tables written by the jobs.
 PRODUCTS = RAW["products"]
 LOTS = RAW["stock_lots"]
@@ -79,6 +81,10 @@ WEEKLY_SALES = _schema(
     ("units_sold", LONG), ("sale_count", LONG),
 )
 
+SALES_DETAIL = _schema(
+    ("sale_id", LONG), ("product_name", STR), ("units_sold", INT), ("revenue", MONEY), ("sale_date", DATE),
+    ("payment_method", STR), ("sale_count", INT),
+)
 PRODUCT_VERSIONS = _schema(
     ("product_id", LONG), ("version", INT), ("name", STR), ("description", STR), ("price", MONEY),
     ("status", STR), ("valid_from", TS), ("valid_to", TS), ("edit_id", LONG), ("part", INT),

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("products", "stock_lots", "sale_events", "stock_movements", "order_requests", "stock_updates",
-          "product_edits", "new_products", "scan_alert_log")
+          "product_edits", "new_products", "scan_alert_log", "opening_stock")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

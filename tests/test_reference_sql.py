@@ -55,7 +55,7 @@ def test_folds_split_into_small_chunks(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("name", ["low_stock_crossings", "product_versions", "price_changes", "discount_report",
-                                  "sales_by_price_period"])
+                                  "sales_by_price_period", "stock_card", "stock_aging"])
 def test_sequences_split_into_small_chunks(spark, odd_dir, name):
     from stockflow.operators.sequence import CHUNK_ROWS_CONF
     spark.conf.set(CHUNK_ROWS_CONF, "3")
