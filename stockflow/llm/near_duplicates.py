@@ -32,6 +32,10 @@ from stockflow.llm.runs import written
 BANDS, ROWS = 25, 5
 BATCH = 25
 PIVOT_ROUNDS = 2
+#: Rows by which it is judged how frequent a difference from a pivot is.
+SAMPLED = 64
+#: Classes of sets by their number of differences from a pivot: where each starts.
+CLASSES = np.unique(np.floor(1.2 ** np.arange(160)).astype(np.int64))
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
@@ -148,46 +152,85 @@ def _buckets(classes: DataFrame) -> DataFrame:
     return written(rows.join(shared, "bucket").withColumn("met", met).drop("size"), "buckets")
 
 
+def _frequent(near: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each pivot, differences from it that several of SAMPLED rows have, with their number.
+
+    They only decide which differences are looked at first, so a sample is enough.
+    """
+    def count(table: pa.Table) -> pa.Table:
+        pivot = np.frombuffer(table["pivot_shingles"][0].as_buffer(), np.uint64)
+        each = [np.setxor1d(np.frombuffer(s.as_buffer(), np.uint64), pivot, assume_unique=True) for s in table["shingles"]]
+        found, number = np.unique(np.concatenate(each), return_counts=True)
+        often = number > 1
+        return pa.table({"pivot": table["pivot"][:1], "often": pa.array([found[often].tobytes()], pa.binary()),
+                         "number": pa.array([number[often].tobytes()], pa.binary())})
+
+    place = F.row_number().over(Window.partitionBy("pivot").orderBy(F.xxhash64("row"), "row"))
+    sample = near.select("pivot", "row").withColumn("place", place).where(F.col("place") <= SAMPLED)
+    sample = sample.join(sets.select(F.col("row").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot")
+    return sample.join(sets.select("row", "shingles"), "row").groupBy("pivot").applyInArrow(
+        count, "pivot long, often binary, number binary")
+
+
 def _prefixes(near: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The first differences of each row's set from its pivot's, one a row.
+    """The first differences of each row's set from its pivot's, one a row, for each class of partners.
 
     With d differences from the pivot and n shingles each, two sets x and y are linked if
     d(x) + d(y) - 2 * common <= t * (n(x) + n(y)), where t = (1 - similarity) / (1 + similarity).
     If both are linked to the pivot they are in one group already. Otherwise this gives
-    a least number ``c`` of common differences, above 0, for either side alone. In one
-    order for all, a pair with ``c`` in common then shares one of the first d - c + 1.
-    Shingles that the pivot lacks come first, as fewer sets share them. ``left`` counts the
+    a least number ``c`` of common differences, above 0, for either side alone. Partners
+    are dealt into classes by their own number of differences; its least value in a class,
+    and n(y) <= n(x) / similarity, raise ``c`` further. In one order for all, a pair with
+    ``c`` in common then shares one of the first d - c + 1.
+    Differences that are rare come first, as fewer sets share them. ``left`` counts the
     differences from this one on, which bounds what a pair can still have in common.
     """
     t = (1 - similarity) / (1 + similarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, sizes, differences, left = [np.zeros(0, np.uint64)], [], [], [np.zeros(0, np.int64)]
-            for own, pivot in zip(batch["shingles"], batch["pivot_shingles"], strict=True):
-                own, pivot = (np.frombuffer(s.as_buffer(), np.uint64) for s in (own, pivot))
-                added, missing = (np.setdiff1d(*pair, assume_unique=True) for pair in ((own, pivot), (pivot, own)))
-                d, n, m = len(added) + len(missing), len(own), len(pivot)
+            found, left = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            rows, sizes, differences, classes = [], [], [], []
+            for row, buffers in enumerate(zip(*(batch[c] for c in ("shingles", "pivot_shingles", "often", "number")), strict=True)):
+                own, pivot, often = (np.frombuffer(s.as_buffer(), np.uint64) for s in buffers[:3])
+                ordered = np.setxor1d(own, pivot, assume_unique=True)
+                d, n, m = len(ordered), len(own), len(pivot)
+                if len(often):
+                    at = np.minimum(np.searchsorted(often, ordered), len(often) - 1)
+                    number = np.frombuffer(buffers[3].as_buffer(), np.int64)[at]
+                    ordered = ordered[np.argsort(np.where(often[at] == ordered, number, 0), kind="stable")]
                 if d > t * (n + m):
                     common = math.ceil((d - t * (n + m) + 1 - t) / 2 - 1e-9)
                 else:
                     common = math.floor((d - t * (n - m)) / 2 - 1e-9) + 1
-                first = max(0, d - max(1, common) + 1)
-                found.append(np.concatenate([added, missing])[:first])
-                left.append(d - np.arange(first))
-                sizes.append(first)
-                differences.append(d)
-            again = np.repeat(np.arange(batch.num_rows), np.array(sizes, np.int64))
+                reach = t * (n + n / similarity)
+                own_class = int(np.searchsorted(CLASSES, d, "right")) - 1
+                for k in range(int(np.searchsorted(CLASSES, max(1, d - reach - 1), "right")) - 1, len(CLASSES) - 1):
+                    if CLASSES[k] > d + reach + 1:
+                        break
+                    least = max(1, common, math.ceil((d + int(CLASSES[k]) - reach) / 2 - 1e-9))
+                    first = d - least + 1
+                    if first > 0 and least < CLASSES[k + 1]:
+                        found.append(ordered[:first])
+                        left.append(d - np.arange(first))
+                        rows.append(row)
+                        sizes.append(first)
+                        differences.append(d)
+                        classes.append((own_class, k))
+            sizes = np.array(sizes, np.int64)
+            again = np.repeat(np.array(rows, np.int64), sizes)
+            own_class, partner = np.repeat(np.array(classes, np.int64).reshape(-1, 2), sizes, axis=0).T
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c].take(pa.array(again)) for c in ("pivot", "pivot_group", "row", "group", "n_shingles")),
-                 pa.array(np.array(differences, np.int64)[again]), pa.array(np.concatenate(left)),
-                 pa.array(np.concatenate(found).view(np.int64))],
-                ["pivot", "pivot_group", "row", "group", "n_shingles", "differences", "left", "shingle"])
+                 pa.array(np.repeat(np.array(differences, np.int64), sizes)), pa.array(np.concatenate(left)),
+                 pa.array(np.concatenate(found).view(np.int64)), pa.array(own_class), pa.array(partner)],
+                ["pivot", "pivot_group", "row", "group", "n_shingles", "differences", "left", "shingle", "class", "partner"])
 
+    near = near.join(written(_frequent(near, sets), "frequent_differences"), "pivot")
     near = near.join(sets.select(F.col("row").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot")
     fields = "pivot long, pivot_group long, row long, group long, n_shingles long"
     return written(near.join(sets.select("row", "shingles"), "row").mapInArrow(
-        run, f"{fields}, differences long, left long, shingle long"), "differences")
+        run, f"{fields}, differences long, left long, shingle long, class long, partner long"), "differences")
 
 
 def _apart(members: DataFrame, mixed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -195,11 +238,11 @@ def _apart(members: DataFrame, mixed: DataFrame, sets: DataFrame, similarity: fl
     near = members.join(mixed.select("bucket", F.col("pivot.row").alias("pivot"), F.col("pivot.group").alias("pivot_group")),
                         "bucket").where("row <> pivot")
     firsts = _prefixes(near.select("pivot", "pivot_group", "row", "group", "n_shingles").distinct(), sets, similarity)
-    others = firsts.select("pivot", "shingle", *(F.col(c).alias(f"other_{c}") for c in (
+    others = firsts.select("pivot", "shingle", F.col("class").alias("partner"), F.col("partner").alias("class"), *(F.col(c).alias(f"other_{c}") for c in (
         "row", "group", "n_shingles", "differences", "left")))
     t = (1 - similarity) / (1 + similarity)
     needed = (F.col("differences") + F.col("other_differences") - t * (F.col("n_shingles") + F.col("other_n_shingles"))) / 2
-    return firsts.where("group <> pivot_group").join(others, ["pivot", "shingle"]).where(
+    return firsts.where("group <> pivot_group").join(others, ["pivot", "shingle", "class", "partner"]).where(
         (F.col("group") != F.col("other_group")) & (F.least("left", "other_left") >= needed - 1e-9))
 
 
