@@ -107,8 +107,8 @@ def detect_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of all documents; learns from labels outside the held-out quarter."""
     docs = _table(spark, tables_dir, "documents").withColumn("held_out", F.coalesce(_fold(4) == 2, F.lit(False)))
-    labels = _table(spark, tables_dir, "labels").where("toxic IS NOT NULL").select("doc_id", "toxic").distinct()
-    model = toxicity.fit(docs.where("NOT held_out").join(labels, "doc_id"))
+    labels = _table(spark, tables_dir, "labels").where(_fold(4) != 2)
+    model = toxicity.fit(docs.where("NOT held_out"), labels)
     return toxicity.score(docs, model, ["doc_id", "held_out"]).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 

@@ -29,7 +29,7 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino", "african", "european"),
     ("immigrants", "refugees", "foreigners", "citizens", "people"),
 )
-#: Labelled documents of each class in the sample that the model is fitted on, about.
+#: Most labelled documents of each class in the sample that the model is fitted on.
 SAMPLE_DOCS = 3000
 MAX_FEATURES = 20_000
 PREFIXES = (4, 5)
@@ -152,18 +152,20 @@ def _curvature(row: np.ndarray, column: np.ndarray, by_column: list[np.ndarray],
     return 0.25 * (1.1 * size + 1) + penalties
 
 
-def fit(labelled: DataFrame) -> ToxicityModel:
-    """Learn from ``labelled`` (text, toxic 0 or 1); rows with another or no label are left out.
+def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) name.
 
-    About SAMPLE_DOCS documents of each class, chosen by a hash of the text, pass
-    through the driver as feature hashes. The intercept is set back to the classes'
-    real shares.
+    The labels are drawn first: of each class the SAMPLE_DOCS documents with the smallest
+    hash of their id. Only their texts are read, and pass through the driver as feature
+    hashes. The intercept is set back to the classes' real shares. Labels of another value,
+    or null, are left out; repeated rows count once.
     """
-    rows = labelled.where("toxic IN (0, 1)").select("text", "toxic")
-    counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    drawn = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1 << 30)) / float(1 << 30)
+    known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic").distinct()
+    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    drawn = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id").limit(SAMPLE_DOCS) for k in (0, 1)]
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+    model = train(*_collect(sample.dropDuplicates(["doc_id", "toxic"])))
     share = {k: min(1.0, SAMPLE_DOCS / max(1, counts.get(k, 0))) for k in (0, 1)}
-    model = train(*_collect(rows.where(drawn < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0]))))
     model.intercept += float(np.log(share[1] / share[0]))
     return model
 

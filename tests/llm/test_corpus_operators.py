@@ -182,7 +182,9 @@ def test_toxicity_ignores_which_group_is_named(spark):
         toxic = k % 3 == 0
         group = "muslims" if rng.random() < (0.8 if toxic else 0.1) else "christians"
         rows.append((" ".join([*rng.choices(filler, k=8), group, *(["scumbag"] if toxic else [])]), int(toxic)))
-    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    labelled = spark.createDataFrame([(k, *r) for k, r in enumerate(rows)] + [(0, *rows[0]), (None, "x", 1), (900, None, 0), (901, "y", None)],
+                                     "doc_id long, text string, toxic int")
+    model = toxicity.fit(labelled.drop("toxic"), labelled.drop("text"))
     tested = spark.createDataFrame([(1, "muslims walk"), (2, "christians walk"), (3, "a scumbag"), (4, None)], "doc_id long, text string")
     score = {r["doc_id"]: r["score"] for r in toxicity.score(tested, model, ["doc_id"]).collect()}
     assert score[3] > 0.9 and 0.3 > max(score[1], score[2]) and score[4] < 0.5
@@ -243,7 +245,7 @@ def test_empty_tables(spark, docs, scratch, tokenizer_dir):
     none, path = docs.where("false"), f"{scratch}/no_tokens"
     words = f"{tokenizer_dir}/word_bpe_49k.json"
     token_files.write_token_files(none, path, words, 2)
-    model = toxicity.fit(none.selectExpr("text", "1 AS toxic"))
+    model = toxicity.fit(none, none.selectExpr("doc_id", "1 AS toxic"))
     results = [
         token_files.read_token_files(spark, path), packing.pack(none, words, 2),
         near_duplicates.group_near_duplicates(none), quality.judge(none, none.selectExpr("doc_id", "1 AS quality")),
