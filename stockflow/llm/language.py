@@ -15,12 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm import text as tx
+from stockflow.llm.runs import written
 
-#: Sample of each language: about this many documents, and letters from the middle of each.
+#: Sample of each language: at most this many documents, and letters from the middle of each.
 SAMPLE_DOCS, SAMPLE_CHARS = 120, 300
 #: Stretch of text that is parsed on its own. Long texts are cut into these.
 STRETCH = 256
@@ -89,24 +90,22 @@ def _table(letters: np.ndarray, width: int) -> np.ndarray:
 def fit(labelled: DataFrame) -> LanguageModel:
     """Learn from ``labelled`` (text, lang); rows without text or language are left out.
 
-    A sample of at most about twice SAMPLE_DOCS documents a language, chosen by hash,
-    passes through the driver. The model grows with the number of languages, not with
-    the data.
+    Of each language the SAMPLE_DOCS different texts with the smallest hashes pass through
+    the driver, so that copies of one text cannot push out the others. The model grows with
+    the number of languages, not with the data.
     """
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL AND length(text) > 0").select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
-        return LanguageModel([], np.zeros(256, np.uint8), [], [])
-    share = F.lit(0.0)
-    for lang, count in counts.items():
-        share = F.when(F.col("lang") == lang, SAMPLE_DOCS / count).otherwise(share)
-    drawn = F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1 << 30)) / float(1 << 30)
+    rows = rows.withColumn("hash", F.xxhash64("text", F.lit(5)))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = rows.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCS).drop("rank")
     middle = F.greatest(F.lit(1), F.expr(f"(length(text) - {SAMPLE_CHARS}) div 2").cast("int"))
-    chosen = rows.select("lang", F.substring(F.col("text"), middle, F.lit(SAMPLE_CHARS)).alias("piece"), drawn.alias("drawn"),
-                         share.alias("share")).where("drawn < share").select("lang", "piece").distinct()
-    pieces: dict[str, list[str]] = {lang: [] for lang in counts}
-    for r in chosen.orderBy("lang", "piece").collect():
-        pieces[r["lang"]].append(r["piece"])
+    drawn = rows.join(written(chosen, "language_sample"), ["lang", "hash"]).select(
+        "lang", F.substring(F.col("text"), middle, F.lit(SAMPLE_CHARS)).alias("piece")).distinct()
+    pieces: dict[str, list[str]] = {}
+    for r in drawn.orderBy("lang", "piece").collect():
+        pieces.setdefault(r["lang"], []).append(r["piece"])
+    if not pieces:
+        return LanguageModel([], np.zeros(256, np.uint8), [], [])
     samples = {lang: np.frombuffer(" ".join(found).encode(), np.uint8) for lang, found in sorted(pieces.items()) if found}
     codes = np.zeros(256, np.uint8)
     codes[97:123] = codes[65:91] = np.arange(1, 27)
