@@ -82,21 +82,40 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 # Ingest ------------------------------------------------------------------------------------
 
+def first_arrivals(batch: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """One row of ``batch`` for each ``key`` that ``seen`` lacks; null counts as a key.
+
+    ``seen`` is large and ``batch`` is not, so the repeats are looked up in ``seen``
+    first. The span of the batch's keys prunes the files read, and where the batch is too
+    large to broadcast, Spark filters ``seen`` by a Bloom filter of the batch's keys before
+    the exact join.
+    """
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    near = seen.select(key).filter(F.col(key).between(F.lit(low), F.lit(high)))
+    repeats = near.join(batch.select(key), key, "left_semi").unionByName(seen.select(key).filter(F.col(key).isNull()))
+    repeats = repeats.distinct().withColumnRenamed(key, "_seen")
+    return batch.dropDuplicates([key]).join(repeats, F.col(key).eqNullSafe(F.col("_seen")), "left_anti")
+
+
 def ingest_sales_stream(spark: SparkSession, source_dir: str, products: DataFrame, sink: str, checkpoint: str,
                         max_files: int = 1):
     """Validate the sales feed as it arrives; accepted sales go to the sink's
     ``sales``, rejected ones with reasons to its ``quarantine``. Copies of a
-    sale id are dropped across micro-batches by the dedupe state, however far
-    apart they arrive."""
-    stream = file_stream(spark, source_dir, "sale_events", max_files).dropDuplicates(["sale_id"])
+    sale id are dropped across micro-batches, however far apart they arrive: the
+    sink's ``ids`` lists all earlier ones, so the stream itself keeps no state."""
+    ids = T.StructType([T.StructField("sale_id", T.LongType())])
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        checked = sale_rejections(batch, products).persist()
-        commit_batch(spark, sink, batch_id, {"sales": accepted_sales(checked),
-                                             "quarantine": checked.filter(F.size("reasons") > 0)})
+        batch = batch.persist()
+        new = first_arrivals(batch, read_batches(spark, sink, "ids", ids), "sale_id")
+        checked = sale_rejections(new, products).persist()
+        commit_batch(spark, sink, batch_id, {
+            "sales": accepted_sales(checked), "quarantine": checked.filter(F.size("reasons") > 0),
+            "ids": checked.select("sale_id").repartitionByRange("sale_id").sortWithinPartitions("sale_id")})
         checked.unpersist()
+        batch.unpersist()
 
-    return _run(stream.writeStream.foreachBatch(each), checkpoint)
+    return _run(file_stream(spark, source_dir, "sale_events", max_files).writeStream.foreachBatch(each), checkpoint)
 
 
 # Ordered stock state -----------------------------------------------------------------------
