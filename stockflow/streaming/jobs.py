@@ -12,6 +12,8 @@ each batch lands once. Results are read back with ``read_sink``.
   processed key is part of the state, so redelivered copies are not applied again.
   Rows that arrive after later ones of their product were applied are not applied
   either; they are kept apart, and ``late_rows`` lists those that are no copies.
+  Given the feed's ``lateness``, the sales job holds rows back in the state until an
+  event-time timer says that no earlier row can follow, and applies them in order.
 * The last setting of a lot and their number do not depend on the order of arrival,
   so the lot snapshot is a plain streaming aggregate.
 * Windowed totals use a watermark on the week or day start, with a delay longer
@@ -123,14 +125,36 @@ def ingest_sales_stream(spark: SparkSession, source_dir: str, products: DataFram
 _HEAD_COLS = [n for n, _ in fold_ops._HEAD_FIELDS]
 
 
+def _with_clock(stream: DataFrame, at: str, lateness: str) -> DataFrame:
+    """``stream`` with a watermark ``lateness`` behind ``at``, and ``_at_ms`` to compare with it.
+
+    Spark drops rows behind the watermark without a trace. So each row comes as two: one
+    only moves the clock on and goes no further, the other has no time that could be late.
+    """
+    row = F.struct("product_id", F.lit(None).cast("timestamp").alias("clock"))
+    tick = F.struct(F.lit(0).cast("long").alias("product_id"), F.col(at).cast("timestamp").alias("clock"))
+    return (stream.withColumn("_two", F.explode(F.array(row, tick)))
+            .withColumns({"product_id": F.col("_two.product_id"), "_clock": F.col("_two.clock"),
+                          "_at_ms": F.coalesce(F.unix_millis(F.col(at).cast("timestamp")), F.lit(0))}).drop("_two")
+            .withWatermark("_clock", lateness).filter(F.col("_clock").isNull()))
+
+
+def _packed(rows: pd.DataFrame) -> bytes:
+    table, sink = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
 def _state_fold(mode: str, order_col: str, key_col: str, pass_fields: list[T.StructField],
-                out_schema: T.StructType):
+                out_schema: T.StructType, wait: bool = False):
     """A state function running the batch fold's kernel on one product's rows.
 
-    State: ``(has_state, balance, last_ts, last_key)``. The first micro-batch of
-    a product opens its balance from the static header columns; later ones from
+    State: ``(applied, balance, last_ts, last_key, waiting)``. The first rows applied
+    to a product open its balance from the static header columns; later ones from
     the state. Rows at or before the last processed ``(order_col, key_col)`` are
-    copies or late; they come out without a stock result.
+    copies or late; they come out without a stock result. With ``wait``, rows not yet
+    behind the watermark stay in ``waiting``, and a timer brings them back.
     """
     arrow_out = to_arrow_schema(out_schema)
     pass_names = [f.name for f in pass_fields]
@@ -139,10 +163,23 @@ def _state_fold(mode: str, order_col: str, key_col: str, pass_fields: list[T.Str
     arrow_in = to_arrow_schema(T.StructType(in_fields))
 
     def fn(key, pdfs, state):
-        pdf = pd.concat(list(pdfs), ignore_index=True)
+        applied, balance, last_ts, last_key, waiting = state.get if state.exists else (False, None, None, None, None)
+        parts = [p for p in pdfs if len(p)]
+        if waiting:
+            parts.append(pa.ipc.open_stream(waiting).read_pandas())
+        pdf = pd.concat(parts, ignore_index=True)
+        if wait:
+            clock = state.getCurrentWatermarkMs()
+            early = pdf["_at_ms"] >= clock
+            later, pdf = pdf[early], pdf[~early]
+            waiting = _packed(later.drop(columns="_clock", errors="ignore")) if len(later) else None
+            state.update((applied, balance, last_ts, last_key, waiting))
+            if waiting:
+                state.setTimeoutTimestamp(max(int(later["_at_ms"].min()), clock + 1))
+            if pdf.empty:
+                return
         ts = pdf[order_col].astype("int64")
-        if state.exists:
-            _, balance, last_ts, last_key = state.get
+        if applied:
             keep = (ts > last_ts) | ((ts == last_ts) & (pdf[key_col] > last_key))
             if not keep.all():
                 yield pdf.loc[~keep, pass_names].reindex(columns=out_schema.fieldNames())
@@ -168,29 +205,37 @@ def _state_fold(mode: str, order_col: str, key_col: str, pass_fields: list[T.Str
         if balance is not None and (mode == fold_ops.SALE or head["_found"]):
             bal = out["balance_after"].dropna()
             balance = int(bal.iloc[-1]) if len(bal) else balance
-        state.update((True, balance, int(ts.max()), int(pdf[key_col].iloc[-1])))
+        state.update((True, balance, int(ts.max()), int(pdf[key_col].iloc[-1]), waiting))
         yield out
 
     return fn
 
 
-_FOLD_STATE = "has_state boolean, balance int, last_ts long, last_key long"
+_FOLD_STATE = "applied boolean, balance int, last_ts long, last_key long, waiting binary"
 
 
 def record_sales_stream(spark: SparkSession, source_dir: str, products: DataFrame, lots: DataFrame,
-                        sink: str, checkpoint: str, max_files: int = 1):
-    """Apply streamed sales to stock as they arrive, one running balance per
-    product, with the batch fold's rules; per-sale results, movements and change
-    alerts go to ``sink``."""
+                        sink: str, checkpoint: str, max_files: int = 1, lateness: str | None = None):
+    """Apply streamed sales to stock, one running balance per product, with the
+    batch fold's rules; per-sale results, movements and change alerts go to ``sink``.
+
+    Sales are applied as they arrive. If they may arrive out of order, ``lateness`` says by
+    how much ``received_at`` can be behind the newest one, such as ``2 days``; each sale then
+    waits until all earlier ones are in. A row without a product only moves the time on,
+    which releases the last sales of a feed that has gone quiet."""
     heads = _static(fold_ops._catalog_heads(products, lots, False))
-    stream = file_stream(spark, source_dir, "sale_events", max_files).filter(F.col("product_id").isNotNull())
+    stream = file_stream(spark, source_dir, "sale_events", max_files)
+    if lateness:
+        stream = _with_clock(stream, "received_at", lateness)
+    stream = stream.filter(F.col("product_id").isNotNull())
     pass_fields = list(RAW["sale_events"].fields)
     out_schema = T.StructType(pass_fields + [T.StructField("stock_id", T.LongType()),
                                              T.StructField("balance_after", T.IntegerType()),
                                              T.StructField("fulfilled", T.BooleanType())])
-    fn = _state_fold(fold_ops.SALE, "received_at", "sale_id", pass_fields, out_schema)
+    fn = _state_fold(fold_ops.SALE, "received_at", "sale_id", pass_fields, out_schema, wait=bool(lateness))
     applied = stream.join(heads, "product_id", "inner").groupBy("product_id").applyInPandasWithState(
-        fn, out_schema, _FOLD_STATE, "append", GroupStateTimeout.NoTimeout)
+        fn, out_schema, _FOLD_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout if lateness else GroupStateTimeout.NoTimeout)
     names = products.select("product_id", "name")
 
     def each(batch: DataFrame, batch_id: int) -> None:
