@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from stockflow.llm.runs import running_sum, written
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Buckets over which the rows of one source are sorted.
-BUCKETS = 1024
 
 
 def word_count(text: Column) -> Column:
@@ -53,18 +51,18 @@ def mix(docs: DataFrame, quality: DataFrame, weights: Sequence[float], share: fl
 
     Returns the rows with ``source_size``, ``target``, ``copies`` and ``taken``
     (copies times size). Draws depend on ``seed`` and the document, so reruns agree.
-    The last document of a draw is taken if at least half of it fits the budget. One
-    row for each source passes through the driver.
+    The last document of a draw is taken if at least half of it fits the budget. If it
+    does not fit, the documents after it that are no longer than what is left fill the
+    rest in the same way. One row for each source passes through the driver.
     """
     weight = quality.where(F.col("doc_id").isNotNull() & (F.col("weight") > 0)).groupBy("doc_id").agg(
         F.max("weight").alias("_weight"))
     uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     keyed = (docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
              .join(weight, "doc_id", "left")
-             .withColumn("key", -F.log(uniform) / F.coalesce("_weight", F.lit(1.0)))
-             .withColumn("bucket", F.least(F.lit(BUCKETS - 1), F.floor((1 - F.exp(-F.col("key"))) * BUCKETS)).cast("int"))
-             .drop("_weight"))
-    keyed = written(keyed, "mixing")
+             .withColumn("key", -F.log(uniform) / F.coalesce("_weight", F.lit(1.0))).drop("_weight"))
+    # Ranges of the keys as they are, so neither a large source nor uneven weights fill one bucket.
+    keyed = written(keyed.repartitionByRange("source", "key", "doc_id").withColumn("bucket", F.spark_partition_id()), "mixing")
     found = sorted(((r["source"], r["size"]) for r in keyed.groupBy("source").agg(F.sum("size").alias("size")).collect()),
                    key=lambda r: (r[0] is None, r[0] or ""))
     sizes = [size for _, size in found]
@@ -73,11 +71,17 @@ def mix(docs: DataFrame, quality: DataFrame, weights: Sequence[float], share: fl
         [(k, source, size, target) for k, ((source, size), target) in enumerate(zip(found, targets, strict=True))],
         "source_no int, _source string, source_size long, target double")
     rows = keyed.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    drawn = running_sum(rows, ["source_no"], "bucket", ["key", "doc_id"], "size", "before")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     rest = F.col("target") - F.col("epochs") * F.col("source_size")
-    return (drawn.withColumn("epochs", epochs)
-            .withColumn("copies", (F.col("epochs") + F.when(
-                (rest > 0) & (F.col("before") + F.col("size") / 2 <= rest), 1).otherwise(0)).cast("int"))
+    order = ["key", "doc_id"]
+    drawn = written(running_sum(rows, ["source_no"], "bucket", order, "size", "before").withColumn("epochs", epochs)
+                    .withColumn("drawn", (rest > 0) & (F.col("before") + F.col("size") / 2 <= rest)), "mixing_draw")
+    left = drawn.groupBy("source_no").agg(
+        (F.first(rest) - F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0))).alias("left"))
+    fits = ~F.col("drawn") & (F.col("size") > 0) & (F.col("size") <= F.col("left"))
+    filled = running_sum(drawn.join(left, "source_no").withColumn("fill", F.when(fits, F.col("size")).otherwise(0)),
+                         ["source_no"], "bucket", order, "fill", "filled")
+    more = F.col("drawn") | (F.col("fill") > 0) & (F.col("filled") + F.col("fill") / 2 <= F.col("left"))
+    return (filled.withColumn("copies", (F.col("epochs") + more.cast("int")).cast("int"))
             .select("doc_id", "source", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))
