@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.runs import written
+
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HEADERS = "page_id long, content_id string, header string"
 PAYLOADS = "content_id string, payload binary"
@@ -88,18 +90,29 @@ def field(name: str) -> Column:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The original records: page_id and the exact bytes, closing line breaks included."""
+    """The original records: page_id, the exact bytes, closing line breaks included, and
+    with them the header and the payload's address."""
     headers, payloads = _stored(spark, path)
-    body = F.when(field("WARC-Type") == "response", F.col("payload")).otherwise(F.lit(b""))
-    return headers.join(payloads, "content_id").select(
-        "page_id", F.concat(F.encode("header", "UTF-8"), body, F.lit(b"\r\n\r\n")).alias("record"))
+    response = field("WARC-Type") == "response"
+    # Only responses meet their payload; a common payload is not copied to its revisits.
+    whole = headers.where(response).join(payloads, "content_id").select("page_id", "content_id", "header", "payload").unionByName(
+        headers.where(~response).withColumn("payload", F.lit(b"")))
+    return whole.select("page_id", F.concat(F.encode("header", "UTF-8"), "payload", F.lit(b"\r\n\r\n")).alias("record"),
+                        "header", "content_id")
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """What each record says, with size and digest measured on its stored payload."""
-    headers, payloads = _stored(spark, path)
-    measured = payloads.select("content_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
-                               base32_sha1(F.col("payload")).alias("payload_digest"))
-    said = headers.select("page_id", "content_id", field("WARC-Type").alias("record_type"),
-                          field("X-Refers-To-Page").cast("long").alias("refers_to"))
-    return said.join(measured, "content_id").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    """What each rebuilt record says, with size and digest measured on its payload, for a
+    revisit on that of its response. A record whose header names another digest is an error."""
+    start = F.octet_length("header")
+    payload = F.substring(F.col("record"), start + 1, F.octet_length("record") - start - 4)
+    response = field("WARC-Type") == "response"
+    records = written(read_records(spark, path).select(
+        "page_id", "content_id", field("WARC-Type").alias("record_type"), field("X-Refers-To-Page").cast("long").alias("refers_to"),
+        field("WARC-Payload-Digest").alias("said"), F.when(response, F.octet_length(payload).cast("long")).alias("payload_bytes"),
+        F.when(response, base32_sha1(payload)).alias("payload_digest")), "web_archive_index")
+    measured = records.where("record_type = 'response'").select("content_id", "payload_bytes", "payload_digest").distinct()
+    digest = F.when(F.col("said") == F.concat(F.lit("sha1:"), "payload_digest"), F.col("payload_digest")).otherwise(
+        F.raise_error(F.concat(F.lit("wrong digest in a record of payload "), "content_id")))
+    return records.drop("payload_bytes", "payload_digest").join(measured, "content_id").select(
+        "page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to")
