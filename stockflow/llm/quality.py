@@ -4,8 +4,9 @@ Text measures come from array operations. A fixed base rule rejects very short a
 very repetitive texts. Further cutoffs are learned from labelled documents in two
 halves: one gives, for each stratum, candidate cutoffs at extreme quantiles of the
 good documents; on the other an exact binomial bound limits the share of good
-documents that a candidate rejects. Candidates are tested from the mildest on, up to
-the first that fails, so only the number of strata needs a correction (Bonferroni).
+documents that a candidate rejects. Candidates are tested in a fixed sequence, each
+rejecting a little more than the one before, up to the first that fails, so only the
+number of strata needs a correction (Bonferroni).
 """
 
 from __future__ import annotations
@@ -111,35 +112,65 @@ def upper_bound(rejected: int, n: int, risk: float) -> float:
     return high
 
 
+def _first_step() -> Column:
+    """The first step of the stratum's test sequence that rejects a document, null if none does.
+
+    Step ``tail * signals + place`` moves the signal at ``place`` to that tail's cutoff.
+    """
+    steps = []
+    for name in signals():
+        tail = F.lit(None)
+        for t in reversed(range(len(TAILS))):
+            tail = F.when(F.col(name) > F.col(f"c_{name}")[t], t).otherwise(tail)
+        steps.append(tail * len(signals()) + F.col(f"p_{name}"))
+    return F.least(*steps)
+
+
 def fit_cutoffs(labelled: DataFrame, limit: float = 0.02, risk: float = 0.05) -> dict[str | None, dict[str, float]]:
     """Cutoffs for each stratum of ``labelled`` (stratum, half, good, and the measures).
 
     With probability 1 - ``risk`` no stratum loses more than ``limit`` of its good
-    documents. Of the candidates that hold this, the one with the fewest errors on the
-    second half is used. A stratum with too few labels to prove the limit has no cutoffs.
+    documents. The signals join one after another, those first that catch most bad
+    documents of the first half; then their cutoffs tighten in the same order. Of the steps
+    proven on the second half, the one with the fewest errors there is used. A stratum
+    with too few labels to prove the first step has no cutoffs.
     """
-    rows = labelled.select("stratum", "half", "good", *(c.cast("double").alias(k) for k, c in signals().items()))
     names = list(signals())
+    rows = labelled.select("stratum", "half", "good", *(c.cast("double").alias(k) for k, c in signals().items()))
     tails = [1 - t for t in TAILS[1:]]
-    first = rows.where("half = 0 AND good").groupBy("stratum").agg(*(
+    cutoffs = rows.where("half = 0 AND good").groupBy("stratum").agg(*(
         F.concat(F.array(F.max(k)), F.percentile_approx(k, tails, 10000)).alias(f"c_{k}") for k in names))
-    beyond = [F.greatest(*((F.col(k) > F.col(f"c_{k}")[t]).cast("int") for k in names)) for t in range(len(TAILS))]
-    counts = (rows.where("half = 1").withColumnRenamed("stratum", "s").join(first, F.col("s").eqNullSafe(F.col("stratum")))
-              .groupBy("stratum").agg(
-                  F.sum(F.col("good").cast("int")).alias("n"),
-                  *(F.sum(F.when(F.col("good"), b).otherwise(0)).alias(f"lost_{t}") for t, b in enumerate(beyond)),
-                  *(F.sum(F.when(~F.col("good"), b).otherwise(0)).alias(f"caught_{t}") for t, b in enumerate(beyond)),
-                  *(F.first(f"c_{k}").alias(f"c_{k}") for k in names)).collect())
+    cutoffs = cutoffs.withColumnRenamed("stratum", "s")
+    same = F.col("s").eqNullSafe(F.col("stratum"))
+    caught = rows.where("half = 0").join(cutoffs, same).groupBy("stratum").agg(
+        *(F.sum((~F.col("good") & (F.col(k) > F.col(f"c_{k}")[0])).cast("int")).alias(k) for k in names),
+        *(F.first(f"c_{k}").alias(f"c_{k}") for k in names)).collect()
+    if not caught:
+        return {}
+    order = {r["stratum"]: sorted(names, key=lambda k: -r[k]) for r in caught}
+    plan = labelled.sparkSession.createDataFrame(
+        [(r["stratum"], *(r[f"c_{k}"] for k in names), *(order[r["stratum"]].index(k) for k in names)) for r in caught],
+        ", ".join(["s string", *(f"c_{k} array<double>" for k in names), *(f"p_{k} int" for k in names)]))
+    counts: dict[str | None, dict[tuple, int]] = {r["stratum"]: {} for r in caught}
+    for r in (rows.where("half = 1").join(plan, same).withColumn("step", _first_step())
+              .groupBy("stratum", "good", "step").count().collect()):
+        counts[r["stratum"]][r["good"], r["step"]] = r["count"]
     out = {}
-    for r in counts:
-        proven = []
-        for t in range(len(TAILS)):
-            if upper_bound(r[f"lost_{t}"], r["n"], risk / len(counts)) > limit:
+    for r in caught:
+        found = counts[r["stratum"]]
+        good = sum(n for (is_good, _), n in found.items() if is_good)
+        lost = hit = 0
+        best, gain = None, 0
+        for step in range(len(TAILS) * len(names)):
+            lost, hit = lost + found.get((True, step), 0), hit + found.get((False, step), 0)
+            if upper_bound(lost, good, risk / len(caught)) > limit:
                 break
-            proven.append(t)
-        if proven:
-            best = max(proven, key=lambda t: (r[f"caught_{t}"] - r[f"lost_{t}"], -t))
-            out[r["stratum"]] = {k: r[f"c_{k}"][best] for k in names}
+            if best is None or hit - lost >= gain + (step >= len(names)):
+                best, gain = step, hit - lost
+        if best is not None:
+            tail, place = divmod(best, len(names))
+            at = {k: tail if p <= place else tail - 1 for p, k in enumerate(order[r["stratum"]])}
+            out[r["stratum"]] = {k: r[f"c_{k}"][t] for k, t in at.items() if t >= 0}
     return out
 
 
@@ -163,8 +194,8 @@ def learn(measured: DataFrame, labels: DataFrame) -> Column:
     kept = ~base_failed()
     for stratum, cutoffs in fit_cutoffs(labelled).items():
         beyond = F.lit(False)
-        for name, signal in signals().items():
-            beyond = beyond | (signal > cutoffs[name])
+        for name, cutoff in cutoffs.items():
+            beyond = beyond | (signals()[name] > cutoff)
         kept = kept & ~(F.col("lang").eqNullSafe(F.lit(stratum)) & beyond)
     return kept
 
