@@ -7,13 +7,14 @@ compare each Spark query with its file.
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib.resources import files
 
-SQL_DIR = Path(__file__).with_name("sql")
+#: A package resource, because the package may be imported from a zip file.
+SQL_DIR = files("stockflow.plans") / "sql"
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(p.name.removesuffix(".sql") for p in SQL_DIR.iterdir() if p.name.endswith(".sql"))
 
 
 def reference_sql(name: str) -> str:
