@@ -28,12 +28,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Keep one document of each near-duplicate group, the one with the smallest doc_id."""
     found = near_duplicates.group_near_duplicates(docs)
     kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"))
-    known = docs.withColumnRenamed("doc_id", "_id")
-    left = known.join(kept, F.col("_id").eqNullSafe(F.col("doc_id"))).drop("doc_id").withColumnRenamed("_id", "doc_id")
-    once = left.where("rows = 1").select(*docs.columns)
+    left = docs.select(F.struct("*").alias("doc")).join(kept, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
+    once = left.where("rows = 1").select("doc.*")
     if kept.where("rows > 1").isEmpty():
         return once
-    return once.unionByName(left.where("rows > 1").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
+    return once.unionByName(left.where("rows > 1").select("doc.*").dropDuplicates(["doc_id", "text"]))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,9 +40,8 @@ def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     copies = mixing.mix(sized, queries.document_weights(spark, tables_dir), [5, 2, 1]).where("copies > 0").groupBy(
         "doc_id").agg(F.max("copies").alias("copies"))
-    known = docs.withColumnRenamed("doc_id", "_id")
-    return (known.join(copies, F.col("_id").eqNullSafe(F.col("doc_id"))).drop("doc_id").withColumnRenamed("_id", "doc_id")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
+    return (docs.select(F.struct("*").alias("doc")).join(copies, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
