@@ -25,10 +25,10 @@ from stockflow.llm.runs import written
 SAMPLE_ROWS = 20_000
 BRANCHES, LEAF_SAMPLE = 8, 40
 CALIBRATION_QUERIES = 200
-#: Most vectors of a leaf that one task compares at once.
-BLOCK_ROWS = 8192
-#: Scores this close to the last place are compared again, in full precision.
-SLACK = 1e-9
+#: Neighbouring leaves share a bin, so a query is sent to so many places at most, however many leaves it visits.
+BINS = 64
+#: Most vectors and most queries that one task compares at once; larger bins are dealt over several.
+BLOCK_ROWS, BLOCK_QUERIES = 65_536, 32_768
 _HITS = "query_id long, vec_id long, score double, copies array<long>"
 
 
@@ -53,9 +53,22 @@ class Tree:
                 at[rows] = node
         return at
 
+    def bins(self, rows: dict[int, int]) -> np.ndarray:
+        """The bin of each leaf: ``BINS`` runs of neighbouring leaves with about as many ``rows`` each."""
+        order, waiting = [], [0]
+        while waiting:
+            node = waiting.pop()
+            waiting += self.children[node]
+            if not self.children[node]:
+                order.append(node)
+        sizes = np.array([rows.get(leaf, 0) for leaf in order], np.int64)
+        out = np.zeros(len(self.centres), np.int64)
+        out[order] = (sizes.cumsum() - sizes) * BINS // max(1, sizes.sum())
+        return np.minimum(out, BINS - 1)
+
     def visits(self, unit: np.ndarray) -> Iterator[int]:
         """Leaves in the order in which the query visits them."""
-        near, queue = self.centres @ unit, [(0.0, 0)]
+        near, queue = (self.centres @ unit).tolist(), [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
             while below := self.children[node]:
@@ -94,7 +107,9 @@ def grow_tree(sample: np.ndarray, leaf_rows: int = LEAF_SAMPLE, rounds: int = 8,
     return Tree(np.array(centres), children)
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
     flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     return flat.reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
@@ -103,18 +118,55 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _best(queries: pd.DataFrame, vectors: np.ndarray, ids: np.ndarray, copies: list, k: int) -> list[tuple]:
-    """Each query's ``k`` nearest of ``vectors``, and any that tie with them."""
+def _best(wanted: np.ndarray, near: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` + 1 nearest ``vectors`` of each query: numbers of query and vector, and the cosine.
+
+    ``near`` has the cosines in single precision, -2 for vectors that a query does not
+    visit. All that could be among the nearest are compared again in double precision.
+    """
+    count, width = near.shape
+    tops = near
+    if width >= 64 * (k + 1):
+        # Each of these maxima is another vector, so the last place is at least as near as the same place among them.
+        tops = near[:, :width // 32 * 32].reshape(count, 32, -1).max(1)
+    most = min(k + 1, tops.shape[1])
+    slack = (vectors.shape[1] + 8) * 2.4e-7
+    bound = np.maximum(np.partition(tops, -most, axis=1)[:, -most] - slack, -1.5).astype(np.float32)
+    query, vector = np.divmod(np.flatnonzero(near >= bound[:, None]), width)
+    lengths, sizes = np.sqrt((wanted * wanted).sum(1)), np.sqrt((vectors * vectors).sum(1))
+    exact = np.zeros(len(query))
+    for at in range(0, len(query), BLOCK_ROWS):
+        q, v = query[at:at + BLOCK_ROWS], vector[at:at + BLOCK_ROWS]
+        exact[at:at + BLOCK_ROWS] = (vectors[v] * wanted[q]).sum(1) / (sizes[v] * lengths[q])
+    order = np.lexsort((ids[vector], -exact, query))
+    order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) <= k]
+    return query[order], vector[order], exact[order]
+
+
+def _hits(query_ids: pa.Array, stored: pa.Table | pa.RecordBatch, found: tuple[np.ndarray, ...]) -> pa.Table:
+    query, vector, score = found
+    return pa.table({"query_id": query_ids.take(pa.array(query)), "vec_id": stored["vec_id"].take(pa.array(vector)),
+                     "score": pa.array(score, pa.float64()), "copies": stored["copies"].take(pa.array(vector))})
+
+
+def _compare(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
+    """Nearest vectors of a bin for its queries, each among the vectors of the ``leaves`` it visits."""
+    stored = right.sort_by("leaf")
+    vectors, ids, leaf = _matrix(stored["vector"]), stored["vec_id"].to_numpy(), stored["leaf"].to_numpy()
+    units = _units(vectors).astype(np.float32)
     out = []
-    wanted = np.stack(queries["vector"].to_numpy()).astype(np.float64)
-    rough = _units(wanted) @ _units(vectors).T
-    for row, (query_id, near) in enumerate(zip(queries["query_id"], rough, strict=True)):
-        most = min(k + 1, len(near))
-        chosen = np.flatnonzero(near >= np.partition(near, -most)[-most] - SLACK)
-        found = vectors[chosen]
-        exact = (found * wanted[row]).sum(1) / (np.sqrt((found * found).sum(1)) * np.sqrt((wanted[row] * wanted[row]).sum()))
-        out += [(query_id, int(ids[c]), float(s), copies[c]) for c, s in zip(chosen.tolist(), exact, strict=True)]
-    return out
+    for start in range(0, left.num_rows, 128):
+        some = left.slice(start, 128).combine_chunks()
+        wanted = _matrix(some["vector"])
+        asked, near = _units(wanted).astype(np.float32), np.full((len(wanted), len(vectors)), -2, np.float32)
+        visited = some["leaves"].combine_chunks()
+        rows, leaves = np.repeat(np.arange(len(wanted)), visited.value_lengths().to_numpy()), visited.flatten().to_numpy()
+        for one in np.unique(leaves):
+            low, high = np.searchsorted(leaf, [one, one + 1])
+            here = rows[leaves == one]
+            near[here, low:high] = asked[here] @ units[low:high].T
+        out.append(_hits(some["query_id"].combine_chunks(), stored, _best(wanted, near, vectors, ids, k)))
+    return pa.concat_tables(out)
 
 
 def _top(hits: DataFrame, k: int) -> DataFrame:
@@ -160,7 +212,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = written(_distinct(rows.where(F.size("vector") == widths["width"]), k), "distinct_vectors")
     asked = written(valid(queries).where(F.size("vector") == widths["width"]).withColumnRenamed("vec_id", "query_id"), "asked")
-    total = rows.count()
+    total, asked_rows = rows.count(), asked.count()
 
     def some(of: DataFrame, key: str, count: int, size: int) -> pd.DataFrame:
         drawn = F.pmod(F.xxhash64(key, F.lit(11)), F.lit(1 << 30)) / float(1 << 30)
@@ -177,9 +229,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves)], ["vec_id", "vector", "copies", "leaf"])
 
     filed = written(rows.mapInArrow(file, "vec_id long, vector array<double>, copies array<long>, leaf long"), "filed_vectors")
-    visits = _calibrated(filed, some(asked, "query_id", asked.count(), CALIBRATION_QUERIES), tree, k, recall)
+    visits = _calibrated(filed, some(asked, "query_id", asked_rows, CALIBRATION_QUERIES), tree, k, recall)
 
-    held = {r["leaf"]: r["ids"] for r in filed.groupBy("leaf").agg(F.sum(F.size("copies")).alias("ids")).collect()}
+    sizes = {r["leaf"]: r for r in filed.groupBy("leaf").agg(F.sum(F.size("copies")).alias("ids"), F.count("leaf").alias("rows")).collect()}
+    held = {leaf: r["ids"] for leaf, r in sizes.items()}
+    bins = tree.bins({leaf: r["rows"] for leaf, r in sizes.items()})
+    blocks = np.ones(BINS, np.int64)
+    for leaf, r in sizes.items():
+        blocks[bins[leaf]] += r["rows"]
+    blocks = -(-blocks // BLOCK_ROWS)
 
     def visited(unit: np.ndarray) -> list[int]:
         """The query's leaves; one of the ids they hold may be its own, so ``k`` + 1 are needed."""
@@ -192,29 +250,40 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, recall: float =
         return leaves
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                found = [visited(u) for u in _units(_matrix(batch.column(1)))]
-                again = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
-                yield pa.RecordBatch.from_arrays(
-                    [*(c.take(again) for c in batch.columns), pa.array([leaf for f in found for leaf in f], pa.int64())],
-                    ["query_id", "vector", "leaf"])
-
-    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        out: list[tuple] = []
-        if len(left) and len(right):
-            matrix = np.stack(right["vector"].to_numpy())
-            for start in range(0, len(left), 256):
-                out += _best(left.iloc[start:start + 256], matrix, right["vec_id"].to_numpy(), right["copies"].tolist(), k)
-        return pd.DataFrame(out, columns=["query_id", "vec_id", "score", "copies"])
-
-    blocks = filed.groupBy("leaf").count().select("leaf", F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks"))
-    members = filed.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-    routed = (asked.mapInArrow(route, "query_id long, vector array<double>, leaf long").join(blocks, "leaf")
-              .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
-    hits = (routed.select("query_id", "vector", "leaf", "block").groupBy("leaf", "block")
-            .cogroup(members.select("vec_id", "vector", "copies", "leaf", "block").groupBy("leaf", "block"))
-            .applyInPandas(compare, _HITS))
+        """A row for each query and bin, with the leaves that the query visits there."""
+        for batch in (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256)):
+            again, places, leaves = [], [], []
+            for row, unit in enumerate(_units(_matrix(batch.column(1)))):
+                found = np.array(visited(unit))
+                for place in np.unique(bins[found]):
+                    again.append(row)
+                    places.append(place)
+                    leaves.append(found[bins[found] == place])
+            yield pa.RecordBatch.from_arrays(
+                [*(c.take(pa.array(again)) for c in batch.columns), pa.array(places, pa.int64()), pa.array(blocks[places]),
+                 pa.array(leaves, pa.list_(pa.int64()))], ["query_id", "vector", "bin", "blocks", "leaves"])
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        if left.num_rows and right.num_rows:
+            return _compare(left, right, k)
+        return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
+                         "score": pa.array([], pa.float64()), "copies": pa.array([], pa.list_(pa.int64()))})
+
+    def numbers(count: F.Column) -> F.Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+    in_bins = spark.createDataFrame([(leaf, int(bins[leaf]), int(blocks[bins[leaf]])) for leaf in sizes], "leaf long, bin long, blocks long")
+    parts = F.lit(max(1, -(-asked_rows // BLOCK_QUERIES))).cast("long")
+    members = (filed.join(F.broadcast(in_bins), "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
+               .withColumn("part", numbers(parts)))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    routed = (asked.repartition(tasks, "query_id")
+              .mapInArrow(route, "query_id long, vector array<double>, bin long, blocks long, leaves array<long>")
+              .withColumn("block", numbers(F.col("blocks"))).withColumn("part", F.pmod(F.xxhash64("query_id"), parts)))
+    place = ["bin", "block", "part"]
+    hits = (routed.select("query_id", "vector", "leaves", *place).groupBy(*place)
+            .cogroup(members.select("vec_id", "vector", "copies", "leaf", *place).groupBy(*place))
+            .applyInArrow(compare, _HITS))
     return _top(hits, k)
 
 
@@ -224,14 +293,14 @@ def _calibrated(filed: DataFrame, queries: pd.DataFrame, tree: Tree, k: int, rec
     if not len(queries) or leaves == 1:
         return leaves
 
+    query_ids, wanted = pa.array(queries["query_id"], pa.int64()), np.stack(queries["vector"]).astype(np.float64)
+
     def all_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                found = _best(queries, _matrix(batch.column(1)), batch.column(0).to_numpy(), batch.column(2).to_pylist(), k)
-                query_id, vec_id, score, copies = zip(*found, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(query_id, pa.int64()), pa.array(vec_id, pa.int64()), pa.array(score), pa.array(copies, pa.list_(pa.int64()))],
-                    ["query_id", "vec_id", "score", "copies"])
+                vectors = _matrix(batch.column(1))
+                near = _units(wanted).astype(np.float32) @ _units(vectors).astype(np.float32).T
+                yield from _hits(query_ids, batch, _best(wanted, near, vectors, batch.column(0).to_numpy(), k)).to_batches()
 
     hits = written(filed.select("vec_id", "vector", "copies").mapInArrow(all_pairs, _HITS), "true_neighbours")
     owner = hits.select("query_id", F.explode("copies").alias("vec_id"), F.col("vec_id").alias("stored")).distinct()

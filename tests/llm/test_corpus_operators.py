@@ -233,6 +233,22 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] == best
 
 
+def test_a_search_dealt_over_many_tasks_finds_the_same(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rng.normal(size=(900, 8)))], "vec_id long, vector array<double>")
+    whole = neighbours.nearest(table, table, recall=1.0).collect()
+    for name, value in {"BINS": 4, "BLOCK_ROWS": 50, "BLOCK_QUERIES": 70}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    assert sorted(neighbours.nearest(table, table, recall=1.0).collect()) == sorted(whole)
+
+
+def test_a_query_is_sent_to_few_places_however_many_leaves_there_are():
+    tree = neighbours.grow_tree(np.random.default_rng(1).normal(size=(9000, 4)), leaf_rows=10)
+    leaves = [node for node, below in enumerate(tree.children) if not below]
+    bins = tree.bins(dict.fromkeys(leaves, 3))[leaves]
+    assert len(leaves) > 4 * neighbours.BINS and set(bins) == set(range(neighbours.BINS))
+
+
 def test_few_visits_still_give_every_query_its_neighbours(spark):
     rng = np.random.default_rng(5)
     vectors = np.repeat(rng.normal(size=(20, 8)), 3, 0) + rng.normal(size=(60, 8)) / 1000
