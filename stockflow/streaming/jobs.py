@@ -7,7 +7,7 @@ again after a failure writes anew if its mark is missing and nothing otherwise,
 each batch lands once. Results are read back with ``read_sink``.
 
 * Ordered stock state (sales, orders, lot settings) is ``applyInPandasWithState``
-  keyed by ``product_id``; it reuses the batch fold's kernel, keeps one balance
+  keyed by a bucket of products; it reuses the batch fold's kernel, keeps one balance
   (or the product's lot quantities) per product and never times out. The last
   processed key is part of the state, so redelivered copies are not applied again.
   Rows that arrive after later ones of their product were applied are not applied
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -122,7 +123,7 @@ def ingest_sales_stream(spark: SparkSession, source_dir: str, products: DataFram
 
 # Ordered stock state -----------------------------------------------------------------------
 
-_HEAD_COLS = [n for n, _ in fold_ops._HEAD_FIELDS]
+_KNOWN = {"product_id": "int64", "balance": "float64", "last_ts": "int64", "last_key": "int64"}
 
 
 def _with_clock(stream: DataFrame, at: str, lateness: str) -> DataFrame:
@@ -139,6 +140,15 @@ def _with_clock(stream: DataFrame, at: str, lateness: str) -> DataFrame:
             .withWatermark("_clock", lateness).filter(F.col("_clock").isNull()))
 
 
+#: Products share so many states: one call works on all rows of a bucket with array operations,
+#: so a micro-batch makes that many calls at most. Checkpoints depend on the number.
+BUCKETS = 1024
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("product_id"), F.lit(BUCKETS)).cast("int")
+
+
 def _packed(rows: pd.DataFrame) -> bytes:
     table, sink = pa.Table.from_pandas(rows, preserve_index=False), pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema) as writer:
@@ -146,13 +156,40 @@ def _packed(rows: pd.DataFrame) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _unpacked(data: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(data).read_pandas()
+
+
+def _as_arrow(rows: pd.DataFrame, schema: pa.Schema) -> pa.Table:
+    """``rows`` in the given columns; those it lacks are null."""
+    return pa.Table.from_arrays([pa.array(rows[f.name], f.type, from_pandas=True) if f.name in rows
+                                 else pa.nulls(len(rows), f.type) for f in schema], schema=schema)
+
+
+def _micros(times: pd.Series) -> np.ndarray:
+    return times.astype("datetime64[us]").astype("int64").to_numpy()
+
+
+def _is_late(rows: pd.DataFrame, order: list[np.ndarray], last: pd.DataFrame, names: list[str]) -> np.ndarray:
+    """Rows whose ``order`` is not after the ``last`` one processed for their product."""
+    at = pd.Index(last["product_id"]).get_indexer(rows["product_id"])
+    late = at >= 0
+    if late.any():
+        undecided = late.copy()
+        for value, name in zip(order, names, strict=True):
+            before = last[name].to_numpy()[at]
+            late &= ~(undecided & (value > before))
+            undecided &= value == before
+    return late
+
+
 def _state_fold(mode: str, order_col: str, key_col: str, pass_fields: list[T.StructField],
                 out_schema: T.StructType, wait: bool = False):
-    """A state function running the batch fold's kernel on one product's rows.
+    """A state function running the batch fold's kernel on the rows of a bucket of products.
 
-    State: ``(applied, balance, last_ts, last_key, waiting)``. The first rows applied
-    to a product open its balance from the static header columns; later ones from
-    the state. Rows at or before the last processed ``(order_col, key_col)`` are
+    State: ``(known, waiting)``, where ``known`` has ``balance``, ``last_ts`` and ``last_key``
+    of each product. The first rows applied to a product open its balance from the static
+    header columns; later ones from the state. Rows at or before the last processed ``(order_col, key_col)`` are
     copies or late; they come out without a stock result. With ``wait``, rows not yet
     behind the watermark stay in ``waiting``, and a timer brings them back.
     """
@@ -162,56 +199,55 @@ def _state_fold(mode: str, order_col: str, key_col: str, pass_fields: list[T.Str
         T.StructField(n, t) for n, t in fold_ops._HEAD_FIELDS]
     arrow_in = to_arrow_schema(T.StructType(in_fields))
 
+    nothing = pd.DataFrame({c: np.zeros(0, t) for c, t in _KNOWN.items()})
+
     def fn(key, pdfs, state):
-        applied, balance, last_ts, last_key, waiting = state.get if state.exists else (False, None, None, None, None)
-        parts = [p for p in pdfs if len(p)]
-        if waiting:
-            parts.append(pa.ipc.open_stream(waiting).read_pandas())
-        pdf = pd.concat(parts, ignore_index=True)
+        known, waiting = state.get if state.exists else (None, None)
+        known = nothing if known is None else _unpacked(known)
+        parts = [p for p in pdfs if len(p)] + ([_unpacked(waiting)] if waiting else [])
+        pdf, later = pd.concat(parts, ignore_index=True), None
         if wait:
             clock = state.getCurrentWatermarkMs()
             early = pdf["_at_ms"] >= clock
             later, pdf = pdf[early], pdf[~early]
-            waiting = _packed(later.drop(columns="_clock", errors="ignore")) if len(later) else None
-            state.update((applied, balance, last_ts, last_key, waiting))
-            if waiting:
-                state.setTimeoutTimestamp(max(int(later["_at_ms"].min()), clock + 1))
-            if pdf.empty:
-                return
-        ts = pdf[order_col].astype("int64")
-        if applied:
-            keep = (ts > last_ts) | ((ts == last_ts) & (pdf[key_col] > last_key))
-            if not keep.all():
-                yield pdf.loc[~keep, pass_names].reindex(columns=out_schema.fieldNames())
-            pdf, ts = pdf[keep], ts[keep]
-        else:
-            balance = pdf["_open"].iloc[0]
-            balance = None if pd.isna(balance) else int(balance)
-        if pdf.empty:
-            return
-        pdf = pdf.assign(_ts=ts).sort_values(["_ts", key_col]).drop_duplicates(key_col).drop(columns="_ts")
-        first = pdf.iloc[0]
-        head = {c: None for c in pass_names}
-        head.update(product_id=key[0], _kind=0, _key=None, _found=bool(first["_found"]) if pd.notna(first["_found"])
-                    else False, _stock=None if pd.isna(first["_stock"]) else int(first["_stock"]),
-                    _open=balance, _lots=None, _lot_active=None)
+        ts, keys = _micros(pdf[order_col]), pdf[key_col].to_numpy()
+        late = _is_late(pdf, [ts, keys], known, ["last_ts", "last_key"])
+        if late.any():
+            yield pdf.loc[late, pass_names].reindex(columns=out_schema.fieldNames())
+        pdf = pdf.assign(_ts=ts)[~late].sort_values(["product_id", "_ts", key_col]).drop_duplicates(["product_id", key_col])
+        if len(pdf):
+            out, closing = fold(pdf, known)
+            yield out
+            known = pd.concat([known[~known["product_id"].isin(closing["product_id"])], closing], ignore_index=True)
+        waits = later is not None and len(later) > 0
+        state.update((_packed(known), _packed(later.drop(columns="_clock", errors="ignore")) if waits else None))
+        if waits:
+            state.setTimeoutTimestamp(max(int(later["_at_ms"].min()), clock + 1))
+
+    def fold(pdf: pd.DataFrame, known: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+        """Results of sorted rows, and where they leave their products."""
+        first = pdf.drop_duplicates("product_id")
+        at = pd.Index(known["product_id"]).get_indexer(first["product_id"])
+        opening = first["_open"].astype("float64").to_numpy(copy=True)
+        opening[at >= 0] = known["balance"].to_numpy()[at[at >= 0]]
+        heads = pd.DataFrame({"product_id": first["product_id"], "_kind": 0, "_found": first["_found"].eq(True),
+                              "_stock": first["_stock"], "_open": opening})
         rows = pdf[pass_names].assign(_kind=1, _key=pdf[key_col].astype("int64"))
-        for c in _HEAD_COLS:
-            rows[c] = None
-        table = pa.concat_tables([pa.Table.from_pylist([head], schema=arrow_in),
-                                  pa.Table.from_pandas(rows, schema=arrow_in, preserve_index=False)])
+        table = pa.concat_tables([_as_arrow(t, arrow_in) for t in (heads, rows)])
+        order = np.argsort(np.concatenate([first["product_id"], pdf["product_id"]]), kind="stable")
         out = pa.Table.from_batches(list(fold_ops._step_batches(
-            table.to_batches(), mode, False, pass_names, arrow_out)), schema=arrow_out).to_pandas()
-        if balance is not None and (mode == fold_ops.SALE or head["_found"]):
-            bal = out["balance_after"].dropna()
-            balance = int(bal.iloc[-1]) if len(bal) else balance
-        state.update((True, balance, int(ts.max()), int(pdf[key_col].iloc[-1]), waiting))
-        yield out
+            table.take(pa.array(order)).combine_chunks().to_batches(), mode, False, pass_names, arrow_out)),
+            schema=arrow_out).to_pandas()
+        after = out.drop_duplicates("product_id", keep="last")["balance_after"].astype("float64").to_numpy()
+        last = pdf.drop_duplicates("product_id", keep="last")
+        return out, pd.DataFrame({
+            "product_id": last["product_id"].to_numpy(), "balance": np.where(np.isnan(opening) | np.isnan(after), opening, after),
+            "last_ts": last["_ts"].to_numpy(), "last_key": last[key_col].to_numpy()})
 
     return fn
 
 
-_FOLD_STATE = "applied boolean, balance int, last_ts long, last_key long, waiting binary"
+_FOLD_STATE = "known binary, waiting binary"
 
 
 def record_sales_stream(spark: SparkSession, source_dir: str, products: DataFrame, lots: DataFrame,
@@ -233,7 +269,7 @@ def record_sales_stream(spark: SparkSession, source_dir: str, products: DataFram
                                              T.StructField("balance_after", T.IntegerType()),
                                              T.StructField("fulfilled", T.BooleanType())])
     fn = _state_fold(fold_ops.SALE, "received_at", "sale_id", pass_fields, out_schema, wait=bool(lateness))
-    applied = stream.join(heads, "product_id", "inner").groupBy("product_id").applyInPandasWithState(
+    applied = stream.join(heads, "product_id", "inner").withColumn("_bucket", _bucket()).groupBy("_bucket").applyInPandasWithState(
         fn, out_schema, _FOLD_STATE, "append",
         GroupStateTimeout.EventTimeTimeout if lateness else GroupStateTimeout.NoTimeout)
     names = products.select("product_id", "name")
@@ -274,7 +310,7 @@ def decide_orders_stream(spark: SparkSession, source_dir: str, products: DataFra
                                              T.StructField("outcome", T.StringType()),
                                              T.StructField("second_deduction", T.BooleanType())])
     fn = _state_fold(fold_ops.ORDER, "ordered_at", "order_id", pass_fields, out_schema)
-    decided = stream.join(heads, "product_id", "left").groupBy("product_id").applyInPandasWithState(
+    decided = stream.join(heads, "product_id", "left").withColumn("_bucket", _bucket()).groupBy("_bucket").applyInPandasWithState(
         fn, out_schema, _FOLD_STATE, "append", GroupStateTimeout.NoTimeout)
     prices = products.select("product_id", F.col("price").alias("unit_price"))
 
@@ -328,40 +364,44 @@ def low_stock_alerts_stream(spark: SparkSession, source_dir: str, lots: DataFram
 def product_status_stream(spark: SparkSession, source_dir: str, lots: DataFrame, sink: str, checkpoint: str,
                           max_files: int = 1):
     """Keep each changed product's status in step with its active stock; the
-    state is the quantity of each of the product's lots."""
+    state is the quantity of each lot, for a bucket of products together."""
     lot_list = _static(lots.groupBy("product_id").agg(F.to_json(F.collect_list(F.struct(
         F.col("stock_id").cast("string").alias("s"), F.col("quantity").alias("q"),
         is_active("status").alias("a")))).alias("_lots")))
     changes = set_stock(file_stream(spark, source_dir, "stock_updates", max_files), lots) \
         .join(lot_list, "product_id", "inner")
 
+    lot_columns, lasts = ["product_id", "stock_id", "held", "active"], ["last_ts", "last_id", "last_sid"]
+    nothing = [pd.DataFrame({c: np.zeros(0, bool if c == "active" else "int64") for c in columns})
+               for columns in (lot_columns, ["product_id", *lasts])]
+
     def fn(key, pdfs, state):
         pdf = pd.concat(list(pdfs), ignore_index=True)
-        ts = pdf["changed_at"].astype("int64")
-        pdf = pdf.assign(_ts=ts)
-        if state.exists:
-            lots_json, last_ts, last_id, last_sid = state.get
-            keep = (ts > last_ts) | ((ts == last_ts) & ((pdf["update_id"] > last_id) | (
-                (pdf["update_id"] == last_id) & (pdf["stock_id"] > last_sid))))
-            pdf = pdf[keep]
-            known = json.loads(lots_json)
-        else:
-            known = {d["s"]: [d["q"], d["a"]] for d in json.loads(pdf["_lots"].iloc[0])}
+        pdf["_ts"] = _micros(pdf["changed_at"])
+        known, last = map(_unpacked, state.get) if state.exists else nothing
+        order = ["_ts", "update_id", "stock_id"]
+        pdf = pdf[~_is_late(pdf, [pdf[c].to_numpy() for c in order], last, lasts)].sort_values(["product_id", *order])
         if pdf.empty:
             return
-        pdf = pdf.sort_values(["_ts", "update_id", "stock_id"])
-        for sid, qty in zip(pdf["stock_id"], pdf["quantity"]):
-            known[str(int(sid))][0] = int(qty)
-        act = [q for q, a in known.values() if a]
-        total = sum(act) if act else None
-        last = pdf.iloc[-1]
-        state.update((json.dumps(known), int(last["_ts"]), int(last["update_id"]), int(last["stock_id"])))
-        yield pd.DataFrame({"product_id": [key[0]], "status": ["inactive" if total is None or total <= 0 else "active"],
-                            "active_total": [total], "last_changed_at": [last["changed_at"]]})
-
-    out = changes.groupBy("product_id").applyInPandasWithState(
+        new = pdf[~pdf["product_id"].isin(last["product_id"])].drop_duplicates("product_id")
+        opened = pd.DataFrame([(p, int(d["s"]), d["q"], d["a"]) for p, found in zip(new["product_id"], new["_lots"])
+                               for d in json.loads(found)], columns=lot_columns)
+        known = pd.concat([t for t in (known, opened) if len(t)], ignore_index=True)
+        lot = ["product_id", "stock_id"]
+        known = known.drop_duplicates(lot, keep="last").merge(
+            pdf.drop_duplicates(lot, keep="last")[[*lot, "quantity"]], on=lot, how="left")
+        known["held"] = known.pop("quantity").fillna(known["held"]).astype("int64")
+        changed = pdf.drop_duplicates("product_id", keep="last")
+        total = known[known["active"].astype(bool)].groupby("product_id")["held"].sum().reindex(changed["product_id"]).to_numpy()
+        last = pd.concat([last[~last["product_id"].isin(changed["product_id"])],
+                          changed[["product_id", *order]].set_axis(["product_id", *lasts], axis=1)], ignore_index=True)
+        state.update((_packed(known), _packed(last)))
+        yield pd.DataFrame({"product_id": changed["product_id"].to_numpy(), "status": np.where(total > 0, "active", "inactive"),
+                            "active_total": pd.array(total, "Int64"), "last_changed_at": changed["changed_at"].to_numpy()})
+
+    out = changes.withColumn("_bucket", _bucket()).groupBy("_bucket").applyInPandasWithState(
         fn, "product_id long, status string, active_total long, last_changed_at timestamp_ntz",
-        "lots string, last_ts long, last_id long, last_sid long", "append", GroupStateTimeout.NoTimeout)
+        "lots binary, last binary", "append", GroupStateTimeout.NoTimeout)
     return _run(out.writeStream.foreachBatch(_sink(sink)), checkpoint)
 
 
