@@ -142,7 +142,7 @@ def _with_clock(stream: DataFrame, at: str, lateness: str) -> DataFrame:
 
 #: Products share so many states: one call works on all rows of a bucket with array operations,
 #: so a micro-batch makes that many calls at most. Checkpoints depend on the number.
-BUCKETS = 1024
+BUCKETS = 256
 
 
 def _bucket() -> F.Column:
