@@ -3,14 +3,13 @@ history, and duplicate or near-duplicate names."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import canon, in_domain, reasons
 from stockflow.functions.text import normal_name
 from stockflow.operators.ids import assign_ids
+from stockflow.operators.near_sets import near_pairs
 from stockflow.operators.sequence import in_key_order
 from stockflow.sources.warehouse import ensure_checkpoint_dir
 from stockflow.schemas import MAX_TEXT, STATUSES
@@ -137,82 +136,43 @@ def duplicate_product_names(products: DataFrame) -> DataFrame:
             .filter(F.col("n") >= 2))
 
 
-def _grams(form: F.Column, k: int = 3) -> F.Column:
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.char_length(form) - (k - 1)),
-                                        lambda i: F.substring(form, i, k)))
-
-
-def _candidates(ordered: DataFrame, t: float, short_max: int) -> DataFrame:
-    """Candidate form pairs sharing a join key: every ordered pair of grams within
-    a form's first ``|A| - ceil(t|A|) + 2`` grams, plus, for forms of at most
-    ``short_max`` grams, every single gram within the first ``|A| - ceil(t|A|) +
-    1``. Each key carries the position of its first gram for the positional
-    bound; the length bound is in the join condition too."""
-    size = F.size("_ord")
-    base = ordered.select("form", size.alias("n"), "_ord").withColumn(
-        "_p2", F.least(F.col("n"), F.col("n") - F.ceil(F.col("n") * F.lit(t)) + 2).cast("int"))
-    firsts = base.filter(F.col("n") >= 2).select(
-        "form", "n", "_ord", "_p2", F.posexplode(F.slice("_ord", 1, F.col("_p2") - 1)).alias("pos", "_e1"))
-    pairs = firsts.select("form", "n", "pos", F.col("_e1.gram").alias("g1"),
-                          F.explode(F.slice("_ord", F.col("pos") + 2, F.col("_p2") - F.col("pos") - 1)).alias("_e2")) \
-        .select("form", "n", "pos", "g1", F.col("_e2.gram").alias("g2"))
-    singles = base.filter(F.col("n") <= short_max).select(
-        "form", "n", F.posexplode(F.slice("_ord", 1, (F.col("n") - F.ceil(F.col("n") * F.lit(t)) + 1).cast("int")))
-        .alias("pos", "_e")).select("form", "n", "pos", F.col("_e.gram").alias("g1"), F.lit("").alias("g2"))
-    rows = pairs.unionByName(singles)
-    a, b = rows.alias("a"), rows.alias("b")
-    need = F.ceil((F.col("a.n") + F.col("b.n")) * F.lit(t / (1 + t)))
-    room = F.least(F.col("a.n") - F.col("a.pos"), F.col("b.n") - F.col("b.pos"))
-    return (a.join(b, (F.col("a.g1") == F.col("b.g1")) & (F.col("a.g2") == F.col("b.g2"))
-                   & (F.col("a.form") < F.col("b.form")) & (F.col("b.n") >= F.col("a.n") * t)
-                   & (F.col("a.n") >= F.col("b.n") * t) & (room >= need))
-            .select(F.col("a.form").alias("form_a"), F.col("b.form").alias("form_b")))
+def _grams(form: F.Column) -> F.Column:
+    """The different 3-grams, each as one number: a code point takes 21 bits."""
+    def gram(i):
+        a, b, c = (F.ascii(F.substring(form, i + k, F.lit(1))).cast("long") for k in range(3))
+        return F.shiftleft(a, 42).bitwiseOR(F.shiftleft(b, 21)).bitwiseOR(c)
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.char_length(form) - 2), gram))
 
 
 def similar_product_names(products: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of products whose normal names have a 3-gram Jaccard index of at
     least ``threshold``, with the exact index.
 
-    An exact set-similarity join by prefix and positional filtering. Each
-    distinct normal form's grams are ordered rarest first. A pair reaching the
-    threshold needs an overlap of ``t / (1 + t) * (|A| + |B|)``, at least
-    ``ceil(t|A|)``; so its first two common grams lie within the first ``|A| -
-    ceil(t|A|) + 2`` grams of each form, and from the first common gram's
-    positions ``i`` and ``j`` at least that overlap must remain,
-    ``min(|A| - i, |B| - j)``. Candidates come from an equi-join on pairs of
-    prefix grams, which stays selective when the gram vocabulary is small and
-    single grams are shared by many names. Forms too short to need two common
-    grams (at most ``1 / t**2`` grams, which pair only with forms as short)
-    are joined on single prefix grams. The exact index then verifies each
-    candidate. Products with the same normal form pair up at similarity 1.
+    An exact set-similarity join over the distinct normal forms: forms with few different
+    grams meet by keys over parts of their gram sets (``operators.near_sets``), and
+    the exact index then verifies each such pair. Products with the same normal form
+    pair up at similarity 1.
     """
     ensure_checkpoint_dir(products.sparkSession)
     named = products.filter(F.col("name").isNotNull()).select(
-        "product_id", normal_name("name").alias("form")).checkpoint(eager=True)
-    forms = named.select("form").distinct().filter(F.char_length("form") >= 3) \
-        .withColumn("grams", _grams(F.col("form")))
-    exploded = forms.select("form", F.explode("grams").alias("gram"))
-    freq = exploded.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+        "product_id", normal_name("name").alias("form")).filter(F.char_length("form") >= 3).checkpoint(eager=True)
     n_parts = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (exploded.join(freq, "gram")
-               .groupBy("form").agg(F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("_ord"))
-               .repartition(n_parts, "form"))
+    forms = (named.select("form").distinct().repartition(n_parts, "form")
+             .select(F.monotonically_increasing_id().alias("id"), "form").checkpoint(eager=True))
+    sets = forms.select("id", _grams(F.col("form")).alias("elements"))
     t = float(threshold)
-    tp = t - 1e-9
-    cands = (_candidates(ordered, tp, int(math.floor(1 / (tp * tp)))).distinct()
-             .repartition(n_parts, "form_a", "form_b"))
-    g = forms.select("form", "grams")
-    scored = (cands.join(g.withColumnRenamed("form", "form_a").withColumnRenamed("grams", "ga"), "form_a")
-              .join(g.withColumnRenamed("form", "form_b").withColumnRenamed("grams", "gb"), "form_b")
-              .withColumn("similarity", F.size(F.array_intersect("ga", "gb")).cast("double")
-                          / F.size(F.array_union("ga", "gb")).cast("double"))
-              .filter(F.col("similarity") >= t).select("form_a", "form_b", "similarity"))
-    pa, pb = named.alias("pa"), named.alias("pb")
-    cross_form = (scored.join(pa, F.col("pa.form") == F.col("form_a")).join(pb, F.col("pb.form") == F.col("form_b"))
+    scored = (near_pairs(sets, t)
+              .join(sets.select(F.col("id").alias("id_a"), F.col("elements").alias("ga")).hint("merge"), "id_a")
+              .join(sets.select(F.col("id").alias("id_b"), F.col("elements").alias("gb")).hint("merge"), "id_b")
+              .withColumn("_both", F.size(F.array_intersect("ga", "gb")))
+              .withColumn("similarity", F.col("_both").cast("double") / (F.size("ga") + F.size("gb") - F.col("_both")).cast("double"))
+              .filter(F.col("similarity") >= t).select("id_a", "id_b", "similarity"))
+    members = named.join(forms, "form").select("product_id", "id")
+    pa, pb = members.alias("pa"), members.alias("pb")
+    cross_form = (scored.join(pa, F.col("pa.id") == F.col("id_a")).join(pb, F.col("pb.id") == F.col("id_b"))
                   .select(F.least("pa.product_id", "pb.product_id").alias("product_id_a"),
                           F.greatest("pa.product_id", "pb.product_id").alias("product_id_b"), "similarity"))
-    same_form = (pa.join(pb, (F.col("pa.form") == F.col("pb.form")) & (F.col("pa.product_id") < F.col("pb.product_id")))
-                 .filter(F.char_length("pa.form") >= 3)
+    same_form = (pa.join(pb, (F.col("pa.id") == F.col("pb.id")) & (F.col("pa.product_id") < F.col("pb.product_id")))
                  .select(F.col("pa.product_id").alias("product_id_a"), F.col("pb.product_id").alias("product_id_b"),
                          F.lit(1.0).alias("similarity")))
     return cross_form.unionByName(same_form)
