@@ -24,11 +24,12 @@ each batch lands once. Results are read back with ``read_sink``.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -444,16 +445,40 @@ def daily_product_units_stream(spark: SparkSession, source_dir: str, sink: str,
     return _run(daily.writeStream.outputMode("update").foreachBatch(_sink(sink)), checkpoint)
 
 
+def _best_in_windows(parts: Iterator[pd.DataFrame], last: int, top: int, days: int) -> Iterator[pd.DataFrame]:
+    """The ``top`` products of each window among those of one partition, whose rows come
+    product by product. Only these and the rows of one product are kept at a time."""
+    best = pd.DataFrame({c: np.zeros(0, "int64") for c in ("end", "product_id", "units")})
+    rest = pd.DataFrame({c: np.zeros(0, "int64") for c in ("day", "product_id", "units")})
+
+    def with_totals(rows: pd.DataFrame) -> pd.DataFrame:
+        spread = pd.DataFrame({"end": (rows["day"].to_numpy()[:, None] + np.arange(days)).ravel(),
+                               "product_id": np.repeat(rows["product_id"].to_numpy(), days),
+                               "units": np.repeat(rows["units"].to_numpy(), days)})
+        totals = spread[spread["end"] <= last].groupby(["end", "product_id"], as_index=False)["units"].sum()
+        ranked = pd.concat([best, totals]).sort_values(["end", "units", "product_id"], ascending=[True, False, True])
+        return ranked.groupby("end").head(top)
+
+    for part in parts:
+        if len(part):
+            rows = pd.concat([rest, part])
+            whole = rows["product_id"] != rows["product_id"].iloc[-1]
+            rest = rows[~whole]
+            best = with_totals(rows[whole])
+    yield with_totals(rest)
+
+
 def hot_products(daily_units: DataFrame, top: int = 10, days: int = 7) -> DataFrame:
     """Top products by units in each trailing ``days``-day window, one window per
-    day from the first to the last sale day. Each daily total feeds the ``days``
-    windows that contain it, so the work is linear in the daily rows."""
-    last_day = daily_units.agg(F.max("day")).first()[0]
-    spread = daily_units.select("product_id", "units", F.explode(F.sequence(
-        F.col("day"), F.date_add("day", days - 1))).alias("window_end_day")).filter(
-        F.col("window_end_day") <= F.lit(last_day))
-    totals = spread.groupBy("window_end_day", "product_id").agg(F.sum("units").cast("long").alias("units_sold"))
-    from pyspark.sql import Window
-    w = Window.partitionBy("window_end_day").orderBy(F.col("units_sold").desc(), "product_id")
-    return (totals.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
-            .select("window_end_day", F.col("rank").cast("int"), "product_id", "units_sold"))
+    day from the first to the last sale day. Each partition of products adds up its own
+    windows and hands on its best ones, so the totals of all products and windows are
+    never held or sorted."""
+    last_day = daily_units.agg(F.max(F.unix_date("day"))).first()[0]
+    last_day = -1 if last_day is None else last_day
+    best = (daily_units.select(F.unix_date("day").alias("day"), "product_id", "units").repartition("product_id")
+            .sortWithinPartitions("product_id")
+            .mapInPandas(lambda parts: _best_in_windows(parts, last_day, top, days), "end int, product_id long, units long"))
+    w = Window.partitionBy("end").orderBy(F.col("units").desc(), "product_id")
+    return (best.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+            .select(F.date_from_unix_date("end").alias("window_end_day"), F.col("rank").cast("int"), "product_id",
+                    F.col("units").alias("units_sold")))

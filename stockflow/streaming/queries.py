@@ -21,10 +21,12 @@ from stockflow.streaming.replay import replay_as_files, split_at_midpoint
 # Rows of a replayed file, and the fewest files of an installment.
 ROWS_PER_FILE = 1_000_000
 MIN_FILES = 4
+# Most files of a micro-batch of windowed totals: until the batch ends, their state keeps all its sales.
+WINDOWED_FILES = 8
 
 
 def _replay_and_run(df: DataFrame, order_by: list[str], split_col: str, run: str, start) -> None:
-    """Replay ``df`` in two installments of two micro-batches each;
+    """Replay ``df`` in two installments of at least two micro-batches each;
     ``start(source_glob, files_per_batch)`` runs the job to the end of what has
     arrived, resuming from its checkpoint each time."""
     mtime, files = 0, max(MIN_FILES, math.ceil(df.count() / 2 / ROWS_PER_FILE))
@@ -104,7 +106,7 @@ def stream_weekly_sales(spark: SparkSession, d: str) -> DataFrame:
     run = new_run_dir(spark, "stream_weekly_sales")
     feed = read_table(spark, d, "sale_events")
     _replay_and_run(feed, ["received_at", "sale_id"], "received_at", run, lambda src, n: jobs.weekly_sales_stream(
-        spark, src, f"{run}/weekly", f"{run}/checkpoint", max_files=n))
+        spark, src, f"{run}/weekly", f"{run}/checkpoint", max_files=min(n, WINDOWED_FILES)))
     weekly = jobs.latest_per_key(jobs.read_sink(
         spark, f"{run}/weekly", "week_start date, revenue decimal(20,2), units_sold long, sale_count long"), ["week_start"])
     return weekly.select("week_start", F.date_add("week_start", 6).alias("week_end"), "revenue", "units_sold",
@@ -115,7 +117,8 @@ def stream_daily_revenue_by_method(spark: SparkSession, d: str) -> DataFrame:
     run = new_run_dir(spark, "stream_daily_revenue_by_method")
     feed = read_table(spark, d, "sale_events")
     _replay_and_run(feed, ["received_at", "sale_id"], "received_at", run,
-                    lambda src, n: jobs.daily_revenue_by_method_stream(spark, src, f"{run}/daily", f"{run}/checkpoint", max_files=n))
+                    lambda src, n: jobs.daily_revenue_by_method_stream(spark, src, f"{run}/daily", f"{run}/checkpoint",
+                                                                       max_files=min(n, WINDOWED_FILES)))
     return jobs.latest_per_key(jobs.read_sink(
         spark, f"{run}/daily", "day date, payment_method string, revenue decimal(20,2), sale_count long"), ["day", "payment_method"]).select(
         "day", "payment_method", "revenue", "sale_count")
@@ -125,7 +128,8 @@ def stream_hot_products(spark: SparkSession, d: str) -> DataFrame:
     run = new_run_dir(spark, "stream_hot_products")
     feed = read_table(spark, d, "sale_events")
     _replay_and_run(feed, ["received_at", "sale_id"], "received_at", run,
-                    lambda src, n: jobs.daily_product_units_stream(spark, src, f"{run}/daily", f"{run}/checkpoint", max_files=n))
+                    lambda src, n: jobs.daily_product_units_stream(spark, src, f"{run}/daily", f"{run}/checkpoint",
+                                                                   max_files=min(n, WINDOWED_FILES)))
     daily = jobs.latest_per_key(jobs.read_sink(
         spark, f"{run}/daily", "day date, product_id long, units long"), ["day", "product_id"])
     return jobs.hot_products(daily)
